@@ -44,16 +44,24 @@ def key_struct(keys: Sequence[str]) -> Column:
     return F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
 
 
+LAYOUT_COLUMNS = ("_k", "_b")
+
+
 def prefix_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                      bucket_col: str, specs: Mapping[str, tuple[str, Column]],
                      inclusive: bool = True,
-                     bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+                     bucket_ms: int = DEFAULT_BUCKET_MS,
+                     keep_layout: bool = False) -> DataFrame:
     """Add one running aggregate column per entry of ``specs``.
 
     ``specs`` maps an output name to ``(kind, expression)`` with kind ``count``,
     ``sum``, ``max`` or ``min``.  Rows are ordered per key by ``order``, whose
     first column must rise with the non-null bucketing column ``bucket_col``.
     With ``inclusive`` the current row takes part, otherwise only earlier rows.
+
+    With ``keep_layout`` the internal key and bucket columns stay on the result,
+    and a following call with the same keys and bucketing reuses them; the rows
+    are then already partitioned by (key, bucket) and are not shuffled again.
     """
     if bucket_ms <= 0:
         raise ValueError("bucket width must be positive")
@@ -61,8 +69,12 @@ def prefix_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
         if kind not in _LOCAL:
             raise ValueError(f"unsupported running aggregate: {kind}")
 
-    staged = (df.withColumn("_k", key_struct(keys))
-                .withColumn("_b", F.col(bucket_col) - F.pmod(F.col(bucket_col), F.lit(bucket_ms))))
+    staged = df
+    if "_k" not in staged.columns:
+        staged = staged.withColumn("_k", key_struct(keys))
+    if "_b" not in staged.columns:
+        staged = staged.withColumn(
+            "_b", F.col(bucket_col) - F.pmod(F.col(bucket_col), F.lit(bucket_ms)))
     for name, (_, expr) in specs.items():
         staged = staged.withColumn(f"_in_{name}", expr)
 
@@ -72,7 +84,8 @@ def prefix_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     for name, (kind, _) in specs.items():
         local = local.withColumn(f"_loc_{name}", _LOCAL[kind](f"_in_{name}").over(local_frame))
 
-    totals = staged.groupBy("_k", "_b").agg(
+    # Totals per (key, bucket) come from the already partitioned rows: no new shuffle.
+    totals = local.groupBy("_k", "_b").agg(
         *[_LOCAL[kind](f"_in_{name}").alias(f"_tot_{name}") for name, (kind, _) in specs.items()])
     earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
@@ -83,7 +96,9 @@ def prefix_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     joined = local.join(carry, ["_k", "_b"], "left")
     for name, (kind, _) in specs.items():
         joined = joined.withColumn(name, _combine(kind, F.col(f"_bef_{name}"), F.col(f"_loc_{name}")))
-    drop = ["_k", "_b"] + [f"_{p}_{n}" for n in specs for p in ("in", "loc", "bef")]
+    drop = [f"_{p}_{n}" for n in specs for p in ("in", "loc", "bef")]
+    if not keep_layout:
+        drop += list(LAYOUT_COLUMNS)
     return joined.drop(*drop)
 
 

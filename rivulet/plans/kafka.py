@@ -20,7 +20,7 @@ from rivulet.session import run_folder
 from rivulet.sources.kafka import (
     decode_utf8,
     is_json_object,
-    json_message,
+    with_json_message,
     json_type,
     once_per_message,
     select_topics,
@@ -121,7 +121,7 @@ def _change_fields(records: DataFrame) -> DataFrame:
               .when(F.coalesce(json_type(v, "$.ts"), F.lit("")) != "BIGINT", F.lit("ts not an integer"))
               .when(F.coalesce(json_type(v, "$.data.id"), F.lit("")) != "BIGINT",
                     F.lit("data.id not an integer")))
-    return records.withColumn("_json", json_message("value")).select(
+    return with_json_message(records, "value", "_json").select(
         "partition", "offset", "value",
         F.try_variant_get(v, "$.table", "string").alias("table_name"),
         F.try_variant_get(v, "$.type", "string").alias("op"),
@@ -137,21 +137,29 @@ CHANGE_COLUMNS = ["partition", "offset", "table_name", "op", "ts_sec", "row_id",
                   "status", "amount"]
 
 
-def parse_change_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid change rows, and a quarantine of (partition, offset, raw value, reason)."""
-    parsed = _change_fields(once_per_message(select_topics(records, topics=[CHANGE_TOPIC])))
-    valid = parsed.where(F.col("reason").isNull()).select(*CHANGE_COLUMNS)
-    rejected = parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
-    return valid, rejected
+def parse_change_records(records: DataFrame) -> DataFrame:
+    """Change records of the change topic, once each, with ``reason`` null for valid ones."""
+    return _change_fields(once_per_message(select_topics(records, topics=[CHANGE_TOPIC])))
+
+
+def split_parsed(parsed: DataFrame, folder: str, keep: list[str], flag: str,
+                 rejected_cols: list[str], table: str) -> DataFrame:
+    """Write valid rows to ``table`` and the rest to ``quarantine``, parsing once for both."""
+    parsed = parsed.persist()
+    try:
+        write_table(parsed.where(~F.col(flag)).select(*rejected_cols), os.path.join(folder, "quarantine"))
+        write_table(parsed.where(F.col(flag)).select(*keep), os.path.join(folder, table))
+    finally:
+        parsed.unpersist()
+    return parsed.sparkSession.read.parquet(os.path.join(folder, table))
 
 
 def kafka_change_records_parse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Change records parsed with an explicit shape; invalid ones quarantined with a reason."""
-    valid, rejected = parse_change_records(_records(spark, base_dir))
-    folder = run_folder(spark, "kafka_change_records_parse")
-    write_table(rejected, os.path.join(folder, "quarantine"))
-    write_table(valid, os.path.join(folder, "changes"))
-    return spark.read.parquet(os.path.join(folder, "changes"))
+    parsed = parse_change_records(_records(spark, base_dir)).withColumn(
+        "_ok", F.col("reason").isNull())
+    return split_parsed(parsed, run_folder(spark, "kafka_change_records_parse"), CHANGE_COLUMNS,
+                        "_ok", ["partition", "offset", "value", "reason"], "changes")
 
 
 STATE_KEY = ["table_name", "row_id"]
@@ -217,7 +225,7 @@ def _page_view_fields(records: DataFrame) -> DataFrame:
              & (F.coalesce(json_type(v, "$.common.uid"), F.lit("")) == "STRING")
              & (F.coalesce(json_type(v, "$.page.page_id"), F.lit("")) == "STRING")
              & (F.coalesce(json_type(v, "$.ts"), F.lit("")) == "BIGINT"))
-    return records.withColumn("_json", json_message("value")).select(
+    return with_json_message(records, "value", "_json").select(
         "topic", "partition", "offset", "value",
         F.try_variant_get(v, "$.common.uid", "string").alias("uid"),
         F.try_variant_get(v, "$.page.page_id", "string").alias("page_id"),
@@ -229,20 +237,16 @@ def _page_view_fields(records: DataFrame) -> DataFrame:
 PAGE_VIEW_COLUMNS = ["topic", "partition", "offset", "uid", "page_id", "during_time", "ts_ms"]
 
 
-def parse_page_views(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Page views of the app-log topics, and a quarantine of messages that do not parse."""
-    parsed = _page_view_fields(once_per_message(select_topics(records, pattern=APP_LOG_PATTERN)))
-    return (parsed.where("valid").select(*PAGE_VIEW_COLUMNS),
-            parsed.where(~F.col("valid")).select("topic", "partition", "offset", "value"))
+def parse_page_views(records: DataFrame) -> DataFrame:
+    """Messages of the app-log topics, once each, parsed; ``valid`` says which are page views."""
+    return _page_view_fields(once_per_message(select_topics(records, pattern=APP_LOG_PATTERN)))
 
 
 def kafka_app_log_page_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed page-view events from the app-log topics, written to a table; the rest quarantined."""
-    views, rejected = parse_page_views(_records(spark, base_dir))
-    folder = run_folder(spark, "kafka_app_log_page_views")
-    write_table(rejected, os.path.join(folder, "quarantine"))
-    write_table(views, os.path.join(folder, "page_views"))
-    return spark.read.parquet(os.path.join(folder, "page_views"))
+    return split_parsed(parse_page_views(_records(spark, base_dir)),
+                        run_folder(spark, "kafka_app_log_page_views"), PAGE_VIEW_COLUMNS, "valid",
+                        ["topic", "partition", "offset", "value"], "page_views")
 
 
 def page_window_counts(views: DataFrame, size_ms: int = 60_000) -> DataFrame:

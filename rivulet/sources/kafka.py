@@ -7,7 +7,7 @@ topic, partition, offset, timestamp, timestampType), such as an archive of
 consumed records, through :func:`select_topics`.
 
 Message values are bytes.  :func:`decode_utf8` turns them into text, replacing
-each invalid byte sequence by U+FFFD; :func:`json_message` parses them into a
+each invalid byte sequence by U+FFFD; :func:`with_json_message` parses them into a
 VARIANT and rejects text that is not one whole JSON value.
 """
 
@@ -81,7 +81,7 @@ def is_utf8(value: Column | str) -> Column:
 
 
 # A JSON string literal, escapes included.
-_JSON_STRING = r'"(?:[^"\\]|\\.)*"'
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 # Characters that make up the structure of a JSON text.
 _NOT_STRUCTURE = r"[^{}\[\]:,]"
 
@@ -90,19 +90,18 @@ def _structure_size(text: Column) -> Column:
     return F.length(F.regexp_replace(F.regexp_replace(text, _JSON_STRING, ""), _NOT_STRUCTURE, ""))
 
 
-def json_message(value: Column | str) -> Column:
-    """The message parsed as a VARIANT, or null unless it is one whole JSON value.
+def with_json_message(df: DataFrame, value: str, name: str) -> DataFrame:
+    """Add ``name``: the message parsed as a VARIANT, or null unless it is one whole JSON value.
 
     The bytes must be valid UTF-8.  White space may surround the value; anything
     else after it (a second value, a stray bracket) makes the message invalid,
     which is checked by comparing the structural characters outside strings in
-    the text with those of the parsed value.
+    the text with those of the parsed value.  The text is parsed once per row.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    text = v.cast("string")
-    parsed = F.try_parse_json(F.when(F.is_valid_utf8(text), text))
-    whole = _structure_size(text) == _structure_size(F.to_json(parsed))
-    return F.when(parsed.isNotNull() & whole, parsed)
+    text = F.col(value).cast("string")
+    parsed = df.withColumn("_parsed", F.try_parse_json(F.when(F.is_valid_utf8(text), text)))
+    whole = _structure_size(text) == _structure_size(F.to_json(F.col("_parsed")))
+    return parsed.withColumn(name, F.when(whole, F.col("_parsed"))).drop("_parsed")
 
 
 def json_type(variant: Column, path: str) -> Column:
