@@ -217,15 +217,29 @@ def approx_click_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFram
                       F.col("q")[2].alias("p99"))
 
 
+# Windows whose sketch estimate is at or below this many users are recounted exactly;
+# the margin above 100 covers the sketch's error many times over.
+EXACT_RECOUNT_BELOW = 128
+
+
 def approx_distinct_users_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct users per one-hour window, with a fixed-size sketch per window.
 
-    HyperLogLog++ at a 0.5% relative standard deviation; its registers do not
-    grow with the number of users, and small windows are counted almost exactly.
+    Every window gets a HyperLogLog++ estimate (0.5% relative standard
+    deviation) whose registers do not grow with its users.  Windows estimated
+    at no more than ``EXACT_RECOUNT_BELOW`` users are then recounted exactly by
+    grouping (window, user) pairs first, which keeps one counter per window;
+    only rows of those small windows take part in the recount.
     """
     clicks = _clicks(spark, base_dir).where(F.col("event_ms").isNotNull() & F.col("user_name").isNotNull())
-    return clicks.groupBy(bucket_start("event_ms", 3_600_000).alias("window_start")).agg(
-        F.approx_count_distinct("user_name", 0.005).cast("double").alias("approx_users"))
+    users = clicks.select(bucket_start("event_ms", 3_600_000).alias("window_start"), "user_name")
+    sketched = users.groupBy("window_start").agg(
+        F.approx_count_distinct("user_name", 0.005).alias("approx"))
+    small = sketched.where(F.col("approx") <= EXACT_RECOUNT_BELOW).select("window_start")
+    exact = (users.join(small, "window_start", "left_semi").select("window_start", "user_name").distinct()
+             .groupBy("window_start").agg(F.count(F.lit(1)).alias("exact")))
+    return sketched.join(exact, "window_start", "left").select(
+        "window_start", F.coalesce("exact", "approx").cast("double").alias("approx_users"))
 
 
 def hot_urls_per_window(spark: SparkSession, base_dir: str, top: int = 3) -> DataFrame:
