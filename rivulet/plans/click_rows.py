@@ -225,7 +225,7 @@ EXACT_RECOUNT_BELOW = 128
 def approx_distinct_users_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct users per one-hour window, with a fixed-size sketch per window.
 
-    Every window gets a HyperLogLog++ estimate (0.5% relative standard
+    Every window gets a HyperLogLog++ estimate (1% relative standard
     deviation) whose registers do not grow with its users.  Windows estimated
     at no more than ``EXACT_RECOUNT_BELOW`` users are then recounted exactly by
     grouping (window, user) pairs first, which keeps one counter per window;
@@ -234,7 +234,7 @@ def approx_distinct_users_per_window(spark: SparkSession, base_dir: str) -> Data
     clicks = _clicks(spark, base_dir).where(F.col("event_ms").isNotNull() & F.col("user_name").isNotNull())
     users = clicks.select(bucket_start("event_ms", 3_600_000).alias("window_start"), "user_name")
     sketched = users.groupBy("window_start").agg(
-        F.approx_count_distinct("user_name", 0.005).alias("approx"))
+        F.approx_count_distinct("user_name", 0.01).alias("approx"))
     small = sketched.where(F.col("approx") <= EXACT_RECOUNT_BELOW).select("window_start")
     exact = (users.join(small, "window_start", "left_semi").select("window_start", "user_name").distinct()
              .groupBy("window_start").agg(F.count(F.lit(1)).alias("exact")))

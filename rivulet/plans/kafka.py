@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.numbers import parse_long_strict
 from rivulet.plans.io import write_table
-from rivulet.session import run_folder
+from rivulet.session import list_names, path_exists, run_folder
 from rivulet.sources.kafka import (
     decode_utf8,
     is_json_object,
@@ -206,13 +206,10 @@ def kafka_change_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _latest_snapshot(spark: SparkSession, snapshots: str, below: int | None) -> str | None:
-    """Path of the newest complete snapshot (with a batch id below ``below``)."""
-    if not os.path.isdir(snapshots):
-        return None
-    ids = []
-    for name in os.listdir(snapshots):
-        if name.startswith("batch_id=") and os.path.exists(os.path.join(snapshots, name, "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
+    """Path of the newest committed snapshot (with a batch id below ``below``)."""
+    ids = [int(name.split("=", 1)[1]) for name in list_names(spark, snapshots)
+           if name.startswith("batch_id=")
+           and path_exists(spark, os.path.join(snapshots, name, "_SUCCESS"))]
     ids = [i for i in ids if below is None or i < below]
     return os.path.join(snapshots, f"batch_id={max(ids)}") if ids else None
 

@@ -37,16 +37,22 @@ def local_session(cores: int | str = "*", app_name: str = "rivulet", **conf: str
     return spark
 
 
+# Session setting that remembers the private folder chosen when no checkpoint folder is set.
+PRIVATE_ROOT_KEY = "rivulet.checkpoint.root"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a new private one if unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The session's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    When the setting is absent, as in local tests, a private temporary folder is
+    chosen once per session and also used for RDD checkpoints.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(PRIVATE_ROOT_KEY, None)
     if not root:
         root = tempfile.mkdtemp(prefix="rivulet-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.conf.set(PRIVATE_ROOT_KEY, root)
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     return root
 
 
@@ -56,16 +62,29 @@ def run_folder(spark: SparkSession, job: str) -> str:
     Each run gets its own folder, so reruns never see or remove the output of an
     earlier run.
     """
-    root = checkpoint_root(spark)
-    path = os.path.join(root, "rivulet", job, uuid.uuid4().hex)
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return os.path.join(checkpoint_root(spark), "rivulet", job, uuid.uuid4().hex)
 
 
 def shared_folder(spark: SparkSession, *parts: str) -> str:
     """A stable folder below the checkpoint root, for inputs staged once and reused."""
-    path = os.path.join(checkpoint_root(spark), "rivulet", *parts)
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return os.path.join(checkpoint_root(spark), "rivulet", *parts)
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system the session reaches it through."""
+    fs, hpath = _filesystem(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly below ``path`` (empty when it does not exist)."""
+    fs, hpath = _filesystem(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath)]

@@ -4,7 +4,7 @@ import tempfile
 
 import pytest
 
-from rivulet.session import local_session
+from rivulet.session import checkpoint_root, local_session
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
@@ -12,8 +12,7 @@ DATA_ROOT = os.environ["TEST_DATA_DIR"]
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(8, "rivulet-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="rivulet-test-"))
+    checkpoint_root(session)
     yield session
 
 
