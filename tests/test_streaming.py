@@ -123,3 +123,42 @@ def test_token_stream_matches_batch(spark, small_dir, scratch):
     run_available_now(words, os.path.join(scratch, "ckpt"), out)
     assert spark.read.parquet(out).count() == text.batch_word_count_table(spark, small_dir).agg(
         F.sum("count")).first()[0]
+
+
+def stream_of(spark, df, folder, parts=3):
+    """Land ``df`` as ``parts`` files and read them back as a stream, one file per batch."""
+    df.repartition(parts).write.mode("overwrite").parquet(folder)
+    return (spark.readStream.schema(df.schema).option("maxFilesPerTrigger", "1").parquet(folder))
+
+
+def test_window_and_interval_joins_on_streams_equal_tables(spark, small_dir, scratch):
+    from rivulet.plans.click_purchase import (click_purchase_pairs_in_window,
+                                              purchase_click_pairs_in_interval)
+    from rivulet.operators.windows import with_event_time
+    clicks = read_table(spark, small_dir, "click_log")
+    purchases = read_table(spark, small_dir, "purchase_log")
+    cs = with_event_time(stream_of(spark, clicks, os.path.join(scratch, "c")), "event_ms", "event_time", 2000)
+    ps = with_event_time(stream_of(spark, purchases, os.path.join(scratch, "p")), "event_ms", "event_time", 2000)
+    for name, streamed, table in [
+        ("window", click_purchase_pairs_in_window(cs, ps), click_purchase_pairs_in_window(clicks, purchases)),
+        ("interval", purchase_click_pairs_in_interval(ps, cs, -3000, 3000),
+         purchase_click_pairs_in_interval(purchases, clicks, -3000, 3000))]:
+        out = os.path.join(scratch, name)
+        run_available_now(streamed, os.path.join(scratch, name + "_ckpt"), out)
+        assert sorted(spark.read.parquet(out).collect()) == sorted(table.collect())
+
+
+def test_sessions_on_a_stream_equal_the_table(spark, small_dir, scratch):
+    from rivulet.operators.sessions import session_counts
+    from rivulet.operators.windows import stream_session_counts
+    clicks = read_table(spark, small_dir, "click_log")
+    streamed = stream_session_counts(stream_of(spark, clicks, os.path.join(scratch, "c"), parts=1),
+                                     ["user_name"], "event_ms", 600_000, watermark_ms=0)
+    folder = os.path.join(scratch, "sessions")
+    run_available_now(streamed, os.path.join(scratch, "ckpt"), mode="complete",
+                      foreach_batch=batch_table_writer(folder))
+    got = sorted((r.user_name or "", r.session_start, r.session_end, r.n)
+                 for r in spark.read.parquet(folder).drop("batch_id").collect())
+    want = sorted((r.user_name or "", r.session_start, r.session_end, r.n)
+                  for r in session_counts(clicks, ["user_name"], "event_ms", 600_000).collect())
+    assert got == want
