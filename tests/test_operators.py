@@ -145,3 +145,27 @@ def test_countdown_trace_equals_loop(spark, odd_dir):
     want = sorted((r.seed_id, r.round, r.v) for r in looped.collect())
     got = sorted((r.seed_id, r.step, r.value) for r in countdown.iterate_countdown_trace(spark, odd_dir).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("bucket_ms", [1, 5, 37, 100_000])
+def test_sessions_match_brute_force(spark, bucket_ms):
+    from rivulet.operators.sessions import session_counts
+    rnd = random.Random(bucket_ms)
+    rows = [(rnd.choice(["hot", "hot", "hot", "a", None, ""]), rnd.randrange(-30, 300),
+             rnd.choice([3, 10, 25]), i) for i in range(500)]
+    df = spark.createDataFrame(rows, "k string, t bigint, g bigint, id bigint")
+    got = sorted((r.k or "\0", r.session_start, r.session_end, r.n) for r in
+                 session_counts(df, ["k"], "t", F.col("g"), ["id"], bucket_ms=bucket_ms).collect())
+    want = []
+    for k in {r[0] for r in rows}:
+        cur = None
+        for _, t, g, _ in sorted((r for r in rows if r[0] == k), key=lambda r: (r[1], r[3])):
+            if cur is None or t > cur[1]:
+                if cur:
+                    want.append((k or "\0", cur[0], cur[1], cur[2]))
+                cur = [t, t + g, 1]
+            else:
+                cur[1] = max(cur[1], t + g)
+                cur[2] += 1
+        want.append((k or "\0", cur[0], cur[1], cur[2]))
+    assert got == sorted(want)
