@@ -69,6 +69,7 @@ def prefix_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
         if kind not in _LOCAL:
             raise ValueError(f"unsupported running aggregate: {kind}")
 
+    chained = "_k" in df.columns and "_b" in df.columns
     staged = df
     if "_k" not in staged.columns:
         staged = staged.withColumn("_k", key_struct(keys))
@@ -84,8 +85,10 @@ def prefix_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     for name, (kind, _) in specs.items():
         local = local.withColumn(f"_loc_{name}", _LOCAL[kind](f"_in_{name}").over(local_frame))
 
-    # Totals per (key, bucket) come from the already partitioned rows: no new shuffle.
-    totals = local.groupBy("_k", "_b").agg(
+    # A first scan takes bucket totals from its input, merged map-side before a small
+    # shuffle; a chained scan takes them from its already partitioned rows instead of
+    # recomputing the scans before it.
+    totals = (local if chained else staged).groupBy("_k", "_b").agg(
         *[_LOCAL[kind](f"_in_{name}").alias(f"_tot_{name}") for name, (kind, _) in specs.items()])
     earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(

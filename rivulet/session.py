@@ -27,6 +27,24 @@ LOCAL_CONF = {
 }
 
 
+# Settings for large clusters.  Many shuffle partitions let hot keys that are split
+# by time buckets spread over many tasks; adaptive execution merges the small ones,
+# splits skewed join partitions and turns joins with a measured small side into
+# broadcasts.  Keyed streaming state goes to RocksDB instead of executor memory.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def local_session(cores: int | str = "*", app_name: str = "rivulet", **conf: str) -> SparkSession:
     """Build (or reuse) a local session with settings suited to small runs."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)

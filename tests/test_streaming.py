@@ -162,3 +162,55 @@ def test_sessions_on_a_stream_equal_the_table(spark, small_dir, scratch):
     want = sorted((r.user_name or "", r.session_start, r.session_end, r.n)
                   for r in session_counts(clicks, ["user_name"], "event_ms", 600_000).collect())
     assert got == want
+
+
+def land_by_arrival(spark, df, folder, cuts=(0.3, 0.6)):
+    bounds = df.approxQuantile("arrival_ms", list(cuts), 0.0)
+    edges = [None, *bounds, None]
+    for i in range(len(edges) - 1):
+        part = df
+        if edges[i] is not None:
+            part = part.where(F.col("arrival_ms") >= edges[i])
+        if edges[i + 1] is not None:
+            part = part.where(F.col("arrival_ms") < edges[i + 1])
+        part.coalesce(1).write.parquet(os.path.join(folder, f"batch{i}"))
+
+
+def test_count_trigger_stream_equals_table(spark, small_dir, scratch):
+    from rivulet.plans.click_rows import global_window_every_n
+    from rivulet.streaming.state import every_n_stream
+    clicks = read_table(spark, small_dir, "click_log")
+    landing = os.path.join(scratch, "in")
+    land_by_arrival(spark, clicks, landing)
+    fired = every_n_stream(stream_clicks(spark, landing), ["user_name"], ["arrival_ms", "click_id"],
+                           "click_id", 5)
+    out = os.path.join(scratch, "out")
+    run_available_now(fired, os.path.join(scratch, "ckpt"), out)
+    got = sorted((r.user_name or "", r.group_index, r.first_id, r.last_id) for r in spark.read.parquet(out).collect())
+    want = sorted((r.user_name or "", r.group_index, r.first_click_id, r.last_click_id)
+                  for r in global_window_every_n(spark, small_dir).collect())
+    assert got == want
+
+
+def test_shared_state_stream_equals_table(spark, small_dir, scratch):
+    from rivulet.plans.click_purchase import connect_shared_state
+    from rivulet.streaming.state import latest_state_stream
+    clicks = read_table(spark, small_dir, "click_log").select(
+        F.lit(2).alias("side"), "user_name", "arrival_ms", F.col("click_id").alias("id"),
+        F.lit(None).cast("bigint").alias("amount_cents"))
+    purchases = read_table(spark, small_dir, "purchase_log").select(
+        F.lit(1).alias("side"), "user_name", "arrival_ms", F.col("purchase_id").alias("id"), "amount_cents")
+    both = clicks.unionByName(purchases)
+    landing = os.path.join(scratch, "in")
+    land_by_arrival(spark, both, landing)
+    stream = (spark.readStream.schema(both.schema).option("maxFilesPerTrigger", "1")
+              .option("recursiveFileLookup", "true").parquet(landing))
+    # the state is (purchase id, amount); order ties among purchases go to the larger id
+    read = latest_state_stream(stream.withColumn("purchase_id", F.when(F.col("side") == 1, F.col("id"))),
+                               ["user_name"], ["arrival_ms"], "side", 1,
+                               ["purchase_id", "amount_cents"], ["id"], tiebreak=["id"])
+    out = os.path.join(scratch, "out")
+    run_available_now(read, os.path.join(scratch, "ckpt"), out)
+    got = sorted((r.id, r.purchase_id, r.amount_cents) for r in spark.read.parquet(out).collect())
+    want = sorted((r.click_id, r.purchase_id, r.amount_cents) for r in connect_shared_state(spark, small_dir).collect())
+    assert got == want
