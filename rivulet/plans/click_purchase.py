@@ -310,3 +310,42 @@ SELECT user_name, h AS hour_start, CAST(sum(c) AS BIGINT) AS n_clicks,
        CAST(sum(p) AS BIGINT) AS n_purchases, CAST(coalesce(sum(a), 0) AS BIGINT) AS amount_cents
 FROM t GROUP BY user_name, h
 """
+
+
+def click_conversion_by_page(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per page: clicks, purchases whose last click within ten minutes was on it, and their amount.
+
+    Clicks and purchases count once per id.  A purchase is credited to the page
+    of the same user's latest click in the ten minutes up to it (as in
+    :func:`purchase_last_click_attribution`); pages are exact url strings and
+    clicks without a url are left out.  ``conversion`` is purchases over clicks.
+    """
+    credited = purchase_last_click_attribution(spark, base_dir).where(F.col("click_url").isNotNull())
+    amounts = _purchases(spark, base_dir).dropDuplicates(["purchase_id"]).select("purchase_id", "amount_cents")
+    per_page = credited.join(amounts, "purchase_id").groupBy(F.col("click_url").alias("url")).agg(
+        F.count(F.lit(1)).alias("n_purchases"),
+        F.coalesce(F.sum("amount_cents"), F.lit(0)).cast("bigint").alias("amount_cents"))
+    clicks = (_clicks(spark, base_dir).dropDuplicates(["click_id"]).where(F.col("url").isNotNull())
+              .groupBy("url").agg(F.count(F.lit(1)).alias("n_clicks")))
+    out = clicks.join(per_page, "url", "left")
+    return out.select("url", "n_clicks",
+                      F.coalesce("n_purchases", F.lit(0)).alias("n_purchases"),
+                      F.coalesce("amount_cents", F.lit(0)).cast("bigint").alias("amount_cents"),
+                      (F.coalesce("n_purchases", F.lit(0)) / F.col("n_clicks")).alias("conversion"))
+
+
+CLICK_CONVERSION_BY_PAGE_SQL = """
+WITH p AS (SELECT DISTINCT ON (purchase_id) * FROM purchase_log),
+c AS (SELECT DISTINCT ON (click_id) * FROM click_log),
+m AS (SELECT p.purchase_id, any_value(p.amount_cents) AS amount_cents,
+             arg_max({'url': c.url}, (c.event_ms, c.click_id)) AS b
+      FROM p JOIN c ON p.user_name = c.user_name AND c.event_ms IS NOT NULL
+       AND c.event_ms BETWEEN p.event_ms - 600000 AND p.event_ms
+      GROUP BY p.purchase_id),
+k AS (SELECT b.url AS url, count(*) AS n, CAST(coalesce(sum(amount_cents), 0) AS BIGINT) AS a
+      FROM m WHERE b.url IS NOT NULL GROUP BY 1),
+v AS (SELECT url, count(*) AS n_clicks FROM c WHERE url IS NOT NULL GROUP BY url)
+SELECT v.url, v.n_clicks, coalesce(k.n, 0) AS n_purchases, coalesce(k.a, 0) AS amount_cents,
+       coalesce(k.n, 0) / v.n_clicks AS conversion
+FROM v LEFT JOIN k ON v.url = k.url
+"""

@@ -1,4 +1,4 @@
-"""The reference programs' literal inputs and their expected answers, run through the operators."""
+"""Small literal event inputs with hand-checked answers, run through the operators."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from rivulet.operators.sessions import session_counts
 from rivulet.operators.transforms import union_all
 from rivulet.operators.windows import window_counts
 
+# Made-up click events for the tests; times are milliseconds after T.
 T = 1656997370000
 SCHEMA = "user string, url string, ts bigint"
 A = [("zhangsan", "/url", 0), ("lisi", "/url", 1000), ("wangwu", "/url", 2000),
