@@ -19,6 +19,8 @@ from rivulet.sources.tables import read_table
 
 USER = ["user_name"]
 ARRIVAL_ORDER = ["arrival_ms", "click_id"]
+# Bucket width of running scans over all rows, with no key to spread them.
+GLOBAL_BUCKET_MS = 1_000
 
 
 def _clicks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -133,8 +135,11 @@ def late_data_drop(spark: SparkSession, base_dir: str, size_ms: int = 5000,
     carry from earlier buckets, so no task holds the whole input.
     """
     clicks = _clicks(spark, base_dir).where(F.col("event_ms").isNotNull())
+    # The scan has no key, so each bucket holds every click of its second; the carry
+    # table has one row per second of the input's span.
     seen = prefix_aggregate(clicks, [], ARRIVAL_ORDER, "arrival_ms",
-                            {"_max_before": ("max", F.col("event_ms"))}, inclusive=False)
+                            {"_max_before": ("max", F.col("event_ms"))}, inclusive=False,
+                            bucket_ms=GLOBAL_BUCKET_MS)
     start = bucket_start("event_ms", size_ms)
     watermark = F.col("_max_before") - F.lit(delay_ms + 1)
     late = F.coalesce(start + F.lit(size_ms - 1) <= watermark, F.lit(False))
