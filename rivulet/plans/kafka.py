@@ -25,9 +25,9 @@ from rivulet.sources.kafka import (
     once_per_message,
     select_topics,
 )
-from rivulet.sources.tables import read_table, stream_table
+from rivulet.sources.tables import read_table, spread, stream_table
 from rivulet.streaming.runner import run_available_now
-from rivulet.streaming.sinks import batch_table_writer, latest_per_key, write_batch
+from rivulet.streaming.sinks import latest_per_key, write_batch
 
 # Change operations a change record may carry.
 CHANGE_OPS = ("insert", "update", "delete", "bootstrap-insert")
@@ -122,7 +122,7 @@ def _change_fields(records: DataFrame) -> DataFrame:
               .when(F.coalesce(json_type(v, "$.data.id"), F.lit("")) != "BIGINT",
                     F.lit("data.id not an integer")))
     return with_json_message(records, "value", "_json").select(
-        "partition", "offset", "value",
+        "topic", "partition", "offset", "value",
         F.try_variant_get(v, "$.table", "string").alias("table_name"),
         F.try_variant_get(v, "$.type", "string").alias("op"),
         F.try_variant_get(v, "$.ts", "bigint").alias("ts_sec"),
@@ -138,8 +138,13 @@ CHANGE_COLUMNS = ["partition", "offset", "table_name", "op", "ts_sec", "row_id",
 
 
 def parse_change_records(records: DataFrame) -> DataFrame:
-    """Change records of the change topic, once each, with ``reason`` null for valid ones."""
-    return _change_fields(once_per_message(select_topics(records, topics=[CHANGE_TOPIC])))
+    """Change records of the change topic, once each, with ``reason`` null for valid ones.
+
+    Messages are parsed where they are read, spread over the cores, and
+    redelivered copies (which parse alike) are removed afterwards.
+    """
+    chosen = select_topics(records, topics=[CHANGE_TOPIC])
+    return once_per_message(_change_fields(spread(chosen) if not chosen.isStreaming else chosen))
 
 
 def split_parsed(parsed: DataFrame, folder: str, keep: list[str], flag: str,
@@ -195,12 +200,11 @@ def kafka_change_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     def merge(batch: DataFrame, batch_id: int) -> None:
         previous = _latest_snapshot(spark, snapshots, below=batch_id)
         state = spark.read.parquet(previous) if previous else empty
-        valid = batch.where(F.col("reason").isNull())
+        valid = _change_fields(spread(batch)).where(F.col("reason").isNull())
         write_batch(merge_changes(state, valid), snapshots, batch_id)
 
-    stream = stream_table(spark, base_dir, "kafka_records")
-    parsed = _change_fields(select_topics(stream, topics=[CHANGE_TOPIC]))
-    run_available_now(parsed, os.path.join(folder, "checkpoint"), foreach_batch=merge)
+    stream = select_topics(stream_table(spark, base_dir, "kafka_records"), topics=[CHANGE_TOPIC])
+    run_available_now(stream, os.path.join(folder, "checkpoint"), foreach_batch=merge)
     final = _latest_snapshot(spark, snapshots, below=None)
     return spark.read.parquet(final) if final else empty
 
@@ -236,7 +240,8 @@ PAGE_VIEW_COLUMNS = ["topic", "partition", "offset", "uid", "page_id", "during_t
 
 def parse_page_views(records: DataFrame) -> DataFrame:
     """Messages of the app-log topics, once each, parsed; ``valid`` says which are page views."""
-    return _page_view_fields(once_per_message(select_topics(records, pattern=APP_LOG_PATTERN)))
+    chosen = select_topics(records, pattern=APP_LOG_PATTERN)
+    return once_per_message(_page_view_fields(spread(chosen) if not chosen.isStreaming else chosen))
 
 
 def kafka_app_log_page_views(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -264,10 +269,12 @@ def app_log_page_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     folder = run_folder(spark, "app_log_page_window_counts")
     views_table = os.path.join(folder, "page_views")
+    def land(batch: DataFrame, batch_id: int) -> None:
+        views = _page_view_fields(spread(batch)).where("valid").select(*PAGE_VIEW_COLUMNS)
+        write_batch(views, views_table, batch_id)
+
     stream = select_topics(stream_table(spark, base_dir, "kafka_records"), pattern=APP_LOG_PATTERN)
-    parsed = _page_view_fields(stream).where("valid").select(*PAGE_VIEW_COLUMNS)
-    run_available_now(parsed, os.path.join(folder, "checkpoint"),
-                      foreach_batch=batch_table_writer(views_table))
+    run_available_now(stream, os.path.join(folder, "checkpoint"), foreach_batch=land)
     views = once_per_message(spark.read.parquet(views_table).drop("batch_id"))
     counts = os.path.join(folder, "window_counts")
     write_table(page_window_counts(views), counts)

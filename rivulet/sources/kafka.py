@@ -96,12 +96,18 @@ def with_json_message(df: DataFrame, value: str, name: str) -> DataFrame:
     The bytes must be valid UTF-8.  White space may surround the value; anything
     else after it (a second value, a stray bracket) makes the message invalid,
     which is checked by comparing the structural characters outside strings in
-    the text with those of the parsed value.  The text is parsed once per row.
+    the text with those of the parsed value.
+
+    Both the parsed value and the checked one come out of a one-element
+    ``explode``.  Filters on fields of the message then stay above it; were they
+    pushed below, each reference to the value would be replaced by the whole
+    parsing expression and every message parsed once per reference.
     """
     text = F.col(value).cast("string")
-    parsed = df.withColumn("_parsed", F.try_parse_json(F.when(F.is_valid_utf8(text), text)))
+    parsed = df.withColumn(
+        "_parsed", F.explode(F.array(F.try_parse_json(F.when(F.is_valid_utf8(text), text)))))
     whole = _structure_size(text) == _structure_size(F.to_json(F.col("_parsed")))
-    return parsed.withColumn(name, F.when(whole, F.col("_parsed"))).drop("_parsed")
+    return parsed.withColumn(name, F.explode(F.array(F.when(whole, F.col("_parsed"))))).drop("_parsed")
 
 
 def json_type(variant: Column, path: str) -> Column:
