@@ -16,7 +16,7 @@ from rivulet.functions.text import comma_tokens
 from rivulet.session import run_folder
 from rivulet.sources.tables import stream_table
 from rivulet.streaming.runner import run_available_now
-from rivulet.streaming.sinks import batch_table_writer, latest_per_key
+from rivulet.streaming.sinks import batch_table_writer, latest_per_key, read_batches, read_output
 
 
 def dedupe_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def dedupe_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     table = os.path.join(folder, "clicks")
     unique = stream_table(spark, base_dir, "click_log").dropDuplicates(["click_id"])
     run_available_now(unique, os.path.join(folder, "checkpoint"), table)
-    return spark.read.parquet(table)
+    return read_output(spark, table, unique.schema)
 
 
 DEDUPE_CLICKS_SQL = "SELECT DISTINCT ON (click_id) * FROM click_log"
@@ -44,8 +44,8 @@ def global_window_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame
         F.count(F.lit(1)).alias("n"))
     run_available_now(counts, os.path.join(folder, "checkpoint"), mode="update",
                       foreach_batch=batch_table_writer(table))
-    return latest_per_key(spark.read.parquet(table), ["user_name"], F.col("batch_id")).select(
-        "user_name", "n")
+    return latest_per_key(read_batches(spark, table, counts.schema), ["user_name"],
+                          F.col("batch_id")).select("user_name", "n")
 
 
 def processing_time_live_windows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,5 +66,5 @@ def processing_time_live_windows(spark: SparkSession, base_dir: str) -> DataFram
                          F.unix_millis("w.end").alias("window_end"), "word", "count")
     run_available_now(flat, os.path.join(folder, "checkpoint"), mode="update",
                       foreach_batch=batch_table_writer(table))
-    return latest_per_key(spark.read.parquet(table), ["window_start", "word"],
+    return latest_per_key(read_batches(spark, table, flat.schema), ["window_start", "word"],
                           F.col("batch_id")).select("window_start", "window_end", "word", "count")

@@ -27,7 +27,7 @@ from rivulet.sources.kafka import (
 )
 from rivulet.sources.tables import read_table, spread, stream_table
 from rivulet.streaming.runner import run_available_now
-from rivulet.streaming.sinks import latest_per_key, write_batch
+from rivulet.streaming.sinks import latest_per_key, read_batches, read_output, write_batch
 
 # Change operations a change record may carry.
 CHANGE_OPS = ("insert", "update", "delete", "bootstrap-insert")
@@ -65,7 +65,7 @@ def kafka_topics_earliest_values(spark: SparkSession, base_dir: str) -> DataFram
     values = _decoded(once_per_message(records))
     table = os.path.join(folder, "values")
     run_available_now(values, os.path.join(folder, "checkpoint"), table)
-    return spark.read.parquet(table)
+    return read_output(spark, table, values.schema)
 
 
 def kafka_topic_pattern(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -275,7 +275,9 @@ def app_log_page_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
     stream = select_topics(stream_table(spark, base_dir, "kafka_records"), pattern=APP_LOG_PATTERN)
     run_available_now(stream, os.path.join(folder, "checkpoint"), foreach_batch=land)
-    views = once_per_message(spark.read.parquet(views_table).drop("batch_id"))
+    view_schema = _page_view_fields(read_table(spark, base_dir, "kafka_records")).select(
+        *PAGE_VIEW_COLUMNS).schema
+    views = once_per_message(read_batches(spark, views_table, view_schema).drop("batch_id"))
     counts = os.path.join(folder, "window_counts")
     write_table(page_window_counts(views), counts)
     return spark.read.parquet(counts)

@@ -10,8 +10,11 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from rivulet.session import path_exists
 
 BATCH_COLUMN = "batch_id"
 
@@ -53,3 +56,16 @@ def latest_per_key(log: DataFrame, keys: Sequence[str], order: Column) -> DataFr
     cols = [c for c in log.columns if c not in keys]
     newest = F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_newest")
     return log.groupBy(*keys).agg(newest).select(*keys, "_newest.*")
+
+
+def read_output(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """The rows a stream wrote to ``path``, or none if it ran no micro-batch."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).format(fmt).load(path)
+
+
+def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """A table written under batch ids, with its ``batch_id`` column (empty if nothing was written)."""
+    return read_output(spark, table, T.StructType(
+        list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())]))
