@@ -14,7 +14,8 @@ from pyspark.sql.window import Window
 from rivulet.functions.events import bucket_start, event_text
 from rivulet.operators.running import prefix_aggregate, running_count
 from rivulet.operators.transforms import union_self
-from rivulet.plans.io import materialize
+from rivulet.plans.io import materialize, write_split
+from rivulet.session import run_folder
 from rivulet.sources.tables import read_table
 
 USER = ["user_name"]
@@ -171,29 +172,28 @@ FROM w GROUP BY user_name, s
 
 # --- validation and de-duplication ---------------------------------------------------------
 
-def validate_clicks(clicks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split de-duplicated clicks into valid rows (with ``event_time``) and a quarantine.
+def check_clicks(clicks: DataFrame) -> DataFrame:
+    """De-duplicated clicks with ``event_time`` and ``reason``, the first rule a click breaks.
 
-    A click is valid when the user is non-blank, the url present and the event
-    time positive.  The quarantine keeps the row and the first rule it broke.
+    A click is valid (``reason`` null) when the user is non-blank, the url
+    present and the event time positive; rules are checked in that order.
     """
-    once = clicks.dropDuplicates(["click_id"])
     reason = (F.when(F.col("user_name").isNull() | (F.trim(F.col("user_name")) == ""), F.lit("user"))
               .when(F.col("url").isNull(), F.lit("url"))
               .when(F.col("event_ms").isNull() | (F.col("event_ms") <= 0), F.lit("time")))
-    checked = once.withColumn("reason", reason)
-    valid = (checked.where(F.col("reason").isNull()).drop("reason")
-             .withColumn("event_time", F.timestamp_millis("event_ms")))
-    rejected = checked.where(F.col("reason").isNotNull())
-    return valid, rejected
+    return (clicks.dropDuplicates(["click_id"]).withColumn("reason", reason)
+            .withColumn("event_time", F.timestamp_millis("event_ms")))
+
+
+VALID_CLICK_COLUMNS = ["click_id", "user_name", "url", "event_ms", "arrival_ms", "event_time"]
 
 
 def ingest_clicks_validated(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load clicks with their declared schema, keep valid ones in a table, quarantine the rest."""
-    valid, rejected = validate_clicks(_clicks(spark, base_dir))
-    table = materialize(spark, valid, "ingest_clicks_validated", "valid")
-    materialize(spark, rejected, "ingest_clicks_validated", "quarantine")
-    return table
+    checked = check_clicks(_clicks(spark, base_dir)).withColumn("_ok", F.col("reason").isNull())
+    return write_split(checked, "_ok", run_folder(spark, "ingest_clicks_validated"), "valid",
+                       VALID_CLICK_COLUMNS,
+                       ["click_id", "user_name", "url", "event_ms", "arrival_ms", "reason"])
 
 
 INGEST_CLICKS_VALIDATED_SQL = """

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rivulet.session import run_folder
 
@@ -24,3 +25,19 @@ def materialize(spark: SparkSession, df: DataFrame, job: str, name: str = "resul
     path = os.path.join(run_folder(spark, job), name)
     write_table(df, path)
     return spark.read.parquet(path)
+
+
+def write_split(checked: DataFrame, flag: str, folder: str, table: str, keep: list[str],
+                rejected: list[str], quarantine: str = "quarantine") -> DataFrame:
+    """Write rows where ``flag`` holds to ``table`` and the others to ``quarantine``.
+
+    The checked rows are computed once and kept for both writes; the returned
+    frame reads the written table.
+    """
+    checked = checked.persist()
+    try:
+        write_table(checked.where(~F.col(flag)).select(*rejected), os.path.join(folder, quarantine))
+        write_table(checked.where(F.col(flag)).select(*keep), os.path.join(folder, table))
+    finally:
+        checked.unpersist()
+    return checked.sparkSession.read.parquet(os.path.join(folder, table))

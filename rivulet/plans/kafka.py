@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.numbers import parse_long_strict
-from rivulet.plans.io import write_table
+from rivulet.plans.io import write_split, write_table
 from rivulet.session import list_names, path_exists, run_folder
 from rivulet.sources.kafka import (
     decode_utf8,
@@ -147,24 +147,12 @@ def parse_change_records(records: DataFrame) -> DataFrame:
     return once_per_message(_change_fields(spread(chosen) if not chosen.isStreaming else chosen))
 
 
-def split_parsed(parsed: DataFrame, folder: str, keep: list[str], flag: str,
-                 rejected_cols: list[str], table: str) -> DataFrame:
-    """Write valid rows to ``table`` and the rest to ``quarantine``, parsing once for both."""
-    parsed = parsed.persist()
-    try:
-        write_table(parsed.where(~F.col(flag)).select(*rejected_cols), os.path.join(folder, "quarantine"))
-        write_table(parsed.where(F.col(flag)).select(*keep), os.path.join(folder, table))
-    finally:
-        parsed.unpersist()
-    return parsed.sparkSession.read.parquet(os.path.join(folder, table))
-
-
 def kafka_change_records_parse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Change records parsed with an explicit shape; invalid ones quarantined with a reason."""
     parsed = parse_change_records(_records(spark, base_dir)).withColumn(
         "_ok", F.col("reason").isNull())
-    return split_parsed(parsed, run_folder(spark, "kafka_change_records_parse"), CHANGE_COLUMNS,
-                        "_ok", ["partition", "offset", "value", "reason"], "changes")
+    return write_split(parsed, "_ok", run_folder(spark, "kafka_change_records_parse"), "changes",
+                       CHANGE_COLUMNS, ["partition", "offset", "value", "reason"])
 
 
 STATE_KEY = ["table_name", "row_id"]
@@ -246,9 +234,9 @@ def parse_page_views(records: DataFrame) -> DataFrame:
 
 def kafka_app_log_page_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed page-view events from the app-log topics, written to a table; the rest quarantined."""
-    return split_parsed(parse_page_views(_records(spark, base_dir)),
-                        run_folder(spark, "kafka_app_log_page_views"), PAGE_VIEW_COLUMNS, "valid",
-                        ["topic", "partition", "offset", "value"], "page_views")
+    return write_split(parse_page_views(_records(spark, base_dir)), "valid",
+                       run_folder(spark, "kafka_app_log_page_views"), "page_views", PAGE_VIEW_COLUMNS,
+                       ["topic", "partition", "offset", "value"])
 
 
 def page_window_counts(views: DataFrame, size_ms: int = 60_000) -> DataFrame:
