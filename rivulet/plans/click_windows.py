@@ -19,7 +19,7 @@ from rivulet.operators.windows import (
     with_event_time,
 )
 from rivulet.plans.io import materialize
-from rivulet.sources.tables import read_table
+from rivulet.sources.tables import read_table, spread
 
 USER = ["user_name"]
 
@@ -107,9 +107,15 @@ GROUP BY user_name, s
 """
 
 
+def _spread_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clicks dealt over the cores when the input has few splits: sliding windows copy each
+    row into every window that holds it before the partial aggregation."""
+    return spread(_clicks(spark, base_dir))
+
+
 def sliding_event_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clicks per user in 10-second event-time windows starting every 2 seconds."""
-    return window_counts(_clicks(spark, base_dir), USER, "event_ms", 10_000, slide_ms=2000)
+    return window_counts(_spread_clicks(spark, base_dir), USER, "event_ms", 10_000, slide_ms=2000)
 
 
 SLIDING_EVENT_WINDOW_COUNTS_SQL = _SLIDING_SQL.format(t="event_ms")
@@ -117,7 +123,7 @@ SLIDING_EVENT_WINDOW_COUNTS_SQL = _SLIDING_SQL.format(t="event_ms")
 
 def sliding_arrival_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clicks per user in 10-second arrival-time windows starting every 2 seconds."""
-    return window_counts(_clicks(spark, base_dir), USER, "arrival_ms", 10_000, slide_ms=2000)
+    return window_counts(_spread_clicks(spark, base_dir), USER, "arrival_ms", 10_000, slide_ms=2000)
 
 
 SLIDING_ARRIVAL_WINDOW_COUNTS_SQL = _SLIDING_SQL.format(t="arrival_ms")
@@ -128,7 +134,7 @@ def sliding_window_offset_counts(spark: SparkSession, base_dir: str) -> DataFram
 
     Only the offset modulo the slide matters, so these are the windows of offset 0.
     """
-    return window_counts(_clicks(spark, base_dir), USER, "event_ms", 10_000, slide_ms=2000,
+    return window_counts(_spread_clicks(spark, base_dir), USER, "event_ms", 10_000, slide_ms=2000,
                          offset_ms=-8000)
 
 

@@ -82,6 +82,8 @@ def spread(df: DataFrame) -> DataFrame:
     shuffle would run on one core.  Large inputs have far more splits than cores
     and are left untouched.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
