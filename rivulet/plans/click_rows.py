@@ -266,3 +266,42 @@ r AS (SELECT s, url, n, CAST(row_number() OVER (PARTITION BY s ORDER BY n DESC,
       FROM g)
 SELECT s AS window_start, rank, url, n FROM r WHERE rank <= 3
 """
+
+
+def click_lateness_profile(spark: SparkSession, base_dir: str, watermark_ms: int = 2000,
+                           very_late_ms: int = 600_000) -> DataFrame:
+    """Per hour of arrival: how late clicks reach the collector, against a watermark delay.
+
+    Each click id counts once.  Delay is arrival minus event time: ``early``
+    below zero (device clock ahead), ``on_time`` up to the watermark delay,
+    ``late`` beyond it up to ``very_late_ms``, ``very_late`` beyond that, and
+    ``untimed`` without an event time.  ``late`` plus ``very_late`` are the
+    clicks a stream with that watermark risks dropping.
+    """
+    clicks = _clicks(spark, base_dir).dropDuplicates(["click_id"])
+    delay = F.col("arrival_ms") - F.col("event_ms")
+
+    def share(cond):
+        return F.count(F.when(cond, True))
+
+    return clicks.groupBy(bucket_start("arrival_ms", 3_600_000).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("n"),
+        share(delay < 0).alias("early"),
+        share((delay >= 0) & (delay <= watermark_ms)).alias("on_time"),
+        share((delay > watermark_ms) & (delay <= very_late_ms)).alias("late"),
+        share(delay > very_late_ms).alias("very_late"),
+        share(F.col("event_ms").isNull()).alias("untimed"),
+        F.max(delay).alias("max_delay_ms"))
+
+
+CLICK_LATENESS_PROFILE_SQL = """
+WITH c AS (SELECT DISTINCT ON (click_id) *, arrival_ms - event_ms AS d FROM click_log)
+SELECT arrival_ms - (((arrival_ms % 3600000) + 3600000) % 3600000) AS hour_start, count(*) AS n,
+       count(*) FILTER (WHERE d < 0) AS early,
+       count(*) FILTER (WHERE d >= 0 AND d <= 2000) AS on_time,
+       count(*) FILTER (WHERE d > 2000 AND d <= 600000) AS late,
+       count(*) FILTER (WHERE d > 600000) AS very_late,
+       count(*) FILTER (WHERE event_ms IS NULL) AS untimed,
+       max(d) AS max_delay_ms
+FROM c GROUP BY 1
+"""
