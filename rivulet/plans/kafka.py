@@ -53,19 +53,26 @@ FROM (SELECT DISTINCT ON (topic, partition, "offset") * FROM kafka_records) WHER
 
 # --- selection and decoding ------------------------------------------------------------
 
-def kafka_topics_earliest_values(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Listed topics from the earliest offset, values decoded, streamed into a table.
+def stream_topic_values(records: DataFrame, topics: list[str], table: str, checkpoint: str) -> None:
+    """Stream the decoded values of ``topics`` into ``table``, each message once.
 
-    The stream keeps the message ids it has seen in its state, so redelivered
-    copies are written once, and its checkpoint lets a restart resume without
-    gaps or repeats.
+    The ids already written live in the query's state and its checkpoint, so a
+    restart resumes after the last committed offsets without gaps or repeats.
     """
+    values = _decoded(once_per_message(select_topics(records, topics=topics)))
+    run_available_now(values, checkpoint, table)
+
+
+VALUE_SCHEMA = "topic string, partition int, offset bigint, value string"
+
+
+def kafka_topics_earliest_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listed topics from the earliest offset, values decoded, streamed into a table."""
     folder = run_folder(spark, "kafka_topics_earliest_values")
-    records = select_topics(stream_table(spark, base_dir, "kafka_records"), topics=[CHANGE_TOPIC])
-    values = _decoded(once_per_message(records))
     table = os.path.join(folder, "values")
-    run_available_now(values, os.path.join(folder, "checkpoint"), table)
-    return read_output(spark, table, values.schema)
+    stream_topic_values(stream_table(spark, base_dir, "kafka_records"), [CHANGE_TOPIC], table,
+                        os.path.join(folder, "checkpoint"))
+    return read_output(spark, table, spark.createDataFrame([], VALUE_SCHEMA).schema)
 
 
 def kafka_topic_pattern(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -173,17 +180,19 @@ def merge_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
     return newest.where(F.col("op") != "delete").select(*STATE_COLUMNS)
 
 
-def kafka_change_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The change stream merged into a current-state table, one snapshot per micro-batch.
+STATE_SCHEMA = ("table_name string, row_id bigint, user_name string, status string, "
+                "amount double, ts_sec bigint, last_offset bigint")
+
+
+def upsert_changes(records: DataFrame, snapshots: str, checkpoint: str) -> None:
+    """Merge the change records of a stream into the state snapshots below ``snapshots``.
 
     Each micro-batch writes a new snapshot keyed by its batch id from the
     previous snapshot, so a replayed batch rewrites the same snapshot and no
-    change is applied twice.
+    change is applied twice; a restart continues from the checkpointed offsets.
     """
-    folder = run_folder(spark, "kafka_change_upsert")
-    snapshots = os.path.join(folder, "state")
-    empty = spark.createDataFrame([], "table_name string, row_id bigint, user_name string, "
-                                      "status string, amount double, ts_sec bigint, last_offset bigint")
+    spark = records.sparkSession
+    empty = spark.createDataFrame([], STATE_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         previous = _latest_snapshot(spark, snapshots, below=batch_id)
@@ -191,10 +200,22 @@ def kafka_change_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
         valid = _change_fields(spread(batch)).where(F.col("reason").isNull())
         write_batch(merge_changes(state, valid), snapshots, batch_id)
 
-    stream = select_topics(stream_table(spark, base_dir, "kafka_records"), topics=[CHANGE_TOPIC])
-    run_available_now(stream, os.path.join(folder, "checkpoint"), foreach_batch=merge)
+    run_available_now(select_topics(records, topics=[CHANGE_TOPIC]), checkpoint, foreach_batch=merge)
+
+
+def current_state(spark: SparkSession, snapshots: str) -> DataFrame:
+    """The newest committed state snapshot (empty before the first micro-batch)."""
     final = _latest_snapshot(spark, snapshots, below=None)
-    return spark.read.parquet(final) if final else empty
+    return spark.read.parquet(final) if final else spark.createDataFrame([], STATE_SCHEMA)
+
+
+def kafka_change_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The change stream merged into a current-state table, one snapshot per micro-batch."""
+    folder = run_folder(spark, "kafka_change_upsert")
+    snapshots = os.path.join(folder, "state")
+    upsert_changes(stream_table(spark, base_dir, "kafka_records"), snapshots,
+                   os.path.join(folder, "checkpoint"))
+    return current_state(spark, snapshots)
 
 
 def _latest_snapshot(spark: SparkSession, snapshots: str, below: int | None) -> str | None:

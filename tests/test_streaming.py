@@ -214,3 +214,56 @@ def test_shared_state_stream_equals_table(spark, small_dir, scratch):
     got = sorted((r.id, r.purchase_id, r.amount_cents) for r in spark.read.parquet(out).collect())
     want = sorted((r.click_id, r.purchase_id, r.amount_cents) for r in connect_shared_state(spark, small_dir).collect())
     assert got == want
+
+
+def land_records(spark, base, landing, part, parts=3):
+    """Write the part-th of ``parts`` slices of the Kafka records, by broker time, into ``landing``."""
+    recs = read_table(spark, base, "kafka_records")
+    cuts = recs.select(F.unix_micros("timestamp").alias("t")).approxQuantile(
+        "t", [i / parts for i in range(1, parts)], 0.0)
+    edges = [None, *cuts, None]
+    t = F.unix_micros("timestamp")
+    sl = recs
+    if edges[part] is not None:
+        sl = sl.where(t >= edges[part])
+    if edges[part + 1] is not None:
+        sl = sl.where(t < edges[part + 1])
+    sl.coalesce(1).write.parquet(os.path.join(landing, f"part{part}"))
+
+
+def stream_records(spark, landing):
+    from rivulet.sources.tables import KAFKA_RECORDS
+    return (spark.readStream.schema(KAFKA_RECORDS).option("maxFilesPerTrigger", "1")
+            .option("recursiveFileLookup", "true").parquet(landing))
+
+
+def test_change_upsert_survives_restarts(spark, odd_dir, scratch):
+    from rivulet.plans import kafka
+    from tests.test_kafka import expected_changes
+    landing, snaps, ckpt = (os.path.join(scratch, x) for x in ("in", "state", "ckpt"))
+    for part in range(3):
+        land_records(spark, odd_dir, landing, part)
+        kafka.upsert_changes(stream_records(spark, landing), snaps, ckpt)
+    kafka.upsert_changes(stream_records(spark, landing), snaps, ckpt)
+    latest = {}
+    for (p, off), c in expected_changes(spark, odd_dir).items():
+        key = (c[0], c[3])
+        if key not in latest or latest[key][0] < off:
+            latest[key] = (off, c)
+    want = {k: (c[4], c[5], c[6], c[2], off) for k, (off, c) in latest.items() if c[1] != "delete"}
+    got = {(r.table_name, r.row_id): (r.user_name, r.status, r.amount, r.ts_sec, r.last_offset)
+           for r in kafka.current_state(spark, snaps).collect()}
+    assert got == want
+
+
+def test_listed_topic_values_survive_restarts(spark, odd_dir, scratch):
+    from rivulet.plans import kafka
+    landing, table, ckpt = (os.path.join(scratch, x) for x in ("in", "table", "ckpt"))
+    for part in range(3):
+        land_records(spark, odd_dir, landing, part)
+        kafka.stream_topic_values(stream_records(spark, landing), ["ods_db_changes"], table, ckpt)
+    got = spark.read.parquet(table)
+    assert got.count() == got.select("topic", "partition", "offset").distinct().count()
+    want = (read_table(spark, odd_dir, "kafka_records").where("topic = 'ods_db_changes'")
+            .select("topic", "partition", "offset").distinct().count())
+    assert got.count() == want
