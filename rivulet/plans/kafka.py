@@ -113,6 +113,15 @@ def audit_trail_events(spark: SparkSession, base_dir: str) -> DataFrame:
         "partition", "offset", F.col("f")[0].alias("user"), F.col("f")[1].alias("url"), "timestamp")
 
 
+AUDIT_TRAIL_EVENTS_SQL = """
+WITH m AS (SELECT DISTINCT ON (partition, "offset") partition, "offset", decode(value) AS v
+           FROM kafka_records WHERE topic = 'audit_trail' AND value IS NOT NULL),
+f AS (SELECT partition, "offset", string_split(v, ',') AS p FROM m)
+SELECT partition, "offset", p[1] AS "user", p[2] AS url, CAST(p[3] AS BIGINT) AS "timestamp"
+FROM f WHERE len(p) = 3 AND regexp_full_match(p[3], '-?[0-9]+') AND try_cast(p[3] AS BIGINT) IS NOT NULL
+"""
+
+
 # --- change records ------------------------------------------------------------------------
 
 def _change_fields(records: DataFrame) -> DataFrame:
