@@ -44,13 +44,6 @@ def _decoded(records: DataFrame) -> DataFrame:
     return records.select("topic", "partition", "offset", decode_utf8("value").alias("value"))
 
 
-_DECODED_SQL = """
-SELECT topic, partition, "offset",
-       CASE WHEN value IS NULL THEN NULL ELSE decode_replace(value) END AS value
-FROM (SELECT DISTINCT ON (topic, partition, "offset") * FROM kafka_records) WHERE {where}
-"""
-
-
 # --- selection and decoding ------------------------------------------------------------
 
 def stream_topic_values(records: DataFrame, topics: list[str], table: str, checkpoint: str) -> None:
@@ -319,3 +312,31 @@ APP_LOG_PAGE_WINDOW_COUNTS_SQL = _page_view_sql(
     "SELECT page_id, s AS window_start, s + 60000 AS window_end, count(*) AS views, "
     "count(DISTINCT uid) AS users FROM (SELECT *, ts_ms - (((ts_ms % 60000) + 60000) % 60000) AS s FROM v) "
     "GROUP BY page_id, s")
+
+
+_CHANGES_SQL = """
+WITH m AS (SELECT DISTINCT ON (partition, "offset") partition, "offset", value
+           FROM kafka_records WHERE topic = 'ods_db_changes'),
+j AS (SELECT partition, "offset", try_cast(try(decode(value)) AS JSON) AS j FROM m),
+c AS (SELECT partition, "offset", j->>'$.table' AS table_name, j->>'$.type' AS op,
+             CAST(j->>'$.ts' AS BIGINT) AS ts_sec, CAST(j->>'$.data.id' AS BIGINT) AS row_id,
+             j->>'$.data.user_name' AS user_name, j->>'$.data.status' AS status,
+             CAST(j->>'$.data.amount' AS DOUBLE) AS amount
+      FROM j
+      WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.table') = 'VARCHAR'
+        AND json_type(j, '$.type') = 'VARCHAR'
+        AND j->>'$.type' IN ('insert', 'update', 'delete', 'bootstrap-insert')
+        AND json_type(j, '$.ts') IN ('BIGINT', 'UBIGINT')
+        AND json_type(j, '$.data.id') IN ('BIGINT', 'UBIGINT'))
+"""
+
+KAFKA_CHANGE_RECORDS_PARSE_SQL = _CHANGES_SQL + "SELECT * FROM c"
+
+KAFKA_CHANGE_UPSERT_SQL = _CHANGES_SQL + """,
+l AS (SELECT table_name, row_id,
+             arg_max({'user_name': user_name, 'status': status, 'amount': amount, 'ts_sec': ts_sec,
+                      'last_offset': "offset", 'op': op}, "offset") AS b
+      FROM c GROUP BY table_name, row_id)
+SELECT table_name, row_id, b.user_name, b.status, b.amount, b.ts_sec, b.last_offset
+FROM l WHERE b.op <> 'delete'
+"""

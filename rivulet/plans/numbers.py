@@ -12,7 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.numbers import double_wrapping, parse_long_strict
+from rivulet.functions.numbers import (
+    ASCII_EQUIVALENTS,
+    NON_ASCII_DIGITS,
+    double_wrapping,
+    parse_long_strict,
+)
 from rivulet.functions.text import labelled
 from rivulet.operators.transforms import split_by_predicate
 from rivulet.plans.io import write_table
@@ -69,3 +74,24 @@ def sink_labelled_lines(spark: SparkSession, base_dir: str, label: str = "minusO
 
 
 SINK_LABELLED_LINES_SQL = "SELECT line_id, 'minusOne> ' || value AS text FROM number_lines"
+
+
+# The same parsing rule in DuckDB: map Unicode digits to ASCII, check the shape, cast.
+_PARSED_SQL = (
+    "SELECT line_id, value, CASE WHEN regexp_full_match(d, '[+-]?[0-9]+') "
+    "THEN try_cast(d AS BIGINT) END AS parsed "
+    f"FROM (SELECT line_id, value, translate(value, '{NON_ASCII_DIGITS}', '{ASCII_EQUIVALENTS}') AS d "
+    "FROM number_lines)")
+
+PARSE_LONG_VALUES_SQL = f"SELECT line_id, value, parsed, parsed IS NOT NULL AS valid FROM ({_PARSED_SQL})"
+
+MAP_DOUBLE_NUMBERS_SQL = (
+    "SELECT line_id, CAST(((parsed::HUGEINT * 2 + '9223372036854775808'::HUGEINT) "
+    "% '18446744073709551616'::HUGEINT + '18446744073709551616'::HUGEINT) "
+    "% '18446744073709551616'::HUGEINT - '9223372036854775808'::HUGEINT AS BIGINT) AS doubled "
+    f"FROM ({_PARSED_SQL}) WHERE parsed IS NOT NULL")
+
+SPLIT_NUMBERS_BY_SIGN_SQL = (
+    "SELECT line_id, parsed AS number, "
+    "CASE WHEN parsed > 0 THEN 'positive' ELSE 'non_positive' END AS branch "
+    f"FROM ({_PARSED_SQL}) WHERE parsed IS NOT NULL")
