@@ -24,6 +24,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_MS = 60_000
+# Rows of one (key, time bucket) above which the bucket is cut into finer time slices.
+HEAVY_BUCKET_ROWS = 4_000_000
+# Most heavy buckets whose slice widths are broadcast to the tasks; beyond it they are joined.
+MAX_BROADCAST_HEAVY = 200_000
 
 _LOCAL = {"count": F.count, "sum": F.sum, "max": F.max, "min": F.min}
 _CARRY = {"count": F.sum, "sum": F.sum, "max": F.max, "min": F.min}
@@ -47,11 +51,42 @@ def key_struct(keys: Sequence[str]) -> Column:
 LAYOUT_COLUMNS = ("_k", "_b")
 
 
+def time_chunks(df: DataFrame, keys: Sequence[str], time_col: str,
+                bucket_ms: int = DEFAULT_BUCKET_MS,
+                heavy_rows: int = HEAVY_BUCKET_ROWS) -> DataFrame:
+    """Add ``_k`` (the key) and ``_b``, an ordered chunk of the key's rows along ``time_col``.
+
+    A chunk is a time bucket of ``bucket_ms``.  Rows per (key, bucket) are
+    counted first; a bucket holding more than ``heavy_rows`` rows is cut into
+    slices narrow enough to hold about ``heavy_rows`` rows each if its rows were
+    spread evenly, so one dense minute of one key does not land in one task.
+    ``_b`` is ``struct(start, slice)`` and orders like the time.  The heavy
+    buckets are few (at most rows / ``heavy_rows``); their table is broadcast
+    when its counted size allows, and joined otherwise.
+    """
+    t = F.col(time_col)
+    staged = (df.withColumn("_k", key_struct(keys))
+                .withColumn("_start", t - F.pmod(t, F.lit(bucket_ms))))
+    rows = F.count(F.lit(1))
+    width = F.greatest(F.lit(1), F.floor(F.lit(bucket_ms * heavy_rows) / F.col("_rows"))).cast("bigint")
+    heavy = (staged.groupBy("_k", "_start").agg(rows.alias("_rows"))
+             .where(F.col("_rows") > heavy_rows).select("_k", "_start", width.alias("_width")))
+    n_heavy = heavy.count()
+    slice_no = F.lit(0).cast("bigint")
+    if n_heavy:
+        side = F.broadcast(heavy) if n_heavy <= MAX_BROADCAST_HEAVY else heavy
+        staged = staged.join(side, ["_k", "_start"], "left")
+        slice_no = F.coalesce(F.floor((t - F.col("_start")) / F.col("_width")).cast("bigint"), slice_no)
+    chunk = F.struct(F.col("_start").alias("start"), slice_no.alias("slice"))
+    return staged.withColumn("_b", chunk).drop("_start", "_width")
+
+
 def prefix_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                      bucket_col: str, specs: Mapping[str, tuple[str, Column]],
                      inclusive: bool = True,
                      bucket_ms: int = DEFAULT_BUCKET_MS,
-                     keep_layout: bool = False) -> DataFrame:
+                     keep_layout: bool = False,
+                     heavy_rows: int = HEAVY_BUCKET_ROWS) -> DataFrame:
     """Add one running aggregate column per entry of ``specs``.
 
     ``specs`` maps an output name to ``(kind, expression)`` with kind ``count``,
@@ -59,6 +94,7 @@ def prefix_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     first column must rise with the non-null bucketing column ``bucket_col``.
     With ``inclusive`` the current row takes part, otherwise only earlier rows.
 
+    Heavy (key, bucket) pairs are cut into finer slices (:func:`time_chunks`).
     With ``keep_layout`` the internal key and bucket columns stay on the result,
     and a following call with the same keys and bucketing reuses them; the rows
     are then already partitioned by (key, bucket) and are not shuffled again.
@@ -70,12 +106,7 @@ def prefix_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
             raise ValueError(f"unsupported running aggregate: {kind}")
 
     chained = "_k" in df.columns and "_b" in df.columns
-    staged = df
-    if "_k" not in staged.columns:
-        staged = staged.withColumn("_k", key_struct(keys))
-    if "_b" not in staged.columns:
-        staged = staged.withColumn(
-            "_b", F.col(bucket_col) - F.pmod(F.col(bucket_col), F.lit(bucket_ms)))
+    staged = df if chained else time_chunks(df, keys, bucket_col, bucket_ms, heavy_rows)
     for name, (_, expr) in specs.items():
         staged = staged.withColumn(f"_in_{name}", expr)
 
@@ -107,7 +138,8 @@ def prefix_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
 
 def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                   bucket_col: str, name: str = "n",
-                  bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+                  bucket_ms: int = DEFAULT_BUCKET_MS,
+                  heavy_rows: int = HEAVY_BUCKET_ROWS) -> DataFrame:
     """Add ``name``: the 1-based position of each row among its key's rows in ``order``."""
     return prefix_aggregate(df, keys, order, bucket_col, {name: ("count", F.lit(1))},
-                            inclusive=True, bucket_ms=bucket_ms)
+                            inclusive=True, bucket_ms=bucket_ms, heavy_rows=heavy_rows)

@@ -22,16 +22,16 @@ def random_rows(n, seed=7):
             for i in range(n)]
 
 
-@pytest.mark.parametrize("bucket_ms", [1, 7, 1000])
-def test_prefix_aggregate_matches_brute_force(spark, bucket_ms):
+@pytest.mark.parametrize("bucket_ms,heavy_rows", [(1, 10**9), (7, 10**9), (1000, 10**9), (1000, 3), (100, 1)])
+def test_prefix_aggregate_matches_brute_force(spark, bucket_ms, heavy_rows):
     rows = random_rows(400)
     df = spark.createDataFrame(rows, "k string, t bigint, id bigint, v bigint")
     got = prefix_aggregate(df, ["k"], ["t", "id"], "t",
                            {"n": ("count", F.lit(1)), "mx": ("max", F.col("v")),
                             "s": ("sum", F.col("v")), "mn_before": ("min", F.col("v"))},
-                           inclusive=True, bucket_ms=bucket_ms)
+                           inclusive=True, bucket_ms=bucket_ms, heavy_rows=heavy_rows)
     before = prefix_aggregate(df, ["k"], ["t", "id"], "t", {"mx_before": ("max", F.col("v"))},
-                              inclusive=False, bucket_ms=bucket_ms)
+                              inclusive=False, bucket_ms=bucket_ms, heavy_rows=heavy_rows)
     by_id = {r.id: r for r in got.collect()}
     by_id_before = {r.id: r.mx_before for r in before.collect()}
     for k in {r[0] for r in rows}:
@@ -147,15 +147,17 @@ def test_countdown_trace_equals_loop(spark, odd_dir):
     assert got == want
 
 
-@pytest.mark.parametrize("bucket_ms", [1, 5, 37, 100_000])
-def test_sessions_match_brute_force(spark, bucket_ms):
+@pytest.mark.parametrize("bucket_ms,heavy_rows", [(1, 10**9), (5, 10**9), (37, 10**9), (100_000, 10**9),
+                                                (100_000, 4), (1000, 1)])
+def test_sessions_match_brute_force(spark, bucket_ms, heavy_rows):
     from rivulet.operators.sessions import session_counts
     rnd = random.Random(bucket_ms)
     rows = [(rnd.choice(["hot", "hot", "hot", "a", None, ""]), rnd.randrange(-30, 300),
              rnd.choice([3, 10, 25]), i) for i in range(500)]
     df = spark.createDataFrame(rows, "k string, t bigint, g bigint, id bigint")
     got = sorted((r.k or "\0", r.session_start, r.session_end, r.n) for r in
-                 session_counts(df, ["k"], "t", F.col("g"), ["id"], bucket_ms=bucket_ms).collect())
+                 session_counts(df, ["k"], "t", F.col("g"), ["id"], bucket_ms=bucket_ms,
+                                heavy_rows=heavy_rows).collect())
     want = []
     for k in {r[0] for r in rows}:
         cur = None
