@@ -253,16 +253,20 @@ FROM s GROUP BY user_name, sid
 
 
 def click_sessions_stats(spark: SparkSession, base_dir: str, gap_ms: int = 1_800_000) -> DataFrame:
-    """Per user: sessions split after 30 idle minutes, clicks, longest session and distinct pages."""
-    clicks = (_clicks(spark, base_dir).dropDuplicates(["click_id"])
-              .where(F.col("event_ms").isNotNull() & F.col("user_name").isNotNull()))
+    """Per user: sessions split after 30 idle minutes, clicks, longest session and distinct pages.
+
+    A redelivered copy has its original's time, so it never changes a session
+    or its length; the sessions are built from all rows and only the click and
+    page counts are distinct counts, aggregated in two levels.
+    """
+    clicks = _clicks(spark, base_dir).where(F.col("event_ms").isNotNull() & F.col("user_name").isNotNull())
     sessions = session_counts(clicks, USER, "event_ms", gap_ms, tiebreak=["click_id"])
     per_user = sessions.groupBy("user_name").agg(
         F.count(F.lit(1)).alias("n_sessions"),
-        F.sum("n").alias("n_clicks"),
         F.max(F.col("session_end") - F.lit(gap_ms) - F.col("session_start")).alias("longest_ms"))
-    pages = clicks.groupBy("user_name").agg(F.count_distinct("url").alias("n_distinct_urls"))
-    return per_user.join(pages, "user_name").select(
+    counts = clicks.groupBy("user_name").agg(F.count_distinct("click_id").alias("n_clicks"),
+                                             F.count_distinct("url").alias("n_distinct_urls"))
+    return per_user.join(counts, "user_name").select(
         "user_name", "n_sessions", "n_clicks", "longest_ms", "n_distinct_urls")
 
 
