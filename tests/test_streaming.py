@@ -267,3 +267,62 @@ def test_listed_topic_values_survive_restarts(spark, odd_dir, scratch):
     want = (read_table(spark, odd_dir, "kafka_records").where("topic = 'ods_db_changes'")
             .select("topic", "partition", "offset").distinct().count())
     assert got.count() == want
+
+
+def land_by_arrival_part(df, folder, part, cuts):
+    edges = [None, *cuts, None]
+    sl = df
+    if edges[part] is not None:
+        sl = sl.where(F.col("arrival_ms") >= edges[part])
+    if edges[part + 1] is not None:
+        sl = sl.where(F.col("arrival_ms") < edges[part + 1])
+    sl.coalesce(1).write.parquet(os.path.join(folder, f"part{part}"))
+
+
+def test_dedupe_survives_restarts(spark, odd_dir, scratch):
+    clicks = read_table(spark, odd_dir, "click_log")
+    cuts = clicks.approxQuantile("arrival_ms", [0.4, 0.7], 0.0)
+    landing, out, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ckpt"))
+    for part in range(3):
+        land_by_arrival_part(clicks, landing, part, cuts)
+        run_available_now(stream_clicks(spark, landing).dropDuplicates(["click_id"]), ckpt, out)
+    land_parquet(clicks.limit(500), landing, "redelivered")
+    run_available_now(stream_clicks(spark, landing).dropDuplicates(["click_id"]), ckpt, out)
+    got = spark.read.parquet(out)
+    assert got.count() == clicks.select("click_id").distinct().count() == got.select("click_id").distinct().count()
+
+
+def test_count_trigger_survives_restarts(spark, small_dir, scratch):
+    from rivulet.plans.click_rows import global_window_every_n
+    from rivulet.streaming.state import every_n_stream
+    clicks = read_table(spark, small_dir, "click_log")
+    cuts = clicks.approxQuantile("arrival_ms", [0.25, 0.5, 0.75], 0.0)
+    landing, out, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ckpt"))
+    for part in range(4):
+        land_by_arrival_part(clicks, landing, part, cuts)
+        fired = every_n_stream(stream_clicks(spark, landing), ["user_name"], ["arrival_ms", "click_id"],
+                               "click_id", 5)
+        run_available_now(fired, ckpt, out)
+    got = sorted((r.user_name or "", r.group_index, r.first_id, r.last_id) for r in spark.read.parquet(out).collect())
+    want = sorted((r.user_name or "", r.group_index, r.first_click_id, r.last_click_id)
+                  for r in global_window_every_n(spark, small_dir).collect())
+    assert got == want
+
+
+def test_word_running_counts_survive_restarts(spark, small_dir, scratch):
+    from rivulet.operators.transforms import flat_map_tokens
+    from rivulet.sources.tables import TEXT_LINES
+    lines = read_table(spark, small_dir, "text_lines")
+    cuts = lines.approxQuantile("arrival_ms", [0.5], 0.0)
+    landing, out, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ckpt"))
+    for part in range(2):
+        land_by_arrival_part(lines, landing, part, cuts)
+        stream = (spark.readStream.schema(TEXT_LINES).option("maxFilesPerTrigger", "1")
+                  .option("recursiveFileLookup", "true").parquet(landing))
+        words = flat_map_tokens(stream, "value", keep=["line_id", "arrival_ms"])
+        run_available_now(running_count_stream(words, ["word"], ["arrival_ms", "line_id", "pos"], "count"),
+                          ckpt, out)
+    got = sorted((r.line_id, r.pos, r.word, r["count"]) for r in spark.read.parquet(out).collect())
+    want = sorted((r.line_id, r.pos, r.word, r["count"])
+                  for r in text.stream_word_count_rolling_table(spark, small_dir).collect())
+    assert got == want
