@@ -136,6 +136,53 @@ def prefix_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     return joined.drop(*drop)
 
 
+def collapse_copies(chunked: DataFrame, cols: Sequence[str], weight: str = "_copies") -> DataFrame:
+    """Collapse rows equal in ``cols`` into one row with ``weight``, the number of copies.
+
+    ``chunked`` carries the ``_k`` and ``_b`` columns of :func:`time_chunks`.  The
+    rows are partitioned by (key, chunk), the layout the running scans need, so
+    the collapse adds no shuffle of its own: a large group of copies still
+    reaches one task, but is counted there instead of sorted and scanned.
+    ``cols`` must include the key and order columns of the scan that follows.
+    """
+    return (chunked.repartition("_k", "_b")
+            .groupBy("_k", "_b", *cols).agg(F.count(F.lit(1)).alias(weight)))
+
+
+def expand_copies(df: DataFrame, weight: str, positions: Sequence[str] = ()) -> DataFrame:
+    """One row per copy again after a scan over collapsed rows.
+
+    Each ``positions`` column holds an inclusive running count that already
+    includes all copies of its row (a running sum of ``weight``); copy ``j`` of
+    ``w`` gets ``count - w + j``, as if the copies had been scanned one by one.
+    """
+    out = df.withColumn("_j", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(weight))))
+    for c in positions:
+        out = out.withColumn(c, F.col(c) - F.col(weight) + F.col("_j"))
+    return out.drop("_j", weight)
+
+
+def running_count_of_copies(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                            bucket_col: str, name: str = "n",
+                            bucket_ms: int = DEFAULT_BUCKET_MS,
+                            heavy_rows: int = HEAVY_BUCKET_ROWS,
+                            maxima: Sequence[str] = ()) -> DataFrame:
+    """:func:`running_count` over the columns of ``df``, whose equal rows are copies.
+
+    Copies are collapsed before the scan and expanded after it, so a group of
+    copies, however large, is scanned as one row.  ``maxima`` columns also get
+    an inclusive running maximum, named ``max_<column>``.
+    """
+    cols = list(df.columns)
+    chunked = time_chunks(df, keys, bucket_col, bucket_ms, heavy_rows)
+    collapsed = collapse_copies(chunked, cols)
+    specs = {name: ("sum", F.col("_copies"))}
+    specs.update({f"max_{c}": ("max", F.col(c)) for c in maxima})
+    scanned = prefix_aggregate(collapsed, keys, order, bucket_col, specs, inclusive=True,
+                               bucket_ms=bucket_ms, heavy_rows=heavy_rows)
+    return expand_copies(scanned, "_copies", [name])
+
+
 def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                   bucket_col: str, name: str = "n",
                   bucket_ms: int = DEFAULT_BUCKET_MS,

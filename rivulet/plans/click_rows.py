@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from rivulet.functions.events import bucket_start, event_text
-from rivulet.operators.running import prefix_aggregate, running_count
+from rivulet.operators.running import (
+    collapse_copies,
+    prefix_aggregate,
+    running_count_of_copies,
+    time_chunks,
+)
 from rivulet.operators.transforms import union_self
 from rivulet.plans.io import materialize, write_split
 from rivulet.session import run_folder
@@ -70,7 +75,8 @@ UNION_SELF_TWICE_SQL = "SELECT * FROM click_log UNION ALL SELECT * FROM click_lo
 
 def rolling_click_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """A running click count per user, one output per input click, in arrival order."""
-    counted = running_count(_clicks(spark, base_dir), USER, ARRIVAL_ORDER, "arrival_ms", "n")
+    clicks = _clicks(spark, base_dir).select("user_name", "arrival_ms", "click_id")
+    counted = running_count_of_copies(clicks, USER, ARRIVAL_ORDER, "arrival_ms", "n")
     return counted.select("user_name", "n", "click_id")
 
 
@@ -83,8 +89,9 @@ FROM click_log
 
 def rolling_click_reduce(spark: SparkSession, base_dir: str) -> DataFrame:
     """A rolling reduce per user: the running position and the latest event time so far."""
-    scanned = prefix_aggregate(_clicks(spark, base_dir), USER, ARRIVAL_ORDER, "arrival_ms",
-                               {"n": ("count", F.lit(1)), "max_event_ms": ("max", F.col("event_ms"))})
+    clicks = _clicks(spark, base_dir).select("user_name", "arrival_ms", "click_id", "event_ms")
+    scanned = running_count_of_copies(clicks, USER, ARRIVAL_ORDER, "arrival_ms", "n",
+                                      maxima=["event_ms"])
     return scanned.select("user_name", "n", "click_id", "max_event_ms")
 
 
@@ -104,7 +111,8 @@ def global_window_every_n(spark: SparkSession, base_dir: str, every: int = 5) ->
     Each full group of ``every`` consecutive clicks gives one row; a last partial
     group does not fire.
     """
-    counted = running_count(_clicks(spark, base_dir), USER, ARRIVAL_ORDER, "arrival_ms", "_n")
+    clicks = _clicks(spark, base_dir).select("user_name", "arrival_ms", "click_id")
+    counted = running_count_of_copies(clicks, USER, ARRIVAL_ORDER, "arrival_ms", "_n")
     grouped = counted.withColumn("group_index", F.floor((F.col("_n") - 1) / every).cast("bigint"))
     fired = grouped.groupBy("user_name", "group_index").agg(
         F.min_by("click_id", "_n").alias("first_click_id"),
@@ -135,10 +143,14 @@ def late_data_drop(spark: SparkSession, base_dir: str, size_ms: int = 5000,
     maximum over the whole input is computed per arrival-time bucket plus a
     carry from earlier buckets, so no task holds the whole input.
     """
-    clicks = _clicks(spark, base_dir).where(F.col("event_ms").isNotNull())
+    cols = ["user_name", "event_ms", "arrival_ms", "click_id"]
+    clicks = _clicks(spark, base_dir).where(F.col("event_ms").isNotNull()).select(*cols)
     # The scan has no key, so each bucket holds every click of its second; the carry
-    # table has one row per second of the input's span.
-    seen = prefix_aggregate(clicks, [], ARRIVAL_ORDER, "arrival_ms",
+    # table has one row per second of the input's span.  A copy arrives with its
+    # original's event time, which cannot make it late when the original was not,
+    # so copies are collapsed and counted by weight.
+    chunked = time_chunks(clicks, [], "arrival_ms", GLOBAL_BUCKET_MS)
+    seen = prefix_aggregate(collapse_copies(chunked, cols), [], ARRIVAL_ORDER, "arrival_ms",
                             {"_max_before": ("max", F.col("event_ms"))}, inclusive=False,
                             bucket_ms=GLOBAL_BUCKET_MS)
     start = bucket_start("event_ms", size_ms)
@@ -146,8 +158,10 @@ def late_data_drop(spark: SparkSession, base_dir: str, size_ms: int = 5000,
     late = F.coalesce(start + F.lit(size_ms - 1) <= watermark, F.lit(False))
     return (seen.withColumn("window_start", start).withColumn("_late", late)
             .groupBy("user_name", "window_start").agg(
-                F.count(F.when(~F.col("_late"), True)).alias("n"),
-                F.count(F.when(F.col("_late"), True)).alias("n_dropped")))
+                F.coalesce(F.sum(F.when(~F.col("_late"), F.col("_copies"))), F.lit(0))
+                .cast("bigint").alias("n"),
+                F.coalesce(F.sum(F.when(F.col("_late"), F.col("_copies"))), F.lit(0))
+                .cast("bigint").alias("n_dropped")))
 
 
 def late_data_drop_report(spark: SparkSession, base_dir: str) -> tuple[DataFrame, int]:

@@ -171,3 +171,29 @@ def test_sessions_match_brute_force(spark, bucket_ms, heavy_rows):
                 cur[2] += 1
         want.append((k or "\0", cur[0], cur[1], cur[2]))
     assert got == sorted(want)
+
+
+def test_copies_are_scanned_once_and_expanded(spark):
+    from rivulet.operators.running import running_count_of_copies
+    from rivulet.operators.sessions import session_counts
+    # made-up rows: one row copied 300 times among ordinary rows of the same key
+    rows = [("hot", 50, 1)] * 300 + [("hot", t, 100 + t) for t in range(0, 120, 7)] + [(None, 5, 9), (None, 5, 9)]
+    df = spark.createDataFrame(rows, "k string, t bigint, id bigint")
+    got = sorted((r.k or "", r.id, r.n) for r in running_count_of_copies(
+        df, ["k"], ["t", "id"], "t", heavy_rows=2, bucket_ms=40).collect())
+    want = []
+    for k in {r[0] for r in rows}:
+        for i, r in enumerate(sorted((r for r in rows if r[0] == k), key=lambda r: (r[1], r[2])), 1):
+            want.append((k or "", r[2], i))
+    assert got == sorted(want)
+    sessions = session_counts(df, ["k"], "t", 10, ["id"], bucket_ms=40, heavy_rows=2).collect()
+    assert sum(r.n for r in sessions) == len(rows)
+
+
+def test_chunk_shuffle_is_shared(spark, small_dir):
+    from rivulet.plans import click_rows
+    df = click_rows.rolling_click_count(spark, small_dir)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in final
+    assert "CartesianProduct" not in final
