@@ -216,12 +216,12 @@ def purchase_last_click_attribution(spark: SparkSession, base_dir: str,
 
     The latest click at or before the purchase is a running maximum of
     (time, click id, url) over both inputs in time order; it is kept when it
-    lies within the look-back.
+    lies within the look-back.  Copies of a click cannot change a maximum and
+    copies of a purchase get the same answer, so both inputs are scanned as they
+    are and each purchase is kept once at the end.
     """
-    purchases = (_purchases(spark, base_dir).dropDuplicates(["purchase_id"])
-                 .select("purchase_id", "user_name", "event_ms"))
-    clicks = (_clicks(spark, base_dir).dropDuplicates(["click_id"])
-              .where(F.col("user_name").isNotNull())
+    purchases = _purchases(spark, base_dir).select("purchase_id", "user_name", "event_ms")
+    clicks = (_clicks(spark, base_dir).where(F.col("user_name").isNotNull())
               .select("user_name", "event_ms", "click_id", "url"))
     found = latest_before(purchases, clicks, ["user_name"], "event_ms",
                           F.struct(F.col("event_ms").alias("t"), F.col("click_id").alias("id"),
@@ -232,7 +232,7 @@ def purchase_last_click_attribution(spark: SparkSession, base_dir: str,
         "purchase_id",
         F.when(hit, F.col("latest.id")).alias("click_id"),
         F.when(hit, F.col("latest.url")).alias("click_url"),
-        F.when(hit, F.col("event_ms") - F.col("latest.t")).alias("lag_ms"))
+        F.when(hit, F.col("event_ms") - F.col("latest.t")).alias("lag_ms")).dropDuplicates(["purchase_id"])
 
 
 PURCHASE_LAST_CLICK_ATTRIBUTION_SQL = """
