@@ -279,22 +279,24 @@ FROM (SELECT *, row_number() OVER () AS rid FROM click_log) c LEFT JOIN m ON c.r
 
 
 def hourly_user_activity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per user and hour of event time: clicks, purchases and purchase amount, each id once."""
-    def hour(c):
-        return c - F.pmod(c, F.lit(3_600_000))
-
-    clicks = (_clicks(spark, base_dir).dropDuplicates(["click_id"]).where(F.col("event_ms").isNotNull())
-              .select("user_name", hour(F.col("event_ms")).alias("hour_start"),
-                      F.lit(1).alias("is_click"), F.lit(0).alias("is_purchase"),
-                      F.lit(None).cast("bigint").alias("amount")))
-    purchases = (_purchases(spark, base_dir).dropDuplicates(["purchase_id"])
-                 .where(F.col("event_ms").isNotNull())
-                 .select("user_name", hour(F.col("event_ms")).alias("hour_start"),
-                         F.lit(0).alias("is_click"), F.lit(1).alias("is_purchase"),
-                         F.col("amount_cents").alias("amount")))
-    return union_all(clicks, purchases).groupBy("user_name", "hour_start").agg(
-        F.sum("is_click").cast("bigint").alias("n_clicks"),
-        F.sum("is_purchase").cast("bigint").alias("n_purchases"),
+    """Per user and hour of event time: clicks, purchases and purchase amount, each id once.
+
+    Copies of an event share its user and hour, so events are first reduced to
+    one row per (user, hour, kind, id) and then counted per (user, hour); both
+    steps merge map-side, and a busy user is spread over its ids in the first.
+    """
+    def events(df: DataFrame, kind: int, id_col: str, amount) -> DataFrame:
+        t = F.col("event_ms")
+        return df.where(t.isNotNull()).select(
+            "user_name", (t - F.pmod(t, F.lit(3_600_000))).alias("hour_start"),
+            F.lit(kind).alias("kind"), F.col(id_col).alias("id"), amount.alias("amount"))
+
+    both = union_all(events(_clicks(spark, base_dir), 1, "click_id", F.lit(None).cast("bigint")),
+                     events(_purchases(spark, base_dir), 2, "purchase_id", F.col("amount_cents")))
+    once = both.groupBy("user_name", "hour_start", "kind", "id").agg(F.max("amount").alias("amount"))
+    return once.groupBy("user_name", "hour_start").agg(
+        F.count(F.when(F.col("kind") == 1, True)).alias("n_clicks"),
+        F.count(F.when(F.col("kind") == 2, True)).alias("n_purchases"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast("bigint").alias("amount_cents"))
 
 
