@@ -14,6 +14,11 @@ Step 2 has one row per key and bucket, so its size is bounded by the time span
 over the bucket width, not by the data.  Counts and sums add, maxima and minima
 take the larger or smaller value; all are associative, so the result equals the
 one-task window function exactly.
+
+Two further cases are split as well: a (key, bucket) with millions of rows is
+cut into finer time slices (:func:`time_chunks`), and identical copies of a row
+can be collapsed into one weighted row after the shuffle and expanded again
+after the scan (:func:`collapse_copies`, :func:`expand_copies`).
 """
 
 from __future__ import annotations
