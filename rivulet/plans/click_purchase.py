@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.events import shown
 from rivulet.operators.joins import cogroup_ids, interval_join, latest_before, window_join
+from rivulet.operators.sessions import assign_sessions
 from rivulet.operators.transforms import connect, union_all
 from rivulet.operators.windows import with_event_time
 from rivulet.sources.tables import read_table
@@ -351,3 +352,66 @@ SELECT v.url, v.n_clicks, coalesce(k.n, 0) AS n_purchases, coalesce(k.a, 0) AS a
        coalesce(k.n, 0) / v.n_clicks AS conversion
 FROM v LEFT JOIN k ON v.url = k.url
 """
+
+
+# Idle gap that ends a session, and the page prefixes that mark funnel steps.
+FUNNEL_GAP_MS = 1_800_000
+CART_PREFIX = "/cart"
+CHECKOUT_PREFIX = "/checkout"
+
+
+def user_session_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day: sessions, and how many reached the cart, the checkout and a purchase.
+
+    Sessions are a user's clicks split after 30 idle minutes.  A session reached
+    the cart or the checkout when one of its clicks is on a page starting with
+    ``/cart`` or ``/checkout``; it converted when the same user purchased
+    between its first click and 30 minutes after its last.  Sessions lie more
+    than the gap apart, so the session a purchase can belong to is the user's
+    latest session starting at or before it, found with a running maximum rather
+    than by pairing purchases with sessions.  The day is that of the first click.
+    """
+    clicks = _clicks(spark, base_dir).where(F.col("user_name").isNotNull() & F.col("event_ms").isNotNull())
+    sessions = assign_sessions(clicks, ["user_name"], "event_ms", FUNNEL_GAP_MS, ["click_id"]).groupBy(
+        "user_name", "session_start").agg(
+        F.max("event_ms").alias("last_ms"),
+        F.max(F.coalesce(F.col("url").startswith(CART_PREFIX), F.lit(False))).alias("cart"),
+        F.max(F.coalesce(F.col("url").startswith(CHECKOUT_PREFIX), F.lit(False))).alias("checkout"))
+    purchases = (_purchases(spark, base_dir).where(F.col("user_name").isNotNull())
+                 .select("user_name", "event_ms"))
+    candidates = sessions.select("user_name", F.col("session_start").alias("event_ms"),
+                                 F.col("session_start"), "last_ms")
+    found = latest_before(purchases, candidates, ["user_name"], "event_ms",
+                          F.struct("session_start", "last_ms"))
+    converted = (found.where(F.col("latest").isNotNull()
+                             & (F.col("event_ms") <= F.col("latest.last_ms") + F.lit(FUNNEL_GAP_MS)))
+                 .select("user_name", F.col("latest.session_start").alias("session_start"))
+                 .distinct().withColumn("purchase", F.lit(True)))
+    marked = sessions.join(converted, ["user_name", "session_start"], "left")
+    day = F.col("session_start") - F.pmod("session_start", F.lit(86_400_000))
+    return marked.groupBy(day.alias("day_start")).agg(
+        F.count(F.lit(1)).alias("n_sessions"),
+        F.count(F.when(F.col("cart"), True)).alias("n_cart"),
+        F.count(F.when(F.col("checkout"), True)).alias("n_checkout"),
+        F.count(F.when(F.col("purchase"), True)).alias("n_purchase"))
+
+
+USER_SESSION_FUNNEL_SQL = """
+WITH t AS (SELECT user_name, event_ms, click_id, url FROM click_log
+           WHERE event_ms IS NOT NULL AND user_name IS NOT NULL),
+p AS (SELECT *, lag(event_ms) OVER (PARTITION BY user_name ORDER BY event_ms, click_id) AS pe FROM t),
+s AS (SELECT *, sum(CASE WHEN pe IS NULL OR event_ms - pe > 1800000 THEN 1 ELSE 0 END)
+                OVER (PARTITION BY user_name ORDER BY event_ms, click_id
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM p),
+g AS (SELECT user_name, min(event_ms) AS start_ms, max(event_ms) AS last_ms,
+             bool_or(coalesce(starts_with(url, '/cart'), false)) AS cart,
+             bool_or(coalesce(starts_with(url, '/checkout'), false)) AS checkout
+      FROM s GROUP BY user_name, sid),
+m AS (SELECT g.*, EXISTS (SELECT 1 FROM purchase_log q WHERE q.user_name = g.user_name
+                          AND q.event_ms BETWEEN g.start_ms AND g.last_ms + 1800000) AS purchase
+      FROM g)
+SELECT start_ms - (((start_ms % 86400000) + 86400000) % 86400000) AS day_start,
+       count(*) AS n_sessions, count(*) FILTER (WHERE cart) AS n_cart,
+       count(*) FILTER (WHERE checkout) AS n_checkout, count(*) FILTER (WHERE purchase) AS n_purchase
+FROM m GROUP BY 1
+"""
