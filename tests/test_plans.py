@@ -15,6 +15,7 @@ JOBS = [
     click_purchase.interval_join_exclusive, click_purchase.click_purchase_cogroup_groups,
     click_purchase.click_purchase_cogroup_pairs, click_purchase.purchase_last_click_attribution,
     click_purchase.connect_shared_state, click_purchase.hourly_user_activity,
+    click_purchase.user_session_funnel, click_purchase.click_conversion_by_page,
     text.tokenize_lines, text.window_all_first_word_total, text.stream_word_count_rolling_table,
     numbers.parse_long_values, countdown.iterate_countdown_trace, kafka.kafka_topic_pattern,
     kafka.audit_trail_events, layout.partition_rescale,
