@@ -16,6 +16,7 @@ from rivulet.operators.joins import cogroup_ids, interval_join, latest_before, w
 from rivulet.operators.sessions import assign_sessions
 from rivulet.operators.transforms import connect, union_all
 from rivulet.operators.windows import with_event_time
+from rivulet.plans.io import materialize
 from rivulet.sources.tables import read_table
 
 
@@ -370,13 +371,17 @@ def user_session_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     than the gap apart, so the session a purchase can belong to is the user's
     latest session starting at or before it, found with a running maximum rather
     than by pairing purchases with sessions.  The day is that of the first click.
+    The sessions, far fewer than the clicks, are written once to a table of the
+    run and read by both later steps.
     """
     clicks = _clicks(spark, base_dir).where(F.col("user_name").isNotNull() & F.col("event_ms").isNotNull())
-    sessions = assign_sessions(clicks, ["user_name"], "event_ms", FUNNEL_GAP_MS, ["click_id"]).groupBy(
+    sessions = materialize(spark, assign_sessions(
+        clicks, ["user_name"], "event_ms", FUNNEL_GAP_MS, ["click_id"]).groupBy(
         "user_name", "session_start").agg(
         F.max("event_ms").alias("last_ms"),
         F.max(F.coalesce(F.col("url").startswith(CART_PREFIX), F.lit(False))).alias("cart"),
-        F.max(F.coalesce(F.col("url").startswith(CHECKOUT_PREFIX), F.lit(False))).alias("checkout"))
+        F.max(F.coalesce(F.col("url").startswith(CHECKOUT_PREFIX), F.lit(False))).alias("checkout")),
+        "user_session_funnel", "sessions")
     purchases = (_purchases(spark, base_dir).where(F.col("user_name").isNotNull())
                  .select("user_name", "event_ms"))
     candidates = sessions.select("user_name", F.col("session_start").alias("event_ms"),
