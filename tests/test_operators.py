@@ -197,3 +197,12 @@ def test_chunk_shuffle_is_shared(spark, small_dir):
     final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert "ReusedExchange" in final
     assert "CartesianProduct" not in final
+
+
+def test_layouts_repeat_on_recompute(clicks):
+    """A recomputed task (as after a lost executor) must send every row where it went before."""
+    for laid in [P.partition_random(clicks, 4), P.partition_rebalance(clicks, 4),
+                 P.partition_rescale(clicks, F.pmod(F.col("click_id"), F.lit(2)), 2, 6)]:
+        first = sorted(laid.select("click_id", "arrival_ms", "partition_id").collect())
+        again = sorted(laid.select("click_id", "arrival_ms", "partition_id").collect())
+        assert first == again
