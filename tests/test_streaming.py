@@ -326,3 +326,25 @@ def test_word_running_counts_survive_restarts(spark, small_dir, scratch):
     want = sorted((r.line_id, r.pos, r.word, r["count"])
                   for r in text.stream_word_count_rolling_table(spark, small_dir).collect())
     assert got == want
+
+
+def test_labelled_counts_on_a_stream_equal_the_table(spark, small_dir, scratch):
+    from rivulet.plans.click_windows import labelled_user_window_counts
+    clicks = read_table(spark, small_dir, "click_log").where(F.col("event_ms").isNotNull())
+    cuts = clicks.approxQuantile("event_ms", [0.3, 0.6], 0.0)
+    landing, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    edges = [None, *cuts, None]
+    for i in range(3):
+        part = clicks
+        if edges[i] is not None:
+            part = part.where(F.col("event_ms") >= edges[i])
+        if edges[i + 1] is not None:
+            part = part.where(F.col("event_ms") < edges[i + 1])
+        part.coalesce(1).write.parquet(os.path.join(landing, f"part{i}"))
+    streamed = labelled_user_window_counts(stream_clicks(spark, landing), 6000, watermark_ms=0)
+    run_available_now(streamed, os.path.join(scratch, "ckpt"), out)
+    got = sorted((r.user_name or "", r.window_start, r.n, r.label) for r in spark.read.parquet(out).collect())
+    latest = clicks.agg(F.max("event_ms")).first()[0]
+    want = sorted((r.user_name or "", r.window_start, r.n, r.label)
+                  for r in labelled_user_window_counts(clicks).collect() if r.window_end <= latest)
+    assert got == want
