@@ -181,3 +181,24 @@ def test_window_start_for_negative_and_boundary_times(spark):
     df = spark.createDataFrame([(t,) for t in times], "t bigint")
     got = [r[0] for r in df.select(bucket_start("t", 6000)).collect()]
     assert got == [1656997368000, 0, 0, 6000, -6000, -6000, -12000]
+
+
+@pytest.fixture()
+def c_and_d_dir(spark, scratch):
+    from rivulet.sources.tables import CLICK_LOG, PURCHASE_LOG
+    clicks = [(i, u, p, T + t, T + t + 100) for i, (u, p, t) in enumerate(C, 1)]
+    purchases = [(100 + i, u, p, T + t, T + t + 100, 500, "EUR") for i, (u, p, t) in enumerate(D, 1)]
+    spark.createDataFrame(clicks, CLICK_LOG).write.parquet(f"{scratch}/click_log.parquet")
+    spark.createDataFrame(purchases, PURCHASE_LOG).write.parquet(f"{scratch}/purchase_log.parquet")
+    return scratch
+
+
+def test_connected_inputs_on_literal_rows(spark, c_and_d_dir):
+    from rivulet.plans import click_purchase
+    tags = sorted(r.tag for r in click_purchase.connect_co_map_tags(spark, c_and_d_dir).collect())
+    assert tags == ["zhangsanfirst"] + ["zhangsansecond"] * 3
+    pairs = click_purchase.click_purchase_cogroup_pairs(spark, c_and_d_dir).collect()
+    assert sorted(r.purchase_ms - T for r in pairs) == [0, 3000, 4000]
+    groups = click_purchase.click_purchase_cogroup_groups(spark, c_and_d_dir).collect()
+    assert [(g.window_start - T, g.n_clicks, g.n_purchases) for g in groups] == [(-2000, 1, 3)]
+    assert len(click_purchase.union_click_purchase(spark, c_and_d_dir).collect()) == 4
