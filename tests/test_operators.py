@@ -206,3 +206,27 @@ def test_layouts_repeat_on_recompute(clicks):
         first = sorted(laid.select("click_id", "arrival_ms", "partition_id").collect())
         again = sorted(laid.select("click_id", "arrival_ms", "partition_id").collect())
         assert first == again
+
+
+def test_operators_reject_bad_parameters(spark):
+    from rivulet.functions.events import bucket_start
+    from rivulet.operators.joins import interval_join, window_join
+    from rivulet.operators.running import prefix_aggregate
+    from rivulet.operators.windows import stream_session_counts, window_column
+    df = spark.createDataFrame([("a", 1)], "k string, t bigint")
+    with pytest.raises(ValueError):
+        window_column("t", 0)
+    with pytest.raises(ValueError):
+        window_column("t", 1000, slide_ms=-1)
+    with pytest.raises(ValueError):
+        bucket_start("t", 0)
+    with pytest.raises(ValueError):
+        interval_join(df, df, "k", "k", "t", "t", 10, -10)
+    with pytest.raises(ValueError):
+        window_join(df, df, "k", "k", "t", "t", 0)
+    with pytest.raises(ValueError):
+        stream_session_counts(df, ["k"], "t", 0, 0)
+    with pytest.raises(ValueError):
+        prefix_aggregate(df, ["k"], ["t"], "t", {"x": ("median", F.col("t"))})
+    with pytest.raises(ValueError):
+        P.partition_rescale(df, F.lit(0), 2, 5)
