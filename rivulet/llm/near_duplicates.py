@@ -7,9 +7,10 @@ A document is the set of its word shingles.  Equal sets are one set from the sta
    (1 - 0.75**ROWS)**BANDS, 2 in a billion.
 2. Within each key's group, signature trees (``rivulet.llm.signature_tree``) give the pairs that can
    reach the similarity, and the exact overlap of the shingles decides them.
-3. That happens twice.  First each set is paired with its best partner only, in part of the keys,
-   which already connects most groups of copies.  Then all pairs are tried of sets
-   that are not connected yet, in all keys.  So a group of n copies costs about n pairs.
+3. That happens in three passes.  Two pair each set with its likeliest partner only, which connects
+   nearly all groups of copies.  The last tries every pair that the trees leave between sets
+   that are not connected yet, and stops at those that connect them.  So a group of n copies
+   gives about n links, and none is missed that would join two classes.
 
 Large groups are cut into chunks: pairs of chunks are separate tasks, and no task holds a whole group.
 """
@@ -106,49 +107,78 @@ def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(kept)
 
 
-def _candidates(cells: pa.Table, best_only: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of set ids from the trees of each cell; all bitmaps of a cell have the same length."""
+def _candidates(cells: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows, and the pairs of them that the trees of their cells leave, the likeliest first."""
     classes = cells.column("cell_class").to_numpy()
     for size_class in np.unique(classes):
+        # all bitmaps of a class have the same length
         rows = cells.filter(pa.array(classes == size_class))
         bits = 4 * SMALLEST << int(size_class)
         maps = np.stack([fold(np.frombuffer(m, np.uint64), bits) for m in rows.column("bitmap").to_pylist()])
         cell, side = rows.column("cell").to_numpy(), rows.column("side").to_numpy()
-        sizes, ids = rows.column("n_shingles").to_numpy(), rows.column("set_id").to_numpy()
+        sizes, two_sided = rows.column("n_shingles").to_numpy(), rows.column("two_sided").to_numpy()
         starts = np.append(True, (np.diff(cell) != 0) | (np.diff(side) != 0))
-        tree = np.cumsum(starts) - 1
         first = np.flatnonzero(starts)
         # a cell of two chunks has two trees side by side, which are walked together
-        paired = np.flatnonzero((side[first] == 0) & rows.column("two_sided").to_numpy(zero_copy_only=False)[first])
-        paired = paired[(paired + 1 < len(first))]
-        paired = paired[cell[first[paired]] == cell[first[np.minimum(paired + 1, len(first) - 1)]]]
-        alone = np.flatnonzero(~rows.column("two_sided").to_numpy(zero_copy_only=False)[first])
-        a, b, overlap = similar_pairs(tree, maps, sizes, rows.column("label").to_numpy(),
+        beside = np.append(cell[first[1:]] == cell[first[:-1]], False)
+        alone = np.flatnonzero(~two_sided[first])
+        paired = np.flatnonzero(two_sided[first] & beside)
+        i, j, overlap = similar_pairs(np.cumsum(starts) - 1, maps, sizes, rows.column("label").to_numpy(),
                                       (np.append(alone, paired), np.append(alone, paired + 1)), PERCENT)
-        if best_only and len(a):
-            likeness = overlap / (sizes[a] + sizes[b])
-            order = np.lexsort((-likeness, b))
-            order = order[np.append(True, np.diff(b[order]) != 0)]
-            a, b = a[order], b[order]
-        yield ids[a], ids[b]
+        order = np.argsort(-overlap / (sizes[i] + sizes[j]), kind="stable")
+        yield rows, i[order], j[order]
 
 
-def _pair_finder(best_only: bool):
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cells in _whole_cells(batches):
-            for a, b in _candidates(cells, best_only):
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-    return find
+def _best_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each set its likeliest partner among those before it in its cell."""
+    for cells in _whole_cells(batches):
+        for rows, i, j in _candidates(cells):
+            _, best = np.unique(j, return_index=True)
+            ids = rows.column("set_id").to_numpy()
+            a, b = ids[i[best]], ids[j[best]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+
+def _with_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows that have any partner left."""
+    for cells in _whole_cells(batches):
+        for rows, i, j in _candidates(cells):
+            yield from rows.take(pa.array(np.union1d(i, j))).to_batches()
+
+
+def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs that are similar enough, as many as connect what is connected in each cell."""
+    for cells in _whole_cells(batches):
+        for rows, i, j in _candidates(cells):
+            hashes, ids = rows.column("hashes").combine_chunks(), rows.column("set_id").to_numpy()
+            roots = {label: label for label in rows.column("label").to_pylist()}
+            labels = rows.column("label").to_pylist()
+            found = []
+            for x, y in zip(i.tolist(), j.tolist(), strict=True):
+                a, b = _root(roots, labels[x]), _root(roots, labels[y])
+                if a != b and _similar_enough(hashes[x], hashes[y]):
+                    roots[a] = b
+                    found.append((int(ids[x]), int(ids[y])))
+            a, b = zip(*found, strict=True) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def _root(roots: dict[int, int], label: int) -> int:
+    while roots[label] != label:
+        roots[label] = label = roots[roots[label]]
+    return label
+
+
+def _similar_enough(a: pa.Scalar, b: pa.Scalar) -> bool:
+    x, y = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+    shared = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * shared >= PERCENT * (len(x) + len(y) - shared)
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose shingle sets are similar enough."""
     for batch in batches:
-        kept = []
-        for x, y in zip(batch.column("hashes_a"), batch.column("hashes_b"), strict=True):
-            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-            shared = len(np.intersect1d(x, y, assume_unique=True))
-            kept.append(100 * shared >= PERCENT * (len(x) + len(y) - shared))
+        kept = [_similar_enough(x, y) for x, y in zip(batch.column("hashes_a"), batch.column("hashes_b"), strict=True)]
         yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
 
@@ -164,38 +194,53 @@ def _memberships(sets: DataFrame, bands: int, *more: str) -> DataFrame:
             .withColumn("key", F.xxhash64("key", "cell_class")))
 
 
-def _similar(spark: SparkSession, sets: DataFrame, roots: DataFrame | None, bands: int, best_only: bool) -> DataFrame:
-    """Edges (a, b) between sets of different components that are similar enough."""
-    label = sets.select("set_id", "n_shingles", "size_class", "keys")
+def _cells(sets: DataFrame, roots: DataFrame | None, bands: int, across_chunks: bool) -> DataFrame:
+    """Rows of the sets that share a key with a set of another component, sorted by cell for the trees.
+
+    A cell is a chunk of a key's group, or with ``across_chunks`` also each pair of its chunks.
+    """
+    labelled = sets.select("set_id", "n_shingles", "size_class", "keys")
     if roots is None:
-        label = label.withColumn("label", F.col("set_id"))
+        labelled = labelled.withColumn("label", F.col("set_id"))
     else:
-        label = (label.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-                 .withColumn("label", F.coalesce("root", "set_id")))
-    members = _memberships(label, bands, "label")
+        labelled = (labelled.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+                    .withColumn("label", F.coalesce("root", "set_id")))
+    members = _memberships(labelled, bands, "label")
     groups = (members.groupBy("key")
               .agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("n"))
               .where("low <> high")
               .select("key", F.ceil(F.col("n") / CHUNK).cast("long").alias("chunks")))
-    chunk = F.pmod(F.xxhash64("set_id", "key"), F.col("chunks"))
-    placed = members.join(groups, "key").withColumn("chunk", chunk)
-    if best_only:
-        placed = placed.withColumn("other", F.col("chunk"))
-    else:
-        placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
+    chunks = F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)
+    placed = (members.join(groups, "key")
+              .withColumn("chunk", F.pmod(F.xxhash64("set_id", "key"), F.col("chunks")))
+              .withColumn("other", F.explode(chunks) if across_chunks else F.col("chunk")))
     cells = placed.select(
         "set_id", "label", "cell_class", "n_shingles",
         F.xxhash64("key", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("cell"),
         (F.col("chunk") > F.col("other")).cast("int").alias("side"),
         (F.col("chunk") != F.col("other")).alias("two_sided"))
-    sorted_cells = (cells.join(sets.select("set_id", "bitmap"), "set_id").repartition("cell")
-                    .sortWithinPartitions("cell", "side", "n_shingles", "set_id"))
-    pairs = sorted_cells.mapInArrow(_pair_finder(best_only), "a long, b long").distinct()
+    return _by_cell(cells.join(sets.select("set_id", "bitmap"), "set_id"))
+
+
+def _by_cell(rows: DataFrame) -> DataFrame:
+    return rows.repartition("cell").sortWithinPartitions("cell", "side", "n_shingles", "set_id")
+
+
+def _links_to_best(sets: DataFrame, roots: DataFrame | None, bands: int) -> DataFrame:
+    """Links (a, b) between sets and their likeliest partners."""
+    pairs = _cells(sets, roots, bands, False).mapInArrow(_best_partners, "a long, b long").distinct()
     hashes = sets.select("set_id", "hashes")
-    both = (pairs.join(hashes.toDF("a", "hashes_a"), "a").join(hashes.toDF("b", "hashes_b"), "b"))
+    both = pairs.join(hashes.toDF("a", "hashes_a"), "a").join(hashes.toDF("b", "hashes_b"), "b")
     return both.select("a", "b", "hashes_a", "hashes_b").mapInArrow(_verify, "a long, b long")
 
 
+def _remaining_links(sets: DataFrame, roots: DataFrame) -> DataFrame:
+    """Links that connect components wherever any two of their sets are similar enough."""
+    cells = _cells(sets, roots, BANDS, True)
+    left = cells.mapInArrow(_with_partners, cells.schema)
+    return _by_cell(left.join(sets.select("set_id", "hashes"), "set_id")).mapInArrow(_links, "a long, b long")
+
+
 def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
 
@@ -217,10 +262,11 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
         _signature, "set_id long, n_shingles long, keys array<long>, size_class int, bitmap binary, hashes binary")
         .dropDuplicates(["set_id"]), "near_duplicates", "sets")
 
-    first = materialize(spark, _similar(spark, sets, None, FIRST_BANDS, True), "near_duplicates", "links")
-    roots = connected_components(spark, first)
-    more = materialize(spark, _similar(spark, sets, roots, BANDS, False), "near_duplicates", "links")
-    roots = connected_components(spark, roots.toDF("a", "b").union(more))
+    roots = None
+    for find in (lambda: _links_to_best(sets, None, FIRST_BANDS), lambda: _links_to_best(sets, roots, BANDS),
+                 lambda: _remaining_links(sets, roots)):
+        links = materialize(spark, find(), "near_duplicates", "links")
+        roots = connected_components(spark, links if roots is None else roots.toDF("a", "b").union(links))
 
     rooted = (sketches.select("doc_id", "n_shingles", "set_id")
               .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
