@@ -18,6 +18,8 @@ from rivulet.plans.io import materialize
 # Sampled rows per range.  A text with half a range's share of them is cut into pieces,
 # so at most two texts per range are.
 SAMPLED_PER_RANGE = 50
+# Characters of a text that place it in a range; texts that open alike are told apart by hash there.
+OPENING = 32
 
 
 def _frequent(rows: DataFrame, ranges: int) -> list[int]:
@@ -41,12 +43,14 @@ def sorted_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
                        F.col(text).isNull().alias("was_null"))
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     frequent = _frequent(docs.select(F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("text_hash")), ranges)
-    # a constant piece would keep Spark from seeing that the ranges already hold whole runs
-    run_key = ["text", "piece"] if frequent else ["text"]
-    dealt = (rows.withColumn("cut", F.xxhash64("text").isin(frequent) if frequent else F.lit(False))
+    # Spark samples the splitters on the driver, so they are openings and hashes rather than whole texts.
+    # A constant piece would keep it from seeing that the ranges already hold whole runs.
+    range_key = ["opening", "text_hash", *["piece"][:len(frequent)]]
+    dealt = (rows.withColumn("opening", F.substring("text", 1, OPENING)).withColumn("text_hash", F.xxhash64("text"))
+             .withColumn("cut", F.col("text_hash").isin(frequent) if frequent else F.lit(False))
              .withColumn("piece", F.when(F.col("cut"), F.pmod(F.xxhash64("id"), F.lit(ranges))).otherwise(F.lit(0)))
-             .repartitionByRange(*run_key))
-    run = Window.partitionBy(*run_key)
+             .repartitionByRange(*range_key))
+    run = Window.partitionBy(*range_key, "text")
     return (dealt
             .withColumn("place", F.row_number().over(run.orderBy(F.col("id").desc_nulls_last())))
             .withColumn("keep_id", F.max("id").over(run))
