@@ -133,11 +133,14 @@ def mix_sources(docs: DataFrame) -> DataFrame:
 def apply_mix(spark: SparkSession, docs: DataFrame, folder: str | None = None) -> DataFrame:
     """The mixed documents: each row of ``docs`` as often as the mix takes it, with the columns unchanged.
 
-    Expects distinct doc_ids, as after the removal of copies.
+    Rows are found again by a hash of id and text, so they should be distinct in the two, as after the removal
+    of exact copies.
     """
-    mixed = mix_sources(docs.select("doc_id", "source", "text")).where("taken > 0")
-    times = mixed.select("doc_id", F.sequence(F.lit(1), (F.col("taken") / F.col("size")).cast("int")).alias("times"))
-    return docs.join(times, "doc_id").withColumn("times", F.explode("times")).select(*docs.columns)
+    key = F.xxhash64("doc_id", "text", F.lit("row"))
+    mixed = mix_sources(docs.select("doc_id", "source", "text", key.alias("row_key"))).where("taken > 0")
+    times = mixed.select("row_key", F.sequence(F.lit(1), (F.col("taken") / F.col("size")).cast("int")).alias("times"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("row_key"))
+    return rows.join(times, "row_key").select("row", F.explode("times")).select("row.*")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
