@@ -192,7 +192,7 @@ def check_clicks(clicks: DataFrame) -> DataFrame:
     A click is valid (``reason`` null) when the user is non-blank, the url
     present and the event time positive; rules are checked in that order.
     """
-    reason = (F.when(F.col("user_name").isNull() | (F.trim(F.col("user_name")) == ""), F.lit("user"))
+    reason = (F.when(F.col("user_name").isNull() | ~F.col("user_name").rlike(r"(?U)\S"), F.lit("user"))
               .when(F.col("url").isNull(), F.lit("url"))
               .when(F.col("event_ms").isNull() | (F.col("event_ms") <= 0), F.lit("time")))
     return (clicks.dropDuplicates(["click_id"]).withColumn("reason", reason)
@@ -213,7 +213,7 @@ def ingest_clicks_validated(spark: SparkSession, base_dir: str) -> DataFrame:
 INGEST_CLICKS_VALIDATED_SQL = """
 SELECT click_id, user_name, url, event_ms, arrival_ms, make_timestamp(event_ms * 1000) AS event_time
 FROM (SELECT DISTINCT ON (click_id) * FROM click_log)
-WHERE user_name IS NOT NULL AND trim(user_name) <> '' AND url IS NOT NULL
+WHERE regexp_matches(user_name, '[^\\s\\x0B\\p{Z}]') AND url IS NOT NULL
   AND event_ms IS NOT NULL AND event_ms > 0
 """
 

@@ -171,19 +171,18 @@ STATE_COLUMNS = ["table_name", "row_id", "user_name", "status", "amount", "ts_se
 def merge_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply a batch of changes to a current-state table.
 
-    Per (table, row id) the change with the largest offset wins; a delete
-    removes the row.  Offsets of one key rise in arrival order, so a later
-    batch never holds an older change of a key than the state already has.
+    Per (table, row id) the change with the largest offset wins.  Deleted rows stay in
+    the state, marked by ``op``, so an older change that is delivered again cannot
+    bring them back.
     """
     incoming = changes.select(*STATE_KEY, "user_name", "status", "amount", "ts_sec",
                               F.col("offset").alias("last_offset"), F.col("op"))
-    current = state.withColumn("op", F.lit("upsert"))
-    newest = latest_per_key(current.unionByName(incoming), STATE_KEY, F.col("last_offset"))
-    return newest.where(F.col("op") != "delete").select(*STATE_COLUMNS)
+    newest = latest_per_key(state.unionByName(incoming), STATE_KEY, F.col("last_offset"))
+    return newest.select(*STATE_COLUMNS, "op")
 
 
 STATE_SCHEMA = ("table_name string, row_id bigint, user_name string, status string, "
-                "amount double, ts_sec bigint, last_offset bigint")
+                "amount double, ts_sec bigint, last_offset bigint, op string")
 
 
 def upsert_changes(records: DataFrame, snapshots: str, checkpoint: str) -> None:
@@ -206,9 +205,10 @@ def upsert_changes(records: DataFrame, snapshots: str, checkpoint: str) -> None:
 
 
 def current_state(spark: SparkSession, snapshots: str) -> DataFrame:
-    """The newest committed state snapshot (empty before the first micro-batch)."""
+    """Rows of the newest committed state snapshot that are not deleted (none before the first micro-batch)."""
     final = _latest_snapshot(spark, snapshots, below=None)
-    return spark.read.parquet(final) if final else spark.createDataFrame([], STATE_SCHEMA)
+    state = spark.read.parquet(final) if final else spark.createDataFrame([], STATE_SCHEMA)
+    return state.where(F.col("op") != "delete").select(*STATE_COLUMNS)
 
 
 def kafka_change_upsert(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ the case in local tests.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -62,11 +63,14 @@ PRIVATE_ROOT_KEY = "rivulet.checkpoint.root"
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the setting is absent, as in local tests, a private temporary folder is
-    chosen once per session and also used for RDD checkpoints.
+    When the setting is absent in a local session, as in tests, a private temporary folder is
+    chosen once per session and also used for RDD checkpoints.  On a cluster every executor
+    would write to a disk of its own, so there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(PRIVATE_ROOT_KEY, None)
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="rivulet-checkpoints-")
         spark.conf.set(PRIVATE_ROOT_KEY, root)
     if not spark.sparkContext.getCheckpointDir():

@@ -80,34 +80,25 @@ def is_utf8(value: Column | str) -> Column:
     return F.is_valid_utf8(v.cast("string"))
 
 
-# A JSON string literal, escapes included.
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-# Characters that make up the structure of a JSON text.
-_NOT_STRUCTURE = r"[^{}\[\]:,]"
-
-
-def _structure_size(text: Column) -> Column:
-    return F.length(F.regexp_replace(F.regexp_replace(text, _JSON_STRING, ""), _NOT_STRUCTURE, ""))
-
-
 def with_json_message(df: DataFrame, value: str, name: str) -> DataFrame:
     """Add ``name``: the message parsed as a VARIANT, or null unless it is one whole JSON value.
 
     The bytes must be valid UTF-8.  White space may surround the value; anything
-    else after it (a second value, a stray bracket) makes the message invalid,
-    which is checked by comparing the structural characters outside strings in
-    the text with those of the parsed value.
+    else after it makes the message invalid.  The parser itself ignores what follows a
+    value, so the text is parsed as the first of two array elements, the second being
+    its length: only one whole value leaves exactly these two.
 
-    Both the parsed value and the checked one come out of a one-element
-    ``explode``.  Filters on fields of the message then stay above it; were they
+    The parsed array comes out of a one-element ``explode``.  Filters on fields of the message then stay above it; were they
     pushed below, each reference to the value would be replaced by the whole
     parsing expression and every message parsed once per reference.
     """
     text = F.col(value).cast("string")
-    parsed = df.withColumn(
-        "_parsed", F.explode(F.array(F.try_parse_json(F.when(F.is_valid_utf8(text), text)))))
-    whole = _structure_size(text) == _structure_size(F.to_json(F.col("_parsed")))
-    return parsed.withColumn(name, F.explode(F.array(F.when(whole, F.col("_parsed"))))).drop("_parsed")
+    pair = F.concat(F.lit("["), text, F.lit(","), F.length(text).cast("string"), F.lit("]"))
+    parsed = df.withColumn("_pair", F.explode(F.array(F.try_parse_json(F.when(F.is_valid_utf8(text), pair)))))
+    whole = ((F.try_variant_get("_pair", "$[1]", "long") == F.length(text))
+             & F.variant_get("_pair", "$[2]", "variant").isNull())
+    return parsed.withColumn(
+        name, F.explode(F.array(F.when(whole, F.variant_get("_pair", "$[0]", "variant"))))).drop("_pair")
 
 
 def json_type(variant: Column, path: str) -> Column:

@@ -99,11 +99,11 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` from ``base_dir`` as a stream of its files.
 
-    The folder may hold other tables, so only files named ``<name>.parquet`` are
-    taken.  New files that land later are picked up by the next micro-batch.
+    The table is one file or a folder of part files.  New files that land later are
+    picked up by the next micro-batch.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base_dir)
+    # a stream takes a single file only where its path is a pattern
+    return reader.parquet(os.path.join(base_dir, f"{name}.parque[t]"))
