@@ -50,7 +50,8 @@ def fill_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
     total = int((lengths * counts).sum())
     if budget >= total:
         return counts.copy()
-    exact = counts * (budget / total)
+    # the program gets room to choose in, which for a small source is all of it
+    exact = counts * (max(0, budget - PROGRAM_BUDGET // 2) / total)
     taken = np.minimum(np.floor(exact).astype(np.int64), counts)
     left = budget - int((lengths * taken).sum())
     # lengths whose share was rounded down most get one more, then the longest fill up
@@ -101,11 +102,21 @@ def _knapsack(lengths: np.ndarray, free: np.ndarray, budget: int) -> dict[int, i
 
 
 def _take_by_length(counts: pd.DataFrame) -> pd.DataFrame:
-    """Of one source: documents to take beyond those that all are taken ``rounds`` times, by length."""
+    """Of one source, by length: how often to take every document, and how many to take once more.
+
+    Documents are taken again before others are taken at all only where that brings the source nearer to its target.
+    """
     counts = counts.sort_values("size")
-    budget = round(counts["target"].iloc[0]) - int(counts["rounds"].iloc[0]) * int(counts["source_size"].iloc[0])
-    taken = fill_budget(counts["size"].to_numpy(), counts["n"].to_numpy(), budget)
-    return counts[["source_key", "size"]].assign(extra=taken)
+    lengths, n, rounds = counts["size"].to_numpy(), counts["n"].to_numpy(), int(counts["rounds"].iloc[0])
+    budget = round(counts["target"].iloc[0]) - rounds * int(counts["source_size"].iloc[0])
+    best, gap = np.zeros_like(n), abs(budget)
+    for copies in range(1, MOST_REPEATS - rounds + 1):
+        if gap == 0:
+            break
+        taken = fill_budget(lengths, n * copies, budget)
+        if abs(budget - int((lengths * taken).sum())) < gap:
+            best, gap = taken, abs(budget - int((lengths * taken).sum()))
+    return counts[["source_key", "size"]].assign(every=rounds + best // n, more=best % n)
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:
@@ -121,13 +132,13 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     targets = source_targets(sizes).withColumn(
         "source_key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).drop("source").withColumn(
         "rounds", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
-    extra = (lengths.where("size > 0").select("source_key", "size", "n").join(targets, "source_key")
-             .groupBy("source_key").applyInPandas(_take_by_length, "source_key string, size long, extra long"))
+    repeats = (lengths.where("size > 0").select("source_key", "size", "n").join(targets, "source_key")
+             .groupBy("source_key").applyInPandas(_take_by_length, "source_key string, size long, every long, more long"))
     numbered = number_rows(sized, ["source_key", "size"], F.xxhash64("doc_id", F.lit("mix")), "place")
-    times = F.col("rounds") + F.when(F.col("place") < F.coalesce("extra", F.lit(0)), 1).otherwise(0)
-    return (numbered.join(targets, "source_key").join(extra, ["source_key", "size"], "left")
+    times = F.coalesce(F.col("every") + (F.col("place") < F.col("more")).cast("long"), F.lit(0))
+    return (numbered.join(targets, "source_key").join(repeats, ["source_key", "size"], "left")
             .withColumn("taken", (F.col("size") * times).cast("long"))
-            .drop("source_key", "rounds", "extra", "place"))
+            .drop("source_key", "rounds", "every", "more", "place"))
 
 
 def apply_mix(spark: SparkSession, docs: DataFrame, folder: str | None = None) -> DataFrame:
