@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.numbering import number_rows
 from rivulet.llm.tables import read_table, words_of
+from rivulet.plans.io import materialize
 
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
@@ -127,6 +128,8 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     """
     sized = (docs.withColumn("size", F.size(words_of(F.col("text"))).cast("long"))
              .withColumn("source_key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).drop("text"))
+    # written once, so words are counted once for the lengths, the targets and the choice
+    sized = materialize(docs.sparkSession, sized, "source_mix", "sizes")
     lengths = sized.groupBy("source", "source_key", "size").agg(F.count(F.lit(1)).alias("n"))
     sizes = lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
     targets = source_targets(sizes).withColumn(
