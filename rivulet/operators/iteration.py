@@ -9,6 +9,7 @@ folder, so a lost executor recomputes at most those few rounds.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,17 +18,17 @@ from rivulet.session import checkpoint_root
 
 
 def iterate(df: DataFrame, step: Callable[[DataFrame], DataFrame], feedback: Column,
-            max_rounds: int = 10_000, checkpoint_every: int = 10) -> DataFrame:
+            max_rounds: int | None = None, checkpoint_every: int = 10) -> DataFrame:
     """Run ``step`` at least once on every row; rows meeting ``feedback`` go round again.
 
     Returns every step's output with ``round`` (1 for the first step).  A row
     whose output fails ``feedback`` (or makes it null) has left the loop.
-    Raises when rows are still looping after ``max_rounds`` rounds.
+    With ``max_rounds``, raises when rows are still looping after that many rounds.
     """
     checkpoint_root(df.sparkSession)
     working = df
     outputs: list[DataFrame] = []
-    for rnd in range(1, max_rounds + 1):
+    for rnd in count(1) if max_rounds is None else range(1, max_rounds + 1):
         produced = step(working).withColumn("round", F.lit(rnd))
         if rnd % checkpoint_every == 0:
             produced = produced.checkpoint(eager=True)

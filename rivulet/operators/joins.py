@@ -21,7 +21,7 @@ from rivulet.operators.running import (
     collapse_copies,
     expand_copies,
     prefix_aggregate,
-    time_chunks,
+    time_buckets,
 )
 
 
@@ -118,13 +118,13 @@ def latest_before(probes: DataFrame, candidates: DataFrame, keys: Sequence[str],
         *keys, F.col(ms_col).alias("_t"), F.lit(0 if probe_first else 1).alias("_o"),
         F.lit(None).cast(value_type).alias("_v"),
         F.struct(*[F.col(c) for c in probes.columns]).alias("_probe"))
-    both = time_chunks(cand.unionByName(prob), keys, "_t", bucket_ms)
+    both = time_buckets(cand.unionByName(prob), keys, "_t", bucket_ms)
     # Copies never change a maximum: scan each group of equal rows once, then restore
     # one output row per probe row.
     collapsed = collapse_copies(both, [*keys, "_t", "_o", "_v", "_probe"])
     scanned = prefix_aggregate(collapsed, keys, [F.col("_t"), F.col("_o")], "_t",
-                               {"latest": ("max", F.col("_v"))}, inclusive=True, bucket_ms=bucket_ms)
-    found = expand_copies(scanned.where(F.col("_probe").isNotNull()), "_copies").select(
+                               {"latest": ("max", F.col("_v"))}, bucket_ms=bucket_ms)
+    found = expand_copies(scanned.where(F.col("_probe").isNotNull())).select(
         "_probe.*", "latest")
     untimed = probes.where(F.col(ms_col).isNull()).withColumn("latest", F.lit(None).cast(value_type))
     return found.unionByName(untimed)

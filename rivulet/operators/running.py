@@ -15,10 +15,11 @@ over the bucket width, not by the data.  Counts and sums add, maxima and minima
 take the larger or smaller value; all are associative, so the result equals the
 one-task window function exactly.
 
-Two further cases are split as well: a (key, bucket) with millions of rows is
-cut into finer time slices (:func:`time_chunks`), and identical copies of a row
-can be collapsed into one weighted row after the shuffle and expanded again
-after the scan (:func:`collapse_copies`, :func:`expand_copies`).
+Without a key there is only one carry table for all rows; ``carry_span`` splits it over
+spans of buckets and carries between the spans in the same way.
+
+Identical copies of a row can be collapsed into one weighted row before the shuffle and
+expanded again after the scan (:func:`collapse_copies`, :func:`expand_copies`).
 """
 
 from __future__ import annotations
@@ -27,12 +28,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
+
+from rivulet.operators.transforms import count_up
 
-DEFAULT_BUCKET_MS = 60_000
-# Rows of one (key, time bucket) above which the bucket is cut into finer time slices.
-HEAVY_BUCKET_ROWS = 4_000_000
-# Most heavy buckets whose slice widths are broadcast to the tasks; beyond it they are joined.
-MAX_BROADCAST_HEAVY = 200_000
+DEFAULT_BUCKET_MS = 10_000
+# Column with the number of copies that a collapsed row stands for.
+COPIES = "_copies"
 
 _LOCAL = {"count": F.count, "sum": F.sum, "max": F.max, "min": F.min}
 _CARRY = {"count": F.sum, "sum": F.sum, "max": F.max, "min": F.min}
@@ -53,65 +55,59 @@ def key_struct(keys: Sequence[str]) -> Column:
     return F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
 
 
-LAYOUT_COLUMNS = ("_k", "_b")
+def time_buckets(df: DataFrame, keys: Sequence[str], time_col: str,
+                 bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Add ``_k`` (the key) and ``_b``, the time bucket of the row; both are structs, so never null."""
+    t = F.col(time_col)
+    return (df.withColumn("_k", key_struct(keys))
+            .withColumn("_b", F.struct((t - F.pmod(t, F.lit(bucket_ms))).alias("start"))))
 
 
-def time_chunks(df: DataFrame, keys: Sequence[str], time_col: str,
-                bucket_ms: int = DEFAULT_BUCKET_MS,
-                heavy_rows: int = HEAVY_BUCKET_ROWS) -> DataFrame:
-    """Add ``_k`` (the key) and ``_b``, an ordered chunk of the key's rows along ``time_col``.
+def _carry(totals: DataFrame, kinds: Mapping[str, str], span_ms: int | None) -> DataFrame:
+    """Per (key, bucket) the combined totals ``_bef_*`` of the key's earlier buckets.
 
-    A chunk is a time bucket of ``bucket_ms``.  Rows per (key, bucket) are
-    counted first; a bucket holding more than ``heavy_rows`` rows is cut into
-    slices narrow enough to hold about ``heavy_rows`` rows each if its rows were
-    spread evenly, so one dense minute of one key does not land in one task.
-    ``_b`` is ``struct(start, slice)`` and orders like the time.  The heavy
-    buckets are few (at most rows / ``heavy_rows``); their table is broadcast
-    when its counted size allows, and joined otherwise.
+    With ``span_ms`` the buckets of one span are combined first, then the spans.
     """
-    t = F.col(time_col)
-    staged = (df.withColumn("_k", key_struct(keys))
-                .withColumn("_start", t - F.pmod(t, F.lit(bucket_ms))))
-    rows = F.count(F.lit(1))
-    width = F.greatest(F.lit(1), F.floor(F.lit(bucket_ms * heavy_rows) / F.col("_rows"))).cast("bigint")
-    heavy = (staged.groupBy("_k", "_start").agg(rows.alias("_rows"))
-             .where(F.col("_rows") > heavy_rows).select("_k", "_start", width.alias("_width")))
-    n_heavy = heavy.count()
-    slice_no = F.lit(0).cast("bigint")
-    if n_heavy:
-        side = F.broadcast(heavy) if n_heavy <= MAX_BROADCAST_HEAVY else heavy
-        staged = staged.join(side, ["_k", "_start"], "left")
-        slice_no = F.coalesce(F.floor((t - F.col("_start")) / F.col("_width")).cast("bigint"), slice_no)
-    chunk = F.struct(F.col("_start").alias("start"), slice_no.alias("slice"))
-    return staged.withColumn("_b", chunk).drop("_start", "_width")
+    def earlier(df: DataFrame, part: list[str], order: str, prefix: str) -> DataFrame:
+        window = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        for name, kind in kinds.items():
+            df = df.withColumn(f"{prefix}_{name}", _CARRY[kind](f"_tot_{name}").over(window))
+        return df.drop(*[f"_tot_{name}" for name in kinds])
+
+    if span_ms is None:
+        return earlier(totals, ["_k"], "_b", "_bef")
+    start = F.col("_b.start")
+    totals = totals.withColumn("_s", F.struct((start - F.pmod(start, F.lit(span_ms))).alias("start")))
+    spans = totals.groupBy("_k", "_s").agg(
+        *[_CARRY[kind](f"_tot_{name}").alias(f"_tot_{name}") for name, kind in kinds.items()])
+    out = earlier(totals, ["_k", "_s"], "_b", "_in_span").join(
+        earlier(spans, ["_k"], "_s", "_spans"), ["_k", "_s"])
+    for name, kind in kinds.items():
+        out = out.withColumn(f"_bef_{name}", _combine("sum" if kind == "count" else kind,
+                                                      F.col(f"_spans_{name}"), F.col(f"_in_span_{name}")))
+    return out.drop("_s", *[f"{p}_{name}" for p in ("_spans", "_in_span") for name in kinds])
 
 
 def prefix_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                      bucket_col: str, specs: Mapping[str, tuple[str, Column]],
-                     inclusive: bool = True,
-                     bucket_ms: int = DEFAULT_BUCKET_MS,
-                     keep_layout: bool = False,
-                     heavy_rows: int = HEAVY_BUCKET_ROWS) -> DataFrame:
+                     inclusive: bool = True, bucket_ms: int = DEFAULT_BUCKET_MS,
+                     carry_span: int | None = None) -> DataFrame:
     """Add one running aggregate column per entry of ``specs``.
 
     ``specs`` maps an output name to ``(kind, expression)`` with kind ``count``,
     ``sum``, ``max`` or ``min``.  Rows are ordered per key by ``order``, whose
     first column must rise with the non-null bucketing column ``bucket_col``.
     With ``inclusive`` the current row takes part, otherwise only earlier rows.
-
-    Heavy (key, bucket) pairs are cut into finer slices (:func:`time_chunks`).
-    With ``keep_layout`` the internal key and bucket columns stay on the result,
-    and a following call with the same keys and bucketing reuses them; the rows
-    are then already partitioned by (key, bucket) and are not shuffled again.
+    ``carry_span`` is the number of buckets whose carry is computed together;
+    by default that is all buckets of a key.
     """
-    if bucket_ms <= 0:
-        raise ValueError("bucket width must be positive")
+    if bucket_ms <= 0 or (carry_span is not None and carry_span <= 0):
+        raise ValueError("bucket width and carry span must be positive")
     for kind, _ in specs.values():
         if kind not in _LOCAL:
             raise ValueError(f"unsupported running aggregate: {kind}")
 
-    chained = "_k" in df.columns and "_b" in df.columns
-    staged = df if chained else time_chunks(df, keys, bucket_col, bucket_ms, heavy_rows)
+    staged = df if {"_k", "_b"} <= set(df.columns) else time_buckets(df, keys, bucket_col, bucket_ms)
     for name, (_, expr) in specs.items():
         staged = staged.withColumn(f"_in_{name}", expr)
 
@@ -121,56 +117,54 @@ def prefix_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     for name, (kind, _) in specs.items():
         local = local.withColumn(f"_loc_{name}", _LOCAL[kind](f"_in_{name}").over(local_frame))
 
-    # A first scan takes bucket totals from its input, merged map-side before a small
-    # shuffle; a chained scan takes them from its already partitioned rows instead of
-    # recomputing the scans before it.
-    totals = (local if chained else staged).groupBy("_k", "_b").agg(
-        *[_LOCAL[kind](f"_in_{name}").alias(f"_tot_{name}") for name, (kind, _) in specs.items()])
-    earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(
-        "_k", "_b",
-        *[_CARRY[kind](f"_tot_{name}").over(earlier).alias(f"_bef_{name}")
-          for name, (kind, _) in specs.items()])
+    totals = with_rows_counted(staged.groupBy("_k", "_b"), staged, [
+        _LOCAL[kind](f"_in_{name}").alias(f"_tot_{name}") for name, (kind, _) in specs.items()])
+    carry = _carry(totals, {name: kind for name, (kind, _) in specs.items()},
+                   carry_span and carry_span * bucket_ms)
 
     joined = local.join(carry, ["_k", "_b"], "left")
     for name, (kind, _) in specs.items():
         joined = joined.withColumn(name, _combine(kind, F.col(f"_bef_{name}"), F.col(f"_loc_{name}")))
-    drop = [f"_{p}_{n}" for n in specs for p in ("in", "loc", "bef")]
-    if not keep_layout:
-        drop += list(LAYOUT_COLUMNS)
-    return joined.drop(*drop)
+    return joined.drop("_k", "_b", *[f"_{p}_{n}" for n in specs for p in ("in", "loc", "bef")])
+
+
+def with_rows_counted(grouped: GroupedData, rows: DataFrame, aggs: Sequence[Column]) -> DataFrame:
+    """Aggregate ``aggs`` over collapsed ``rows`` in a way that also needs their number of copies.
+
+    Copies cannot change a maximum, so Spark would leave their count out of this branch only,
+    and then read and shuffle the input a second time instead of sharing it.
+    """
+    if COPIES not in rows.columns:
+        return grouped.agg(*aggs)
+    return grouped.agg(*aggs, F.sum(COPIES).alias("_rows")).where(F.col("_rows") > 0).drop("_rows")
 
 
-def collapse_copies(chunked: DataFrame, cols: Sequence[str], weight: str = "_copies") -> DataFrame:
-    """Collapse rows equal in ``cols`` into one row with ``weight``, the number of copies.
+def collapse_copies(bucketed: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Collapse rows equal in ``cols`` into one row with their number in ``_copies``.
 
-    ``chunked`` carries the ``_k`` and ``_b`` columns of :func:`time_chunks`.  The
-    rows are partitioned by (key, chunk), the layout the running scans need, so
-    the collapse adds no shuffle of its own: a large group of copies still
-    reaches one task, but is counted there instead of sorted and scanned.
-    ``cols`` must include the key and order columns of the scan that follows.
+    ``bucketed`` carries the columns of :func:`time_buckets`.  Copies are merged
+    before they are shuffled, so a group of them, however large, sends one row
+    per task.  ``cols`` must include the key and order columns of the scan that follows.
     """
-    return (chunked.repartition("_k", "_b")
-            .groupBy("_k", "_b", *cols).agg(F.count(F.lit(1)).alias(weight)))
+    return bucketed.groupBy("_k", "_b", *cols).agg(F.count(F.lit(1)).alias(COPIES))
 
 
-def expand_copies(df: DataFrame, weight: str, positions: Sequence[str] = ()) -> DataFrame:
+def expand_copies(df: DataFrame, positions: Sequence[str] = ()) -> DataFrame:
     """One row per copy again after a scan over collapsed rows.
 
     Each ``positions`` column holds an inclusive running count that already
-    includes all copies of its row (a running sum of ``weight``); copy ``j`` of
+    includes all copies of its row (a running sum of ``_copies``); copy ``j`` of
     ``w`` gets ``count - w + j``, as if the copies had been scanned one by one.
     """
-    out = df.withColumn("_j", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(weight))))
+    out = count_up(df, F.col(COPIES), "_j")
     for c in positions:
-        out = out.withColumn(c, F.col(c) - F.col(weight) + F.col("_j"))
-    return out.drop("_j", weight)
+        out = out.withColumn(c, F.col(c) - F.col(COPIES) + F.col("_j"))
+    return out.drop("_j", COPIES)
 
 
 def running_count_of_copies(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                             bucket_col: str, name: str = "n",
                             bucket_ms: int = DEFAULT_BUCKET_MS,
-                            heavy_rows: int = HEAVY_BUCKET_ROWS,
                             maxima: Sequence[str] = ()) -> DataFrame:
     """:func:`running_count` over the columns of ``df``, whose equal rows are copies.
 
@@ -179,19 +173,16 @@ def running_count_of_copies(df: DataFrame, keys: Sequence[str], order: Sequence[
     an inclusive running maximum, named ``max_<column>``.
     """
     cols = list(df.columns)
-    chunked = time_chunks(df, keys, bucket_col, bucket_ms, heavy_rows)
-    collapsed = collapse_copies(chunked, cols)
-    specs = {name: ("sum", F.col("_copies"))}
+    collapsed = collapse_copies(time_buckets(df, keys, bucket_col, bucket_ms), cols)
+    specs = {name: ("sum", F.col(COPIES))}
     specs.update({f"max_{c}": ("max", F.col(c)) for c in maxima})
-    scanned = prefix_aggregate(collapsed, keys, order, bucket_col, specs, inclusive=True,
-                               bucket_ms=bucket_ms, heavy_rows=heavy_rows)
-    return expand_copies(scanned, "_copies", [name])
+    scanned = prefix_aggregate(collapsed, keys, order, bucket_col, specs, bucket_ms=bucket_ms)
+    return expand_copies(scanned, [name])
 
 
 def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                   bucket_col: str, name: str = "n",
-                  bucket_ms: int = DEFAULT_BUCKET_MS,
-                  heavy_rows: int = HEAVY_BUCKET_ROWS) -> DataFrame:
+                  bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Add ``name``: the 1-based position of each row among its key's rows in ``order``."""
     return prefix_aggregate(df, keys, order, bucket_col, {name: ("count", F.lit(1))},
-                            inclusive=True, bucket_ms=bucket_ms, heavy_rows=heavy_rows)
+                            bucket_ms=bucket_ms)

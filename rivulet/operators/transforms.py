@@ -68,3 +68,20 @@ def co_flat_map(first: DataFrame, second: DataFrame) -> DataFrame:
     if first.columns != second.columns:
         raise ValueError("both sides of a co-flat-map must produce the same columns")
     return first.unionByName(second)
+
+
+# Longest array that is built to repeat a row.
+REPEAT_BLOCK = 65_536
+
+
+def count_up(df: DataFrame, upto: Column, name: str) -> DataFrame:
+    """Each row once for every number from 1 to ``upto`` (at least 1), added as ``name``.
+
+    The numbers come in blocks, so a row that is repeated billions of times needs no
+    array of that length.
+    """
+    first, last = F.col("_first"), F.col("_first") + F.lit(REPEAT_BLOCK - 1)
+    blocks = df.withColumn("_upto", upto.cast("bigint")).withColumn("_first", F.explode(
+        F.sequence(F.lit(1).cast("bigint"), F.col("_upto"), F.lit(REPEAT_BLOCK).cast("bigint"))))
+    return blocks.withColumn(name, F.explode(F.sequence(first, F.least(last, F.col("_upto"))))).drop(
+        "_first", "_upto")

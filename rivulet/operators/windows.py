@@ -74,7 +74,15 @@ def window_aggregate(df: DataFrame, keys: Sequence[str], time_col: str, size_ms:
 def window_counts(df: DataFrame, keys: Sequence[str], ms_col: str, size_ms: int,
                   slide_ms: int | None = None, offset_ms: int = 0,
                   watermark_ms: int | None = None, count_name: str = "n") -> DataFrame:
-    """Rows per key and window over the epoch-ms column ``ms_col``."""
+    """Rows per key and window over the epoch-ms column ``ms_col``.
+
+    On a table, sliding windows made of whole slides first count each slide and then add up
+    the counts, so rows are not copied into every window that holds them.
+    """
+    if slide_ms and size_ms % slide_ms == 0 and not df.isStreaming:
+        slides = window_counts(df, keys, ms_col, slide_ms, offset_ms=offset_ms, count_name="_n")
+        timed = with_event_time(slides, "window_start", "_time").drop("window_start", "window_end")
+        return window_aggregate(timed, keys, "_time", size_ms, [F.sum("_n").alias(count_name)], slide_ms, offset_ms)
     timed = with_event_time(df, ms_col, "_time", watermark_ms)
     return window_aggregate(timed, keys, "_time", size_ms,
                             [F.count(F.lit(1)).alias(count_name)], slide_ms, offset_ms)

@@ -16,7 +16,7 @@ from rivulet.operators.running import (
     collapse_copies,
     prefix_aggregate,
     running_count_of_copies,
-    time_chunks,
+    time_buckets,
 )
 from rivulet.operators.transforms import union_self
 from rivulet.plans.io import materialize, write_split
@@ -25,8 +25,9 @@ from rivulet.sources.tables import read_table
 
 USER = ["user_name"]
 ARRIVAL_ORDER = ["arrival_ms", "click_id"]
-# Bucket width of running scans over all rows, with no key to spread them.
+# Bucket width of running scans over all rows, with no key to spread them, and buckets carried together.
 GLOBAL_BUCKET_MS = 1_000
+GLOBAL_CARRY_SPAN = 3_600
 
 
 def _clicks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -145,14 +146,14 @@ def late_data_drop(spark: SparkSession, base_dir: str, size_ms: int = 5000,
     """
     cols = ["user_name", "event_ms", "arrival_ms", "click_id"]
     clicks = _clicks(spark, base_dir).where(F.col("event_ms").isNotNull()).select(*cols)
-    # The scan has no key, so each bucket holds every click of its second; the carry
-    # table has one row per second of the input's span.  A copy arrives with its
+    # The scan has no key, so each bucket holds every click of its second, and the
+    # seconds of each hour are carried together.  A copy arrives with its
     # original's event time, which cannot make it late when the original was not,
     # so copies are collapsed and counted by weight.
-    chunked = time_chunks(clicks, [], "arrival_ms", GLOBAL_BUCKET_MS)
-    seen = prefix_aggregate(collapse_copies(chunked, cols), [], ARRIVAL_ORDER, "arrival_ms",
+    bucketed = time_buckets(clicks, [], "arrival_ms", GLOBAL_BUCKET_MS)
+    seen = prefix_aggregate(collapse_copies(bucketed, cols), [], ARRIVAL_ORDER, "arrival_ms",
                             {"_max_before": ("max", F.col("event_ms"))}, inclusive=False,
-                            bucket_ms=GLOBAL_BUCKET_MS)
+                            bucket_ms=GLOBAL_BUCKET_MS, carry_span=GLOBAL_CARRY_SPAN)
     start = bucket_start("event_ms", size_ms)
     watermark = F.col("_max_before") - F.lit(delay_ms + 1)
     late = F.coalesce(start + F.lit(size_ms - 1) <= watermark, F.lit(False))
@@ -204,8 +205,8 @@ VALID_CLICK_COLUMNS = ["click_id", "user_name", "url", "event_ms", "arrival_ms",
 
 def ingest_clicks_validated(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load clicks with their declared schema, keep valid ones in a table, quarantine the rest."""
-    checked = check_clicks(_clicks(spark, base_dir)).withColumn("_ok", F.col("reason").isNull())
-    return write_split(checked, "_ok", run_folder(spark, "ingest_clicks_validated"), "valid",
+    checked = check_clicks(_clicks(spark, base_dir)).withColumn("valid", F.col("reason").isNull())
+    return write_split(checked, "valid", run_folder(spark, "ingest_clicks_validated"),
                        VALID_CLICK_COLUMNS,
                        ["click_id", "user_name", "url", "event_ms", "arrival_ms", "reason"])
 
@@ -236,29 +237,17 @@ def approx_click_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFram
                       F.col("q")[2].alias("p99"))
 
 
-# Windows whose sketch estimate is at or below this many users are recounted exactly;
-# the margin above 100 covers the sketch's error many times over.
-EXACT_RECOUNT_BELOW = 128
+# A sketch keeps up to 2 ** 14 hashes: exact below that many users, then within 1% (one standard error).
+SKETCH_SIZE_LOG2 = 14
 
 
 def approx_distinct_users_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Approximate distinct users per one-hour window, with a fixed-size sketch per window.
-
-    Every window gets a HyperLogLog++ estimate (1% relative standard
-    deviation) whose registers do not grow with its users.  Windows estimated
-    at no more than ``EXACT_RECOUNT_BELOW`` users are then recounted exactly by
-    grouping (window, user) pairs first, which keeps one counter per window;
-    only rows of those small windows take part in the recount.
-    """
+    """Approximate distinct users per one-hour window, with a sketch of bounded size per window."""
     clicks = _clicks(spark, base_dir).where(F.col("event_ms").isNotNull() & F.col("user_name").isNotNull())
-    users = clicks.select(bucket_start("event_ms", 3_600_000).alias("window_start"), "user_name")
-    sketched = users.groupBy("window_start").agg(
-        F.approx_count_distinct("user_name", 0.01).alias("approx"))
-    small = sketched.where(F.col("approx") <= EXACT_RECOUNT_BELOW).select("window_start")
-    exact = (users.join(small, "window_start", "left_semi").select("window_start", "user_name").distinct()
-             .groupBy("window_start").agg(F.count(F.lit(1)).alias("exact")))
-    return sketched.join(exact, "window_start", "left").select(
-        "window_start", F.coalesce("exact", "approx").cast("double").alias("approx_users"))
+    # sketches skip empty strings, and the empty handle is a user like any other
+    user = F.concat(F.lit("u"), "user_name")
+    return clicks.groupBy(bucket_start("event_ms", 3_600_000).alias("window_start")).agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg(user, SKETCH_SIZE_LOG2)).cast("double").alias("approx_users"))
 
 
 def hot_urls_per_window(spark: SparkSession, base_dir: str, top: int = 3) -> DataFrame:

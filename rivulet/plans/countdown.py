@@ -3,7 +3,7 @@
 The loop subtracts one from a value, always at least once, and feeds results
 above zero back in.  For this step the whole trace of a seed is known up
 front: seed ``s >= 1`` yields ``s - 1, s - 2, ..., 0`` and seed ``s <= 0`` yields
-``s - 1`` once.  So the jobs generate each trace with ``sequence`` in a single
+``s - 1`` once.  So the jobs generate each trace in a single
 pass, with no round per loop step and no limit on depth;
 :func:`rivulet.operators.iteration.iterate` runs the general loop for steps
 without such a closed form, and the tests check that both agree.
@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.operators.transforms import count_up
 from rivulet.sources.tables import read_table
 
 
@@ -25,9 +26,7 @@ def countdown_steps(seed):
 def iterate_countdown_trace(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every step of every seed's count-down: seed id, step number and value after it."""
     seeds = read_table(spark, base_dir, "countdown_seeds").where(F.col("seed").isNotNull())
-    steps = seeds.select("seed_id", "seed",
-                         F.explode(F.sequence(F.lit(1).cast("bigint"), countdown_steps(F.col("seed"))))
-                         .alias("step"))
+    steps = count_up(seeds, countdown_steps(F.col("seed")), "step")
     return steps.select("seed_id", F.col("step").cast("int").alias("step"),
                         (F.col("seed") - F.col("step")).alias("value"))
 

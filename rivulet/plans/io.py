@@ -27,17 +27,15 @@ def materialize(spark: SparkSession, df: DataFrame, job: str, name: str = "resul
     return spark.read.parquet(path)
 
 
-def write_split(checked: DataFrame, flag: str, folder: str, table: str, keep: list[str],
-                rejected: list[str], quarantine: str = "quarantine") -> DataFrame:
-    """Write rows where ``flag`` holds to ``table`` and the others to ``quarantine``.
+def write_split(checked: DataFrame, flag: str, folder: str, keep: list[str],
+                rejected: list[str]) -> DataFrame:
+    """Write ``checked`` in one pass to a table split by ``flag``; returns the rows where it holds.
 
-    The checked rows are computed once and kept for both writes; the returned
-    frame reads the written table.
+    Those rows have the columns ``keep``.  The others are the quarantine, with the columns
+    ``rejected``; columns that only they need are left empty in the good rows.
     """
-    checked = checked.persist()
-    try:
-        write_table(checked.where(~F.col(flag)).select(*rejected), os.path.join(folder, quarantine))
-        write_table(checked.where(F.col(flag)).select(*keep), os.path.join(folder, table))
-    finally:
-        checked.unpersist()
-    return checked.sparkSession.read.parquet(os.path.join(folder, table))
+    only_rejected = [F.when(~F.col(flag), F.col(c)).alias(c) for c in rejected if c not in keep]
+    table = checked.select(flag, *keep, *only_rejected)
+    path = os.path.join(folder, "checked")
+    table.write.mode("overwrite").partitionBy(flag).parquet(path)
+    return checked.sparkSession.read.schema(table.schema).parquet(path).where(F.col(flag)).select(*keep)

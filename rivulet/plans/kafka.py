@@ -25,7 +25,7 @@ from rivulet.sources.kafka import (
     once_per_message,
     select_topics,
 )
-from rivulet.sources.tables import read_table, spread, stream_table
+from rivulet.sources.tables import read_table, stream_table
 from rivulet.streaming.runner import run_available_now
 from rivulet.streaming.sinks import latest_per_key, read_batches, read_output, write_batch
 
@@ -149,19 +149,18 @@ CHANGE_COLUMNS = ["partition", "offset", "table_name", "op", "ts_sec", "row_id",
 def parse_change_records(records: DataFrame) -> DataFrame:
     """Change records of the change topic, once each, with ``reason`` null for valid ones.
 
-    Messages are parsed where they are read, spread over the cores, and
-    redelivered copies (which parse alike) are removed afterwards.
+    Redelivered copies are removed first; that shuffle also spreads the parsing over the cores.
     """
     chosen = select_topics(records, topics=[CHANGE_TOPIC])
-    return once_per_message(_change_fields(spread(chosen) if not chosen.isStreaming else chosen))
+    return _change_fields(once_per_message(chosen))
 
 
 def kafka_change_records_parse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Change records parsed with an explicit shape; invalid ones quarantined with a reason."""
     parsed = parse_change_records(_records(spark, base_dir)).withColumn(
-        "_ok", F.col("reason").isNull())
-    return write_split(parsed, "_ok", run_folder(spark, "kafka_change_records_parse"), "changes",
-                       CHANGE_COLUMNS, ["partition", "offset", "value", "reason"])
+        "valid", F.col("reason").isNull())
+    return write_split(parsed, "valid", run_folder(spark, "kafka_change_records_parse"), CHANGE_COLUMNS,
+                       ["partition", "offset", "value", "reason"])
 
 
 STATE_KEY = ["table_name", "row_id"]
@@ -198,7 +197,7 @@ def upsert_changes(records: DataFrame, snapshots: str, checkpoint: str) -> None:
     def merge(batch: DataFrame, batch_id: int) -> None:
         previous = _latest_snapshot(spark, snapshots, below=batch_id)
         state = spark.read.parquet(previous) if previous else empty
-        valid = _change_fields(spread(batch)).where(F.col("reason").isNull())
+        valid = _change_fields(once_per_message(batch)).where(F.col("reason").isNull())
         write_batch(merge_changes(state, valid), snapshots, batch_id)
 
     run_available_now(select_topics(records, topics=[CHANGE_TOPIC]), checkpoint, foreach_batch=merge)
@@ -252,13 +251,13 @@ PAGE_VIEW_COLUMNS = ["topic", "partition", "offset", "uid", "page_id", "during_t
 def parse_page_views(records: DataFrame) -> DataFrame:
     """Messages of the app-log topics, once each, parsed; ``valid`` says which are page views."""
     chosen = select_topics(records, pattern=APP_LOG_PATTERN)
-    return once_per_message(_page_view_fields(spread(chosen) if not chosen.isStreaming else chosen))
+    return _page_view_fields(once_per_message(chosen))
 
 
 def kafka_app_log_page_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed page-view events from the app-log topics, written to a table; the rest quarantined."""
     return write_split(parse_page_views(_records(spark, base_dir)), "valid",
-                       run_folder(spark, "kafka_app_log_page_views"), "page_views", PAGE_VIEW_COLUMNS,
+                       run_folder(spark, "kafka_app_log_page_views"), PAGE_VIEW_COLUMNS,
                        ["topic", "partition", "offset", "value"])
 
 
@@ -281,7 +280,7 @@ def app_log_page_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = run_folder(spark, "app_log_page_window_counts")
     views_table = os.path.join(folder, "page_views")
     def land(batch: DataFrame, batch_id: int) -> None:
-        views = _page_view_fields(spread(batch)).where("valid").select(*PAGE_VIEW_COLUMNS)
+        views = _page_view_fields(once_per_message(batch)).where("valid").select(*PAGE_VIEW_COLUMNS)
         write_batch(views, views_table, batch_id)
 
     stream = select_topics(stream_table(spark, base_dir, "kafka_records"), pattern=APP_LOG_PATTERN)

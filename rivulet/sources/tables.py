@@ -74,22 +74,6 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal rows over the cluster's cores when the input has fewer splits than cores.
-
-    For costly per-row work such as parsing messages.  A parquet file whose rows
-    sit in one row group is read by one task, so all work before the first
-    shuffle would run on one core.  Large inputs have far more splits than cores
-    and are left untouched.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``base_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))

@@ -22,16 +22,16 @@ def random_rows(n, seed=7):
             for i in range(n)]
 
 
-@pytest.mark.parametrize("bucket_ms,heavy_rows", [(1, 10**9), (7, 10**9), (1000, 10**9), (1000, 3), (100, 1)])
-def test_prefix_aggregate_matches_brute_force(spark, bucket_ms, heavy_rows):
+@pytest.mark.parametrize("bucket_ms,carry_span", [(1, None), (7, None), (1000, None), (1, 9), (7, 3), (100, 1)])
+def test_prefix_aggregate_matches_brute_force(spark, bucket_ms, carry_span):
     rows = random_rows(400)
     df = spark.createDataFrame(rows, "k string, t bigint, id bigint, v bigint")
     got = prefix_aggregate(df, ["k"], ["t", "id"], "t",
                            {"n": ("count", F.lit(1)), "mx": ("max", F.col("v")),
                             "s": ("sum", F.col("v")), "mn_before": ("min", F.col("v"))},
-                           inclusive=True, bucket_ms=bucket_ms, heavy_rows=heavy_rows)
+                           inclusive=True, bucket_ms=bucket_ms, carry_span=carry_span)
     before = prefix_aggregate(df, ["k"], ["t", "id"], "t", {"mx_before": ("max", F.col("v"))},
-                              inclusive=False, bucket_ms=bucket_ms, heavy_rows=heavy_rows)
+                              inclusive=False, bucket_ms=bucket_ms, carry_span=carry_span)
     by_id = {r.id: r for r in got.collect()}
     by_id_before = {r.id: r.mx_before for r in before.collect()}
     for k in {r[0] for r in rows}:
@@ -147,17 +147,15 @@ def test_countdown_trace_equals_loop(spark, odd_dir):
     assert got == want
 
 
-@pytest.mark.parametrize("bucket_ms,heavy_rows", [(1, 10**9), (5, 10**9), (37, 10**9), (100_000, 10**9),
-                                                (100_000, 4), (1000, 1)])
-def test_sessions_match_brute_force(spark, bucket_ms, heavy_rows):
+@pytest.mark.parametrize("bucket_ms", [1, 5, 37, 100_000])
+def test_sessions_match_brute_force(spark, bucket_ms):
     from rivulet.operators.sessions import session_counts
     rnd = random.Random(bucket_ms)
     rows = [(rnd.choice(["hot", "hot", "hot", "a", None, ""]), rnd.randrange(-30, 300),
              rnd.choice([3, 10, 25]), i) for i in range(500)]
     df = spark.createDataFrame(rows, "k string, t bigint, g bigint, id bigint")
     got = sorted((r.k or "\0", r.session_start, r.session_end, r.n) for r in
-                 session_counts(df, ["k"], "t", F.col("g"), ["id"], bucket_ms=bucket_ms,
-                                heavy_rows=heavy_rows).collect())
+                 session_counts(df, ["k"], "t", F.col("g"), ["id"], bucket_ms=bucket_ms).collect())
     want = []
     for k in {r[0] for r in rows}:
         cur = None
@@ -180,23 +178,37 @@ def test_copies_are_scanned_once_and_expanded(spark):
     rows = [("hot", 50, 1)] * 300 + [("hot", t, 100 + t) for t in range(0, 120, 7)] + [(None, 5, 9), (None, 5, 9)]
     df = spark.createDataFrame(rows, "k string, t bigint, id bigint")
     got = sorted((r.k or "", r.id, r.n) for r in running_count_of_copies(
-        df, ["k"], ["t", "id"], "t", heavy_rows=2, bucket_ms=40).collect())
+        df, ["k"], ["t", "id"], "t", bucket_ms=40).collect())
     want = []
     for k in {r[0] for r in rows}:
         for i, r in enumerate(sorted((r for r in rows if r[0] == k), key=lambda r: (r[1], r[2])), 1):
             want.append((k or "", r[2], i))
     assert got == sorted(want)
-    sessions = session_counts(df, ["k"], "t", 10, ["id"], bucket_ms=40, heavy_rows=2).collect()
+    sessions = session_counts(df, ["k"], "t", 10, ["id"], bucket_ms=40).collect()
     assert sum(r.n for r in sessions) == len(rows)
 
 
-def test_chunk_shuffle_is_shared(spark, small_dir):
-    from rivulet.plans import click_rows
-    df = click_rows.rolling_click_count(spark, small_dir)
+@pytest.mark.parametrize("job,scans", [
+    ("rolling_click_count", 1), ("late_data_drop", 1), ("session_window_counts", 1),
+    # one for each input, and one for the few rows without a time
+    ("connect_shared_state", 3), ("purchase_last_click_attribution", 3)])
+def test_running_scans_read_their_input_once(spark, small_dir, job, scans):
+    from rivulet.plans import click_purchase, click_rows, click_windows
+    module = next(m for m in (click_rows, click_windows, click_purchase) if job in vars(m))
+    df = getattr(module, job)(spark, small_dir)
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert "ReusedExchange" in final
     assert "CartesianProduct" not in final
+    assert final.count("FileScan parquet") <= scans
+
+
+def test_rows_repeat_in_blocks(spark):
+    from rivulet.operators.transforms import REPEAT_BLOCK, count_up
+    n = 2 * REPEAT_BLOCK + 3
+    rows = count_up(spark.createDataFrame([(n,), (1,), (REPEAT_BLOCK,)], "n bigint"), F.col("n"), "i")
+    got = rows.groupBy("n").agg(F.count_distinct("i"), F.min("i"), F.max("i"), F.count("i")).collect()
+    assert sorted(map(tuple, got)) == [(k, k, 1, k, k) for k in (1, REPEAT_BLOCK, n)]
 
 
 def test_layouts_repeat_on_recompute(clicks):

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from rivulet.sources.tables import SCHEMAS, read_table, spread
+from rivulet.sources.tables import SCHEMAS, read_table
 from rivulet.sources.text import read_lines, read_named_lines, write_lines
 
 
@@ -28,4 +28,3 @@ def test_named_folder_gives_source_file(spark, scratch):
 def test_tables_read_with_declared_schema(spark, odd_dir, name):
     df = read_table(spark, odd_dir, name)
     assert df.schema == SCHEMAS[name]
-    assert spread(df).count() == df.count()
