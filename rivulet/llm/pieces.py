@@ -26,6 +26,9 @@ MARK = "▁"
 REMEMBERED = 400_000
 LONGEST_REMEMBERED = 48
 DOCUMENTS_AT_ONCE = 500
+# Score of a pair that is no piece, and the sizes that a piece can have whatever its ending.
+NO_PIECE = float("-inf")
+SHORT = (2, 1)
 
 
 class PieceEncoder:
@@ -45,7 +48,12 @@ class PieceEncoder:
                 self.text[i] = bytes([int(piece[3:5], 16)])
             elif not (library.is_control(i) or library.is_unknown(i) or library.is_unused(i)):
                 self.scores[piece], self.ids[piece] = library.get_score(i), i
-        self.longest = max(map(len, self.ids), default=1)
+        # by their last three characters, the sizes that pieces have, longest first
+        endings: dict[str, set[int]] = {}
+        for piece in self.ids:
+            if len(piece) > 2:
+                endings.setdefault(piece[-3:], set(SHORT)).add(len(piece))
+        self.sizes = {ending: tuple(sorted(sizes, reverse=True)) for ending, sizes in endings.items()}
         if any("\n" in piece or MARK in piece.lstrip(MARK) for piece in self.ids):
             raise ValueError("pieces of this model cross words or lines")
         self.words = re.compile(rf"\n|{MARK}*[^{MARK}\n]+|{MARK}+")
@@ -54,73 +62,69 @@ class PieceEncoder:
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text: the pair of best score is merged until none is left."""
-        parts = list(text)
-        while len(parts) > 1:
-            scored = [(self.scores.get(a + b), -i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False))]
-            best = max((s for s in scored if s[0] is not None), default=None)
-            if best is None:
-                break
-            at = -best[1]
+        parts, score = list(text), self.scores.get
+        pairs = [score(a + b, NO_PIECE) for a, b in zip(parts, parts[1:], strict=False)]
+        while pairs and (best := max(pairs)) != NO_PIECE:
+            at = pairs.index(best)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del pairs[at]
+            for i in range(max(0, at - 1), min(at + 1, len(pairs))):
+                pairs[i] = score(parts[i] + parts[i + 1], NO_PIECE)
         return parts
 
     def can_follow(self, before: str, piece: str) -> bool:
-        pair = before, piece
-        if pair not in self.follows:
-            if len(self.follows) > REMEMBERED:
-                self.follows.clear()
-            self.follows[pair] = self.merged(before + piece) == ([before, piece] if before else [piece])
-        return self.follows[pair]
+        if len(self.follows) > REMEMBERED:
+            self.follows.clear()
+        answer = self.merged(before + piece) == ([before, piece] if before else [piece])
+        self.follows[before, piece] = answer
+        return answer
 
     def encode_words(self, words: list[str]) -> Iterator[tuple[str, tuple[int, ...]]]:
         """Ids of sorted words.  ``last[i]`` is the last piece of the word's first i characters."""
-        last, previous = [""], ""
+        last, previous, ids, sizes, follows = [""], "", self.ids, self.sizes, self.follows
         for word in words:
             shared = len(os.path.commonprefix((previous, word)))
             del last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for begin in range(max(0, end - self.longest), end):
-                    piece = word[begin:end]
-                    if (end - begin == 1 or piece in self.ids) and self.can_follow(last[begin], piece):
-                        last.append(piece)
-                        break
-            previous, end, pieces = word, len(word), []
+                for size in sizes.get(word[max(0, end - 3):end], SHORT):
+                    if size > end:
+                        continue
+                    piece = word[end - size:end]
+                    if size == 1 or piece in ids:
+                        before = last[end - size]
+                        answer = follows.get((before, piece))
+                        if self.can_follow(before, piece) if answer is None else answer:
+                            last.append(piece)
+                            break
+            previous, end, found = word, len(word), []
             while end:
-                pieces.append(last[end])
-                end -= len(last[end])
-            yield word, tuple(chain.from_iterable(self.ids_of(p) for p in reversed(pieces)))
-
-    def ids_of(self, piece: str) -> tuple[int, ...]:
-        """A character that no piece has is written as its bytes."""
-        return (self.ids[piece],) if piece in self.ids else tuple(self.byte_ids[b] for b in piece.encode())
+                piece = last[end]
+                if piece in ids:
+                    found.append(ids[piece])
+                else:  # a character that no piece has is written as its bytes
+                    found.extend(self.byte_ids[b] for b in reversed(piece.encode()))
+                end -= len(piece)
+            yield word, tuple(reversed(found))
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         split = [self.words.findall((MARK + text).replace(" ", MARK)) if text else [] for text in texts]
-        new = {word for words in split for word in words if word not in self.known}
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = {word for words in split for word in words}
-        found = dict(self.encode_words(sorted(new)))
-        self.known.update((word, ids) for word, ids in found.items() if len(word) <= LONGEST_REMEMBERED)
-        known = _Either(found, self.known)
-        return [list(chain.from_iterable(map(known.__getitem__, words))) for words in split]
+        known = self.known
+        new = set(chain.from_iterable(split)).difference(known)
+        if len(known) + len(new) > REMEMBERED:
+            known.clear()
+            new = set(chain.from_iterable(split))
+        known.update(self.encode_words(sorted(new)))
+        ids = [list(chain.from_iterable(map(known.__getitem__, words))) for words in split]
+        for word in new:
+            if len(word) > LONGEST_REMEMBERED:
+                del known[word]
+        return ids
 
     def decode(self, ids: list[int]) -> str:
         text = b"".join(map(self.text.__getitem__, ids)).decode("utf-8", "replace").replace(MARK, " ")
         return text[1:] if text.startswith(" ") else text
 
 
-class _Either(dict):
-    """A dictionary that looks up what it lacks in another."""
-
-    def __init__(self, own: dict, other: dict):
-        super().__init__(own)
-        self.other = other
-
-    def __missing__(self, key):
-        return self.other[key]
-
-
 @functools.lru_cache(maxsize=1)
 def encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
