@@ -3,7 +3,8 @@
 The distinct marked words of a batch are sorted, which is the depth-first order of their trie, and each word goes on
 from the states of the characters it has in common with the one before.  The model merges pairs
 (BPE), so the state of a prefix is not a best sum of scores but its one valid last piece: a
-piece can follow another if merging the two together keeps the boundary between them.
+piece can follow another if merging the two together keeps the boundary between them.  Prefixes that no
+candidate piece begins after are passed over.
 """
 
 from __future__ import annotations
@@ -14,7 +15,9 @@ import re
 from collections.abc import Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,10 +25,14 @@ from rivulet.llm.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
 MARK = "▁"
+# No piece joins these letters with other characters, so words are cut there and fewer of them are distinct.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 # Words that a worker remembers; beyond that it starts anew.
 REMEMBERED = 400_000
 LONGEST_REMEMBERED = 48
 DOCUMENTS_AT_ONCE = 500
+# Up to this length only the prefixes that a word needs are looked at, by recursion; beyond it all are, in order.
+SHORT_WORD = 200
 # Score of a pair that is no piece, and the sizes that a piece can have whatever its ending.
 NO_PIECE = float("-inf")
 SHORT = (2, 1)
@@ -37,27 +44,29 @@ class PieceEncoder:
     def __init__(self, model: bytes):
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(library.get_piece_size())
-        self.text = [b"" if library.is_control(i) else library.id_to_piece(i).encode() for i in ids]
-        self.byte_ids = [0] * 256
+        text = [b"" if library.is_control(i) else library.id_to_piece(i).encode() for i in ids]
+        # ids are kept as the bytes of 32-bit integers, so those of a text are joined without making a list
+        self.byte_ids = [b""] * 256
         self.scores: dict[str, float] = {}
-        self.ids: dict[str, int] = {}
+        self.ids: dict[str, bytes] = {}
         for i in ids:
             piece = library.id_to_piece(i)
             if library.is_byte(i):
-                self.byte_ids[int(piece[3:5], 16)] = i
-                self.text[i] = bytes([int(piece[3:5], 16)])
+                self.byte_ids[int(piece[3:5], 16)] = np.int32(i).tobytes()
+                text[i] = bytes([int(piece[3:5], 16)])
             elif not (library.is_control(i) or library.is_unknown(i) or library.is_unused(i)):
-                self.scores[piece], self.ids[piece] = library.get_score(i), i
+                self.scores[piece], self.ids[piece] = library.get_score(i), np.int32(i).tobytes()
+        self.text = pa.array(text, pa.binary())
         # by their last three characters, the sizes that pieces have, longest first
         endings: dict[str, set[int]] = {}
         for piece in self.ids:
             if len(piece) > 2:
                 endings.setdefault(piece[-3:], set(SHORT)).add(len(piece))
         self.sizes = {ending: tuple(sorted(sizes, reverse=True)) for ending, sizes in endings.items()}
-        if any("\n" in piece or MARK in piece.lstrip(MARK) for piece in self.ids):
+        self.words = re.compile(rf"\n|{MARK}*(?:[{LETTERS}]+|[^{LETTERS}{MARK}\n]+)|{MARK}+")
+        if not all(self.words.fullmatch(piece) for piece in self.ids):
             raise ValueError("pieces of this model cross words or lines")
-        self.words = re.compile(rf"\n|{MARK}*[^{MARK}\n]+|{MARK}+")
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
         self.follows: dict[tuple[str, str], bool] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -79,34 +88,45 @@ class PieceEncoder:
         self.follows[before, piece] = answer
         return answer
 
-    def encode_words(self, words: list[str]) -> Iterator[tuple[str, tuple[int, ...]]]:
-        """Ids of sorted words.  ``last[i]`` is the last piece of the word's first i characters."""
-        last, previous, ids, sizes, follows = [""], "", self.ids, self.sizes, self.follows
+    def last_piece(self, word: str, end: int, last: list[str | None]) -> str:
+        """The last piece of the first ``end`` characters; ``last`` holds those of the prefixes looked at so far."""
+        for size in self.sizes.get(word[max(0, end - 3):end], SHORT):
+            if size > end:
+                continue
+            piece = word[end - size:end]
+            if size == 1 or piece in self.ids:
+                before = last[end - size]
+                if before is None:
+                    before = self.last_piece(word, end - size, last)
+                answer = self.follows.get((before, piece))
+                if self.can_follow(before, piece) if answer is None else answer:
+                    break
+        last[end] = piece
+        return piece
+
+    def encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Ids of sorted words."""
+        last: list[str | None] = [""]
+        previous, ids = "", self.ids
         for word in words:
-            shared = len(os.path.commonprefix((previous, word)))
-            del last[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
-                for size in sizes.get(word[max(0, end - 3):end], SHORT):
-                    if size > end:
-                        continue
-                    piece = word[end - size:end]
-                    if size == 1 or piece in ids:
-                        before = last[end - size]
-                        answer = follows.get((before, piece))
-                        if self.can_follow(before, piece) if answer is None else answer:
-                            last.append(piece)
-                            break
-            previous, end, found = word, len(word), []
+            length = len(word)
+            del last[len(os.path.commonprefix((previous, word))) + 1:]
+            start = len(last)
+            last.extend([None] * (length + 1 - start))
+            for end in range(start, length) if length > SHORT_WORD else ():
+                self.last_piece(word, end, last)
+            previous, end, found = word, length, []
             while end:
-                piece = last[end]
+                piece = last[end] or self.last_piece(word, end, last)
                 if piece in ids:
                     found.append(ids[piece])
                 else:  # a character that no piece has is written as its bytes
                     found.extend(self.byte_ids[b] for b in reversed(piece.encode()))
                 end -= len(piece)
-            yield word, tuple(reversed(found))
+            found.reverse()
+            yield word, b"".join(found)
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> pa.ListArray:
         split = [self.words.findall((MARK + text).replace(" ", MARK)) if text else [] for text in texts]
         known = self.known
         new = set(chain.from_iterable(split)).difference(known)
@@ -114,15 +134,17 @@ class PieceEncoder:
             known.clear()
             new = set(chain.from_iterable(split))
         known.update(self.encode_words(sorted(new)))
-        ids = [list(chain.from_iterable(map(known.__getitem__, words))) for words in split]
+        ids = [b"".join(map(known.__getitem__, words)) for words in split]
         for word in new:
             if len(word) > LONGEST_REMEMBERED:
                 del known[word]
-        return ids
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
-    def decode(self, ids: list[int]) -> str:
-        text = b"".join(map(self.text.__getitem__, ids)).decode("utf-8", "replace").replace(MARK, " ")
-        return text[1:] if text.startswith(" ") else text
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        pieces = pa.ListArray.from_arrays(ids.offsets, self.text.take(ids.values))
+        texts = [text.decode("utf-8", "replace").replace(MARK, " ") for text in pc.binary_join(pieces, b"").to_pylist()]
+        return [text.removeprefix(" ") for text in texts]
 
 
 @functools.lru_cache(maxsize=1)
@@ -147,10 +169,10 @@ def encode_documents(docs: DataFrame, model_file: str | None = None) -> DataFram
                 part = batch.slice(at, DOCUMENTS_AT_ONCE)
                 texts = [text or "" for text in part.column("text").to_pylist()]
                 ids = pieces.encode(texts)
+                same = [decoded == text for decoded, text in zip(pieces.decode(ids), texts, strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").cast(pa.int64()), pa.array(map(len, ids), pa.int64()),
-                     pa.array(ids, pa.list_(pa.int32())),
-                     pa.array([pieces.decode(i) == t for i, t in zip(ids, texts, strict=True)], pa.bool_())],
+                    [part.column("doc_id").cast(pa.int64()), pc.list_value_length(ids).cast(pa.int64()), ids,
+                     pa.array(same, pa.bool_())],
                     ["doc_id", "n_tokens", "token_ids", "round_trip"])
 
     return docs.select("doc_id", "text").mapInArrow(

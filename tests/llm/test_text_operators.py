@@ -135,6 +135,16 @@ def test_pieces_equal_the_library(spark, folder):
         assert row.token_ids == library.encode(TEXTS[row.doc_id] or "") and row.round_trip
 
 
+def test_pieces_of_mixed_characters_equal_the_library():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL), "rb") as file:
+        model = file.read()
+    draw = random.Random(4)
+    texts = ["".join(draw.choices("abthein,.01² \t\n▁éß日🎉", k=draw.randrange(300))) for _ in range(500)]
+    ids = pieces.PieceEncoder(model).encode(texts)
+    assert ids.to_pylist() == sentencepiece.SentencePieceProcessor(model_proto=model).encode(texts)
+    assert pieces.PieceEncoder(model).decode(ids) == [text.replace("▁", " ") for text in texts]
+
+
 def test_line_tokens_add_up(spark, folder):
     for row in token_counts.document_token_counts(spark, folder).collect():
         assert sum(row.line_tokens) == row.n_tokens and len(row.line_tokens) == (TEXTS[row.doc_id] or "").count("\n") + 1
