@@ -6,6 +6,9 @@ time and sends each left row only to the (at most two) buckets its interval
 reaches, so a hot key is split by time and the range test runs only on rows
 that are already close.  The latest-before lookup is a running maximum over the
 union of both sides, computed per key and time bucket.
+
+On streams, name the watermarked timestamp of both sides as ``event_time``: the
+joins then let Spark drop stored rows that can no longer find a partner.
 """
 
 from __future__ import annotations
@@ -23,10 +26,11 @@ from rivulet.operators.running import (
     prefix_aggregate,
     time_buckets,
 )
+from rivulet.operators.windows import window_column
 
 
 def window_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                left_ms: str, right_ms: str, size_ms: int) -> DataFrame:
+                left_ms: str, right_ms: str, size_ms: int, event_time: str | None = None) -> DataFrame:
     """Inner join of rows with equal keys whose times fall in the same tumbling window.
 
     Returns both inputs' columns (aliased ``l`` and ``r``) plus ``window_start``.
@@ -34,15 +38,21 @@ def window_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     """
     if size_ms <= 0:
         raise ValueError("window size must be positive")
-    lw = left.withColumn("_w", F.col(left_ms) - F.pmod(F.col(left_ms), F.lit(size_ms))).alias("l")
-    rw = right.withColumn("_w", F.col(right_ms) - F.pmod(F.col(right_ms), F.lit(size_ms))).alias("r")
+
+    def window(ms: str) -> Column:
+        # only Spark's own window column carries the watermark on to the stored rows
+        return window_column(event_time, size_ms) if event_time else F.col(ms) - F.pmod(F.col(ms), F.lit(size_ms))
+
+    lw, rw = left.withColumn("_w", window(left_ms)).alias("l"), right.withColumn("_w", window(right_ms)).alias("r")
     cond = (F.col(f"l.{left_key}") == F.col(f"r.{right_key}")) & (F.col("l._w") == F.col("r._w"))
-    return lw.join(rw, cond, "inner").withColumn("window_start", F.col("l._w"))
+    start = F.unix_millis(F.col("l._w.start")) if event_time else F.col("l._w")
+    return lw.join(rw, cond, "inner").withColumn("window_start", start)
 
 
 def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                   left_ms: str, right_ms: str, lower_ms: int, upper_ms: int,
-                  lower_inclusive: bool = True, upper_inclusive: bool = True) -> DataFrame:
+                  lower_inclusive: bool = True, upper_inclusive: bool = True,
+                  event_time: str | None = None) -> DataFrame:
     """Inner join on equal keys with ``left + lower <= right <= left + upper``.
 
     Either bound can be made exclusive.  Returns both inputs aliased ``l`` and
@@ -67,6 +77,10 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
             & (F.col("l._b") == F.col("r._b"))
             & ((r_t >= lo) if lower_inclusive else (r_t > lo))
             & ((r_t <= hi) if upper_inclusive else (r_t < hi)))
+    if event_time:  # the same range on the watermarked times, from which Spark knows how long to store a row
+        l_time, r_time = F.col(f"l.{event_time}"), F.col(f"r.{event_time}")
+        cond &= ((r_time >= l_time + F.expr(f"INTERVAL '{lower_ms}' MILLISECONDS"))
+                 & (r_time <= l_time + F.expr(f"INTERVAL '{upper_ms}' MILLISECONDS")))
     return lb.join(rb, cond, "inner")
 
 

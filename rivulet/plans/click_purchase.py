@@ -33,12 +33,18 @@ def _with_watermark(df: DataFrame, watermark_ms: int) -> DataFrame:
     return with_event_time(df, "event_ms", "event_time", watermark_ms)
 
 
+def _stream_time(df: DataFrame) -> str | None:
+    """The timestamp that bounds a stream join's stored rows; tables need none."""
+    return "event_time" if df.isStreaming else None
+
+
 # --- window join ---------------------------------------------------------------------------
 
 def click_purchase_pairs_in_window(clicks: DataFrame, purchases: DataFrame,
                                    size_ms: int = 5000) -> DataFrame:
     """Every click paired with every purchase of the same user in the same tumbling window."""
-    pairs = window_join(clicks, purchases, "user_name", "user_name", "event_ms", "event_ms", size_ms)
+    pairs = window_join(clicks, purchases, "user_name", "user_name", "event_ms", "event_ms", size_ms,
+                        _stream_time(clicks))
     label = F.concat(F.col("l.user_name"), shown(F.col("l.url")), F.lit("======"),
                      shown(F.col("r.url")), F.col("l.event_ms").cast("string"), F.lit(":::::::"),
                      F.col("r.event_ms").cast("string"))
@@ -73,7 +79,7 @@ def purchase_click_pairs_in_interval(purchases: DataFrame, clicks: DataFrame, lo
                                      upper_ms: int, inclusive: bool = True) -> DataFrame:
     """Each purchase with the same user's clicks from ``lower_ms`` to ``upper_ms`` around it."""
     pairs = interval_join(purchases, clicks, "user_name", "user_name", "event_ms", "event_ms",
-                          lower_ms, upper_ms, inclusive, inclusive)
+                          lower_ms, upper_ms, inclusive, inclusive, _stream_time(clicks))
     return pairs.select(
         F.col("l.purchase_id").alias("purchase_id"), F.col("r.click_id").alias("click_id"),
         F.col("l.user_name").alias("user_name"), F.col("l.event_ms").alias("purchase_ms"),

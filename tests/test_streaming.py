@@ -137,8 +137,10 @@ def test_window_and_interval_joins_on_streams_equal_tables(spark, small_dir, scr
     from rivulet.operators.windows import with_event_time
     clicks = read_table(spark, small_dir, "click_log")
     purchases = read_table(spark, small_dir, "purchase_log")
-    cs = with_event_time(stream_of(spark, clicks, os.path.join(scratch, "c")), "event_ms", "event_time", 2000)
-    ps = with_event_time(stream_of(spark, purchases, os.path.join(scratch, "p")), "event_ms", "event_time", 2000)
+    # rows land in random order, so the watermark waits for longer than they span
+    wait = 1 << 41
+    cs = with_event_time(stream_of(spark, clicks, os.path.join(scratch, "c")), "event_ms", "event_time", wait)
+    ps = with_event_time(stream_of(spark, purchases, os.path.join(scratch, "p")), "event_ms", "event_time", wait)
     for name, streamed, table in [
         ("window", click_purchase_pairs_in_window(cs, ps), click_purchase_pairs_in_window(clicks, purchases)),
         ("interval", purchase_click_pairs_in_interval(ps, cs, -3000, 3000),
@@ -148,6 +150,29 @@ def test_window_and_interval_joins_on_streams_equal_tables(spark, small_dir, scr
         assert sorted(spark.read.parquet(out).collect()) == sorted(table.collect())
 
 
+def test_stream_joins_drop_rows_without_a_future_partner(spark, scratch):
+    """One click and one purchase an hour, made up for the test, a file of each per micro-batch."""
+    from rivulet.operators.windows import with_event_time
+    from rivulet.plans.click_purchase import click_purchase_pairs_in_window, purchase_click_pairs_in_interval
+    sides = []
+    for name in ("click_id", "purchase_id"):
+        schema = f"{name} long, user_name string, url string, event_ms long"
+        for hour in range(6):
+            land_parquet(spark.createDataFrame([(hour, "ann", "/a", 3_600_000 * (hour + 1))], schema),
+                         os.path.join(scratch, name), f"hour{hour}")
+        stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
+                  .option("recursiveFileLookup", "true").parquet(os.path.join(scratch, name)))
+        sides.append(with_event_time(stream, "event_ms", "event_time", 2000))
+    clicks, purchases = sides
+    for name, pairs in [("window", click_purchase_pairs_in_window(clicks, purchases)),
+                        ("interval", purchase_click_pairs_in_interval(purchases, clicks, -3000, 3000))]:
+        out = os.path.join(scratch, name)
+        query = run_available_now(pairs, os.path.join(scratch, name + "_ckpt"), out)
+        assert spark.read.parquet(out).count() == 6
+        stored = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+        assert len(stored) >= 6 and max(stored) <= 6, stored
+
+
 def test_sessions_on_a_stream_equal_the_table(spark, small_dir, scratch):
     from rivulet.operators.sessions import session_counts
     from rivulet.operators.windows import stream_session_counts
