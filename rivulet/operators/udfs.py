@@ -13,6 +13,9 @@ batches, never one row at a time:
 - :func:`process_windows` and :func:`cogroup_windows`: a function over all rows
   of a key and tumbling window (one input, or both sides of a co-group).
 
+Rows come from Arrow, not through Spark's pandas conversion, so whole numbers stay exact beside nulls: such a
+column holds Python integers and None.  Timestamps carry their time zone.
+
 The last three hold one group in memory; with a time window the group is
 bounded by the rows of one key in one window.
 """
@@ -24,6 +27,7 @@ from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,25 +44,33 @@ def python_filter(df: DataFrame, fn: Callable[..., pd.Series], *cols: str) -> Da
     return df.where(F.coalesce(keep, F.lit(False)))
 
 
+def _to_pandas(rows: pa.RecordBatch | pa.Table) -> pd.DataFrame:
+    return rows.to_pandas(integer_object_nulls=True)
+
+
+def _arrow_schema(df: DataFrame, schema: T.StructType | str) -> pa.Schema:
+    return df.sparkSession.createDataFrame([], schema).toArrow().schema
+
+
 def flat_map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
                   schema: T.StructType | str) -> DataFrame:
     """Apply ``fn`` to each Arrow batch of rows; it may return any number of rows."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    arrow = _arrow_schema(df, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield fn(batch)
-    return df.mapInPandas(run, schema)
+            yield pa.RecordBatch.from_pandas(fn(_to_pandas(batch)), arrow, preserve_index=False)
+    return df.mapInArrow(run, schema)
 
 
 def reduce_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   reducer: Callable[[dict, dict], dict]) -> DataFrame:
     """Fold ``reducer`` over each key's rows in ``order``; one row of the input's type per key."""
-    names = df.columns
+    def run(group: pa.Table) -> pa.Table:
+        rows = group.sort_by([(name, "ascending") for name in order]).to_pylist()
+        return pa.Table.from_pylist([reduce(reducer, rows)], schema=group.schema)
 
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        rows = group.sort_values(list(order), kind="stable").to_dict("records")
-        return pd.DataFrame([reduce(reducer, rows)], columns=names)
-
-    return df.groupBy(*keys).applyInPandas(run, df.schema)
+    return df.groupBy(*keys).applyInArrow(run, df.schema)
 
 
 class Accumulator:
@@ -89,21 +101,23 @@ def aggregate_groups(df: DataFrame, keys: Sequence[str], acc: Accumulator,
     partial_schema = T.StructType(key_fields + [T.StructField("_acc", T.BinaryType())])
     out_schema = T.StructType(key_fields + list(result_schema.fields))
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    arrow = _arrow_schema(df, partial_schema)
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         accs: dict = {}
         for batch in batches:
-            for row in batch.to_dict("records"):
-                k = tuple(None if pd.isna(row[c]) else row[c] for c in key_list)
+            for row in batch.to_pylist():
+                k = tuple(row[c] for c in key_list)
                 accs[k] = acc.add(accs[k] if k in accs else acc.create(), row)
-        yield pd.DataFrame([(*k, pickle.dumps(a)) for k, a in accs.items()],
-                           columns=key_list + ["_acc"])
+        yield pa.RecordBatch.from_pylist(
+            [{**dict(zip(key_list, k, strict=True)), "_acc": pickle.dumps(a)} for k, a in accs.items()], schema=arrow)
 
     def final(group: pd.DataFrame) -> pd.DataFrame:
         merged = reduce(acc.merge, (pickle.loads(b) for b in group["_acc"]))
         key_vals = {c: group[c].iloc[0] for c in key_list}
         return pd.DataFrame([{**key_vals, **acc.result(merged)}], columns=out_schema.fieldNames())
 
-    partials = df.mapInPandas(partial, partial_schema)
+    partials = df.mapInArrow(partial, partial_schema)
     return partials.groupBy(*key_list).applyInPandas(final, out_schema)
 
 
@@ -118,8 +132,12 @@ def process_windows(df: DataFrame, keys: Sequence[str], ms_col: str, size_ms: in
                     fn: Callable[[tuple, pd.DataFrame], pd.DataFrame],
                     schema: T.StructType | str) -> DataFrame:
     """Call ``fn(key, rows)`` once per key and tumbling window; ``key`` ends with the bounds."""
-    return _with_window(df, ms_col, size_ms).groupBy(*keys, "window_start", "window_end").applyInPandas(
-        fn, schema)
+    arrow = _arrow_schema(df, schema)
+
+    def run(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        return pa.Table.from_pandas(fn(tuple(k.as_py() for k in key), _to_pandas(rows)), arrow, preserve_index=False)
+
+    return _with_window(df, ms_col, size_ms).groupBy(*keys, "window_start", "window_end").applyInArrow(run, schema)
 
 
 def cogroup_windows(left: DataFrame, right: DataFrame, keys: Sequence[str], ms_col: str,
@@ -128,4 +146,10 @@ def cogroup_windows(left: DataFrame, right: DataFrame, keys: Sequence[str], ms_c
     """Call ``fn(key, left_rows, right_rows)`` per key and tumbling window; a side may be empty."""
     lg = _with_window(left, ms_col, size_ms).groupBy(*keys, "window_start")
     rg = _with_window(right, ms_col, size_ms).groupBy(*keys, "window_start")
-    return lg.cogroup(rg).applyInPandas(fn, schema)
+    arrow = _arrow_schema(left, schema)
+
+    def run(key: tuple[pa.Scalar, ...], left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
+        found = fn(tuple(k.as_py() for k in key), _to_pandas(left_rows), _to_pandas(right_rows))
+        return pa.Table.from_pandas(found, arrow, preserve_index=False)
+
+    return lg.cogroup(rg).applyInArrow(run, schema)

@@ -111,3 +111,14 @@ def test_cogroup_matches_window_join(spark, small_dir):
     want = window_join(clicks, purchases, "user_name", "user_name", "event_ms", "event_ms", 8000).select(
         "l.click_id", "r.purchase_id")
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_large_numbers_stay_exact_beside_nulls(spark):
+    large = 2**53 + 1
+    rows = spark.createDataFrame([("a", 1, None), ("a", 2, large)], "k string, event_ms long, v long").coalesce(1)
+    seen = [flat_map_rows(rows, lambda batch: batch[["v"]], "v long"),
+            reduce_groups(rows, ["k"], ["event_ms"], lambda a, b: b).select("v"),
+            process_windows(rows, ["k"], "event_ms", 5, lambda key, group: group[["v"]], "v long"),
+            cogroup_windows(rows, rows, ["k"], "event_ms", 5, lambda key, left, right: left[["v"]], "v long")]
+    for result in seen:
+        assert large in [r.v for r in result.collect()]
