@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import comma_tokens
+from rivulet.operators.windows import stream_session_counts
 from rivulet.session import run_folder
 from rivulet.sources.tables import stream_table
 from rivulet.streaming.runner import run_available_now
@@ -53,13 +54,14 @@ def processing_time_live_windows(spark: SparkSession, base_dir: str) -> DataFram
 
     Processing time is stamped per micro-batch with ``current_timestamp()``; the
     totals are kept in state and each batch's changed windows are written under
-    its batch id.
+    its batch id.  A watermark drops the state of windows that the clock has passed.
     """
     folder = run_folder(spark, "processing_time_live_windows")
     table = os.path.join(folder, "totals")
     words = (stream_table(spark, base_dir, "text_lines")
              .select(F.current_timestamp().alias("processed_at"),
-                     F.explode(comma_tokens("value")).alias("word")))
+                     F.explode(comma_tokens("value")).alias("word"))
+             .withWatermark("processed_at", "5 seconds"))
     totals = words.groupBy(F.window("processed_at", "5 seconds").alias("w"), "word").agg(
         F.count(F.lit(1)).alias("count"))
     flat = totals.select(F.unix_millis("w.start").alias("window_start"),
@@ -68,3 +70,18 @@ def processing_time_live_windows(spark: SparkSession, base_dir: str) -> DataFram
                       foreach_batch=batch_table_writer(table))
     return latest_per_key(read_batches(spark, table, flat.schema), ["window_start", "word"],
                           F.col("batch_id")).select("window_start", "window_end", "word", "count")
+
+
+def closed_click_sessions(spark: SparkSession, base_dir: str, gap_ms: int = 1_800_000,
+                          delay_ms: int = 21_600_000) -> DataFrame:
+    """Clicks per user session, read from the click stream and written once a session is closed.
+
+    A session ends ``gap_ms`` (30 minutes) after its last click.  It is closed, and leaves the state, when the
+    latest event time seen is ``delay_ms`` (6 hours) beyond its end; sessions still open have no row yet.
+    """
+    folder = run_folder(spark, "closed_click_sessions")
+    table = os.path.join(folder, "sessions")
+    sessions = stream_session_counts(stream_table(spark, base_dir, "click_log"), ["user_name"], "event_ms",
+                                     gap_ms, delay_ms)
+    run_available_now(sessions, os.path.join(folder, "checkpoint"), table)
+    return read_output(spark, table, sessions.schema)

@@ -189,6 +189,18 @@ def test_sessions_on_a_stream_equal_the_table(spark, small_dir, scratch):
     assert got == want
 
 
+def test_closed_sessions_are_the_tables_sessions_behind_the_watermark(spark, small_dir):
+    from rivulet.operators.sessions import session_counts
+    from rivulet.plans.click_streams import closed_click_sessions
+    clicks = read_table(spark, small_dir, "click_log")
+    watermark = clicks.agg(F.max("event_ms")).first()[0] - 21_600_000
+    want = session_counts(clicks, ["user_name"], "event_ms", 1_800_000).where(F.col("session_end") <= watermark)
+    got = closed_click_sessions(spark, small_dir)
+    columns = ["user_name", "session_start", "session_end", "n"]
+    assert got.count() > 0
+    assert sorted(got.select(columns).collect(), key=str) == sorted(want.select(columns).collect(), key=str)
+
+
 def land_by_arrival(spark, df, folder, cuts=(0.3, 0.6)):
     bounds = df.approxQuantile("arrival_ms", list(cuts), 0.0)
     edges = [None, *bounds, None]
