@@ -11,6 +11,7 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -34,12 +35,14 @@ CONTAINERS = {"html", "body", "main", "article", "section", "div", "table", "tbo
 BLOCKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "hr", "figcaption",
                        "caption", "address", "summary", "details", "head"}
 VOID = {"hr", "br", "img", "input", "meta", "link"}
-# Parts of a page that are not its article, by element and by words of class, id and role.
-ASIDE_TAGS = {"nav", "footer", "aside", "form", "dialog", "menu", "select", "button", "head"}
+# Parts of a page that are not its article: by element always, by words of class, id and role unless they hold it.
+ASIDE_TAGS = {"nav", "footer", "aside", "dialog", "menu", "select", "button", "head"}
 ASIDE_WORDS = set("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent
     disqus footer header login masthead menu modal nav navbar navigation newsletter notice notices pagination popup
     promo promoted related reply replies respond search share sharing sidebar social sponsor sponsored subscribe
     toolbar widget""".split())
+# After these words the next one says what a layout has or lacks, as in "has-sidebar".
+STATE_WORDS = {"has", "hide", "no", "with", "without"}
 ARTICLE = re.compile(r"(?:^|/)(?:article|main)\b|\b(?:article|content|post|story|entry)\b")
 
 
@@ -49,17 +52,59 @@ class Block(NamedTuple):
     linked: int
 
 
+@dataclass(slots=True, eq=False)
+class Box:
+    """A container whose name says that it may be an aside (``doubtful``) or that it is an article."""
+
+    around: Box | None = None
+    doubtful: bool = False
+    named_aside: bool = False  # it or a container around it has an aside's name
+    article: bool = False
+    held: int = 0  # text outside links
+    own: int = 0  # the same without articles inside
+    in_article: bool = False
+    aside: bool = False
+
+
 def _labels(rest: str) -> list[str]:
     return LETTERS.findall(" ".join("".join(found) for found in ATTRIBUTE.findall(rest)).lower()) if "=" in rest else []
 
 
+def _names_aside(labels: list[str]) -> bool:
+    return any(word in ASIDE_WORDS and before not in STATE_WORDS
+               for before, word in zip(["", *labels], labels, strict=False))
+
+
+def _mark_asides(boxes: list[Box]) -> None:
+    """Decide which doubtful boxes are asides; ``boxes`` has the whole page first and outer ones before inner ones.
+
+    A box around the page's article, the one with most text, is none.  Neither is one with most of the page's text,
+    unless the article stands beside it; inside the article it must hold nearly all.
+    """
+    for box in reversed(boxes[1:]):
+        box.around.held += box.held
+        if not box.article:
+            box.around.own += box.own
+    article = max((box for box in boxes if box.article), key=lambda box: box.own, default=None)
+    holders, box = set(), article
+    while box:
+        holders.add(id(box))
+        box = box.around
+    for box in boxes[1:]:
+        box.in_article = box.around.in_article or box is article
+        share = 0.5 if article is None else 0.9 if box.in_article else 1.0
+        box.aside = box.around.aside or (
+            box.doubtful and id(box) not in holders and box.held <= share * boxes[0].held)
+
+
 def read_blocks(page: str) -> list[Block]:
     """Blocks of text outside menus, adverts and the like, each with the path of its container.
 
     Unclosed elements end with the container around them.
     """
-    blocks: list[Block] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, path, whether it is left out
+    blocks: list[tuple[Block, Box]] = []
+    boxes = [Box()]
+    stack: list[tuple[str, str, bool, Box]] = []  # tag, path, whether it is left out, innermost box
     text: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -67,7 +112,10 @@ def read_blocks(page: str) -> list[Block]:
         nonlocal linked
         words = " ".join(html.unescape("".join(text)).split()) if text else ""
         if words:
-            blocks.append(Block(stack[-1][1] if stack else "", words, linked))
+            box = stack[-1][3] if stack else boxes[0]
+            blocks.append((Block(stack[-1][1] if stack else "", words, linked), box))
+            box.held += max(0, len(words) - linked)
+            box.own += max(0, len(words) - linked)
         text.clear()
         linked = 0
 
@@ -97,13 +145,20 @@ def read_blocks(page: str) -> list[Block]:
                         break
             elif tag in CONTAINERS or tag in ASIDE_TAGS:
                 labels = _labels(token["rest"])
-                _, path, outside = stack[-1] if stack else ("", "", False)
-                in_article = ARTICLE.search(path) is not None
-                outside |= (tag in ASIDE_TAGS or tag == "header" and not in_article
-                            or tag not in ("html", "body", "article", "main") and not ASIDE_WORDS.isdisjoint(labels))
-                stack.append((tag, f"{path}/{'.'.join([tag, *labels])}", outside))
+                _, path, outside, box = stack[-1] if stack else ("", "", False, boxes[0])
+                step = ".".join([tag, *labels])
+                if not (outside := outside or tag in ASIDE_TAGS) and tag not in ("html", "body"):
+                    named = _names_aside(labels)
+                    element = tag in ("article", "main")
+                    doubtful = not element and (named or tag == "form" or tag == "header" and not ARTICLE.search(path))
+                    article = not named and (element or not box.named_aside and ARTICLE.search(step) is not None)
+                    if doubtful or article:
+                        box = Box(box, doubtful, named or box.named_aside, article)
+                        boxes.append(box)
+                stack.append((tag, f"{path}/{step}", outside, box))
     end_block()
-    return blocks
+    _mark_asides(boxes)
+    return [block for block, box in blocks if not box.aside]
 
 
 def best_path(blocks: list[Block]) -> tuple[str, float]:

@@ -167,6 +167,24 @@ def test_page_text(spark):
     assert got == {1: ("T & U one two three", 19), 2: ("", 0)}
 
 
+def page_text(page: str) -> str:
+    blocks = html_text.read_blocks(page)
+    return html_text.text_below(blocks, html_text.best_path(blocks)[0])
+
+
+def test_layout_names_and_forms_keep_their_article():
+    # pages made up for the test
+    article = "<article><p>The whole story.</p></article><div class=sidebar>Other things to read on this site</div>"
+    for around in ("div class='layout has-sidebar'", "div class=sidebar-layout", "form id=aspnetForm", "div class=no-comments"):
+        assert page_text(f"<body><{around}>{article}</{around.split()[0]}></body>") == "The whole story.", around
+        plain = f"<body><{around}><p>A story in a plain box.</p></{around.split()[0]}><p>End.</p></body>"
+        assert "A story in a plain box." in page_text(plain), around
+    long_asides = "<div id=comments><article class=comment>A long reply to it</article></div><div class=ad>Buy this and that</div>"
+    for name in ("article", "div class=post"):
+        assert page_text(f"<body><{name}>Short.</{name.split()[0]}>{long_asides}</body>") == "Short."
+    assert page_text("<article><p>Short news.</p><div class=ad>Buy this and that now</div></article>") == "Short news."
+
+
 def test_shards_are_even_and_numbered(spark, folder):
     places = defaultdict(list)
     for row in sharding.document_shards(spark, folder).collect():
