@@ -2,7 +2,7 @@
 
 Each page names the container that holds its article best, as a path of tags and classes without
 numbers.  The pages of a host vote, and every page is then read again by its host's winning path.  A page
-where that path holds nothing is read by its own best path.
+whose own best path is not within that one, such as a page of a rarer template, is read by its own.
 """
 
 from __future__ import annotations
@@ -186,6 +186,13 @@ def text_below(blocks: list[Block], path: str) -> str:
     return " ".join(b.text for b in blocks if b.path == path or b.path.startswith(f"{path}/"))
 
 
+def article_text(page: str, host_path: str | None) -> str:
+    """The text below the host's path if that holds the page's own best path, else below the latter."""
+    blocks = read_blocks(page)
+    own = best_path(blocks)[0]
+    return text_below(blocks, host_path if host_path and f"{own}/".startswith(f"{host_path}/") else own)
+
+
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         votes = [best_path(read_blocks(page or "")) for page in batch.column("html").to_pylist()]
@@ -195,10 +202,8 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = []
-        for page, path in zip(batch.column("html").to_pylist(), batch.column("path").to_pylist(), strict=True):
-            blocks = read_blocks(page or "")
-            texts.append((text_below(blocks, path) if path else "") or text_below(blocks, best_path(blocks)[0]))
+        texts = [article_text(page or "", path) for page, path in zip(
+            batch.column("html").to_pylist(), batch.column("path").to_pylist(), strict=True)]
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                                          ["page_id", "url", "text"])
 

@@ -168,8 +168,7 @@ def test_page_text(spark):
 
 
 def page_text(page: str) -> str:
-    blocks = html_text.read_blocks(page)
-    return html_text.text_below(blocks, html_text.best_path(blocks)[0])
+    return html_text.article_text(page, None)
 
 
 def test_layout_names_and_forms_keep_their_article():
@@ -185,6 +184,16 @@ def test_layout_names_and_forms_keep_their_article():
     assert page_text("<article><p>Short news.</p><div class=ad>Buy this and that now</div></article>") == "Short news."
 
 
+def test_rarer_template_keeps_its_article(spark):
+    # pages made up for the test
+    usual = "<body><div class=content><p>The usual story is told at some length here.</p></div></body>"
+    rare = "<body><div class=content>Read on</div><div class=story><p>The rarer story, longer than its teaser.</p></div></body>"
+    rows = [(i, f"http://h.org/{i}", rare if i == 5 else usual) for i in range(6)]
+    got = {r.page_id: r.text for r in html_text.extract_text(
+        spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert "The rarer story, longer than its teaser." in got[5] and got[0] == "The usual story is told at some length here."
+
+
 def test_shards_are_even_and_numbered(spark, folder):
     places = defaultdict(list)
     for row in sharding.document_shards(spark, folder).collect():
