@@ -1,6 +1,6 @@
 """Main text of web pages by consensus host paths.
 
-Each page names the container that holds its article best, as a path of tags and classes without
+Each page names the container that holds all of its text but menus and the like, as a path of tags and classes without
 numbers.  The pages of a host vote, and every page is then read again by its host's winning path.  A page
 whose own best path is not within that one, such as a page of a rarer template, is read by its own.
 """
@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from os.path import commonprefix
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,6 +26,11 @@ TOKEN = re.compile(
     re.DOTALL)
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 LETTERS = re.compile(r"[a-z]+")
+LINK = re.compile(r"\bhref\s*=", re.IGNORECASE)
+WORD = re.compile(r"[^\W_]")
+# The start of a copyright line, and the most characters that such a line has.
+COPYRIGHT = re.compile(r"(?:copyright\s*)?(?:©|\(c\))", re.IGNORECASE)
+COPYRIGHT_LENGTH = 200
 
 # Elements whose content is not text.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg"}
@@ -49,7 +54,7 @@ ARTICLE = re.compile(r"(?:^|/)(?:article|main)\b|\b(?:article|content|post|story
 class Block(NamedTuple):
     path: str
     text: str
-    linked: int
+    plain: int  # characters outside links; 0 if they hold no word or the text is a copyright line
 
 
 @dataclass(slots=True, eq=False)
@@ -60,7 +65,7 @@ class Box:
     doubtful: bool = False
     named_aside: bool = False  # it or a container around it has an aside's name
     article: bool = False
-    held: int = 0  # text outside links
+    held: int = 0  # characters outside links
     own: int = 0  # the same without articles inside
     in_article: bool = False
     aside: bool = False
@@ -106,25 +111,28 @@ def read_blocks(page: str) -> list[Block]:
     boxes = [Box()]
     stack: list[tuple[str, str, bool, Box]] = []  # tag, path, whether it is left out, innermost box
     text: list[str] = []
-    linked, in_link, at = 0, False, 0
+    plain, link, at = 0, 0, 0  # link: how many containers are open around the open link, and 1
 
     def end_block() -> None:
-        nonlocal linked
+        nonlocal plain
         words = " ".join(html.unescape("".join(text)).split()) if text else ""
         if words:
             box = stack[-1][3] if stack else boxes[0]
-            blocks.append((Block(stack[-1][1] if stack else "", words, linked), box))
-            box.held += max(0, len(words) - linked)
-            box.own += max(0, len(words) - linked)
+            if len(words) <= COPYRIGHT_LENGTH and COPYRIGHT.match(words):
+                plain = 0
+            blocks.append((Block(stack[-1][1] if stack else "", words, plain), box))
+            box.held += plain
+            box.own += plain
         text.clear()
-        linked = 0
+        plain = 0
 
     while at < len(page):
         token = TOKEN.search(page, at)
         piece = page[at:token.start() if token else len(page)]
         if piece and not (stack and stack[-1][2]):
             text.append(piece)
-            linked += len(piece) * in_link
+            if not link and WORD.search(html.unescape(piece)):
+                plain += len(piece.strip())
         if not token:
             break
         at = token.end()
@@ -133,7 +141,7 @@ def read_blocks(page: str) -> list[Block]:
             end = RAW_END[tag].search(page, at)
             at = end.end() if end else len(page)
         elif tag == "a":
-            in_link = not token["close"]
+            link = len(stack) + 1 if not token["close"] and LINK.search(token["rest"]) else 0
         elif tag == "br":
             text.append(" ")
         elif tag in BLOCKS or tag == "button":
@@ -142,6 +150,7 @@ def read_blocks(page: str) -> list[Block]:
                 for depth in range(len(stack) - 1, -1, -1):
                     if stack[depth][0] == tag:
                         del stack[depth:]
+                        link = link if link <= depth + 1 else 0
                         break
             elif tag in CONTAINERS or tag in ASIDE_TAGS:
                 labels = _labels(token["rest"])
@@ -162,24 +171,14 @@ def read_blocks(page: str) -> list[Block]:
 
 
 def best_path(blocks: list[Block]) -> tuple[str, float]:
-    """The container that holds a page's article, and its score.
+    """The innermost container that holds all text outside links, and how much that is.
 
-    Text outside links counts for all containers around it.  An element that calls itself an article wins if
-    it holds half of the text; otherwise the innermost container with four fifths of it does.
+    Lists of links and copyright lines around it are left out, unless an element that calls itself an article
+    holds them too.  A page of nothing but links is taken whole.
     """
-    held: dict[str, float] = defaultdict(float)
-    for block in blocks:
-        score = max(0, len(block.text) - 2 * block.linked)
-        at = len(block.path)
-        while at > 0:
-            held[block.path[:at]] += score
-            at = block.path.rfind("/", 0, at)
-    total = max(held.values(), default=0.0)
-    named = [p for p, score in held.items() if 2 * score >= total and ARTICLE.search(p)]
-    if named:
-        return (path := min(named, key=lambda p: (p.count("/"), p))), 2 * held[path]
-    inner = [p for p, score in held.items() if 5 * score >= 4 * total]
-    return (path := max(inner, key=lambda p: (p.count("/"), p), default="")), held.get(path, 0.0)
+    steps = commonprefix([b.path.split("/") for b in blocks if b.plain] or [b.path.split("/") for b in blocks])
+    named = [i for i, step in enumerate(steps) if ARTICLE.search(step)]
+    return "/".join(steps[:named[-1] + 1] if named else steps), float(sum(b.plain for b in blocks))
 
 
 def text_below(blocks: list[Block], path: str) -> str:

@@ -184,6 +184,17 @@ def test_layout_names_and_forms_keep_their_article():
     assert page_text("<article><p>Short news.</p><div class=ad>Buy this and that now</div></article>") == "Short news."
 
 
+def test_all_parts_of_an_article_stay():
+    # pages made up for the test
+    story = "<p>" + "The story goes on. " * 9 + "</p>"
+    menu = "<ul><li><a href=/>Home</a> | <li><a href=/b>Blog</a></ul>"
+    for page in (f"<h1>Head</h1><p>Lead.</p><div class=text>{story}</div><p>End.</p>",
+                 f"<div class=intro><h1>Head</h1>Lead.</div><div class=post>{story}</div><div class=more>End.</div>",
+                 f"<h1>Head</h1><p><a name=top>Lead.</p><div class=post>{story}</div><div><a href=/x>End</div>End."):
+        got = page_text(f"<body>{menu}<div class=page>{page}</div><p>&copy; 2020 Somebody</p></body>")
+        assert got.startswith("Head Lead. The story") and got.endswith("End.") and got.count("goes on") == 9, page
+
+
 def test_rarer_template_keeps_its_article(spark):
     # pages made up for the test
     usual = "<body><div class=content><p>The usual story is told at some length here.</p></div></body>"
