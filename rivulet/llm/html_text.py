@@ -138,8 +138,10 @@ def read_blocks(page: str) -> list[Block]:
         at = token.end()
         tag = (token["tag"] or "").lower()
         if tag in RAW and not token["close"]:
-            end = RAW_END[tag].search(page, at)
-            at = end.end() if end else len(page)
+            # a drawing can end in its own tag, and one without an end holds no text to skip
+            if tag != "svg" or not token["rest"].endswith("/"):
+                end = RAW_END[tag].search(page, at)
+                at = end.end() if end else at if tag == "svg" else len(page)
         elif tag == "a":
             link = len(stack) + 1 if not token["close"] and LINK.search(token["rest"]) else 0
         elif tag == "br":

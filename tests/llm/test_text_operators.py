@@ -195,6 +195,12 @@ def test_all_parts_of_an_article_stay():
         assert got.startswith("Head Lead. The story") and got.endswith("End.") and got.count("goes on") == 9, page
 
 
+def test_text_after_a_drawing_stays():
+    for icon in ("<svg class='icon' />", "<svg/>", "<svg><path d='M0 0'/>", "<svg><text>x</text></svg>"):
+        assert page_text(f"<article><p>One {icon} two.</p><p>Three.</p></article>") == "One two. Three.", icon
+    assert page_text("<p>One <svg/> two <svg><text>x</text></svg> three.</p>") == "One two three."
+
+
 def test_rarer_template_keeps_its_article(spark):
     # pages made up for the test
     usual = "<body><div class=content><p>The usual story is told at some length here.</p></div></body>"
