@@ -28,7 +28,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, repea
 
     Sources take the weights in turn, in code point order, null last.  What a source cannot take
     is shared among the others by weight: with sources ordered by the level at which they are full,
-    the first level that the rest can hold is the one that all of them share.
+    the first level that the rest can hold is the one that all of them share.  Later ones are not higher,
+    so it is the highest that fits, also where sources are full at the same level.
     """
     turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     limits = (sizes.withColumn("weight", F.element_at(F.array(*[F.lit(float(w)) for w in weights]),
@@ -40,7 +41,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, repea
     left = F.sum("source_size").over(everything) - F.coalesce(F.sum("limit").over(before), F.lit(0.0))
     sharing = F.sum("weight").over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
     levels = limits.withColumn("level", left / sharing)
-    common = F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "level"))).over(everything)["level"]
+    common = F.max(F.when(F.col("level") <= F.col("full_at"), F.col("level"))).over(everything)
     return (levels.withColumn("common", common)
             .select("source", "source_size",
                     F.least(F.coalesce(F.col("common") * F.col("weight"), F.col("limit")), "limit").alias("target")))

@@ -128,6 +128,14 @@ def test_mix_meets_targets(spark, folder):
     assert int((mixing.fill_budget(lengths, counts, 133) * lengths).sum()) == 133
 
 
+def test_targets_of_tied_sources_add_up(spark):
+    for sizes in ([100] * 6, [100, 101, 102, 103, 104, 105], [100, 40, 20] * 2, [7], [0, 0, 5], [9, 0, 0, 9, 0, 0]):
+        rows = [(f"s{i}", size) for i, size in enumerate(sizes)]
+        targets = mixing.source_targets(spark.createDataFrame(rows, "source string, source_size long")).collect()
+        assert sum(r.target for r in targets) == pytest.approx(sum(sizes)), sizes
+        assert all(r.target <= 3 * r.source_size for r in targets)
+
+
 def test_pieces_equal_the_library(spark, folder):
     path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL)
     library = sentencepiece.SentencePieceProcessor(model_file=path)
