@@ -18,7 +18,8 @@ from rivulet.llm.tables import WORD_CHARACTER, let, read_table, words_of
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 8
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of English, German, French and Spanish, and the codes of these languages.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "the of and to in is it that for on with as was are be by this from or an at not have he she they you we "
     "der die das und ist nicht ein eine zu den von mit sich des auf für im dem als auch "
@@ -28,18 +29,22 @@ STOP_WORDS = (
 
 
 class Rule(NamedTuple):
-    """``measure`` must lie in [``least``, ``most``]; None leaves a side open."""
+    """``measure`` must lie in [``least``, ``most``]; None leaves a side open.
+
+    A rule with ``languages`` says nothing about texts that are known to be in another one.
+    """
 
     measure: str
     least: float | None = None
     most: float | None = None
+    languages: tuple[str, ...] | None = None
 
 
 RULES = (
     Rule("n_words", least=20),
     Rule("mean_word_length", least=2, most=15),
     Rule("symbols_per_word", most=0.1),
-    Rule("stop_word_share", least=0.02),
+    Rule("stop_word_share", least=0.02, languages=STOP_WORD_LANGUAGES),
     Rule("duplicate_line_share", most=0.5),
     Rule("repeated_word_share", most=0.3),
 )
@@ -115,14 +120,22 @@ def measure_quality(docs: DataFrame, text: str = "text") -> DataFrame:
         share(q["n_repeat_words"], q["n_words"]).alias("repeated_word_share")))
 
 
-def compile_rules(rules: tuple[Rule, ...], quality: Column) -> Column:
-    """One boolean column: whether the measures in ``quality`` meet every rule."""
+def language_of(docs: DataFrame) -> Column:
+    """The language code of each row, such as "de" for "de-AT"; empty where unknown."""
+    if "lang" not in docs.columns:
+        return F.lit("")
+    return F.coalesce(F.lower(F.regexp_extract("lang", "^[A-Za-z]+", 0)), F.lit(""))
+
+
+def compile_rules(rules: tuple[Rule, ...], quality: Column, language: Column) -> Column:
+    """One boolean column: whether the measures in ``quality`` meet every rule for ``language``."""
     verdict = F.lit(True)
     for rule in rules:
+        other = F.lit(False) if rule.languages is None else ~language.isin("", "und", *rule.languages)
         if rule.least is not None:
-            verdict = verdict & (quality[rule.measure] >= rule.least)
+            verdict = verdict & (other | (quality[rule.measure] >= rule.least))
         if rule.most is not None:
-            verdict = verdict & (quality[rule.measure] <= rule.most)
+            verdict = verdict & (other | (quality[rule.measure] <= rule.most))
     return verdict
 
 
@@ -134,20 +147,22 @@ def base_failed(quality: Column) -> Column:
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str | None = None,
               rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``docs`` whose text passes, with the columns unchanged."""
-    measured = measure_quality(docs.select(F.struct("*").alias("row"), F.col("text").alias("text")))
-    kept = measured.where(~base_failed(F.col("quality")) & compile_rules(rules, F.col("quality")))
+    measured = measure_quality(docs.select(
+        F.struct("*").alias("row"), F.col("text").alias("text"), language_of(docs).alias("language")))
+    kept = measured.where(~base_failed(F.col("quality")) & compile_rules(rules, F.col("quality"), F.col("language")))
     return kept.select("row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its counts and whether it passes the rules."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = read_table(spark, folder, "documents")
+    docs = docs.select("doc_id", "text", language_of(docs).alias("language"))
     q = F.col("quality")
     return measure_quality(docs).select(
         "doc_id", q["n_words"].alias("n_words"), q["word_chars"].alias("word_chars"),
         q["n_symbols"].alias("n_symbols"), q["n_dup_lines"].alias("n_dup_lines"),
         q["n_repeat_words"].alias("n_repeat_words"), base_failed(q).alias("base_failed"),
-        (~base_failed(q) & compile_rules(RULES, q)).alias("kept"),
+        (~base_failed(q) & compile_rules(RULES, q, F.col("language"))).alias("kept"),
         q["symbols_per_word"].alias("symbols_per_word"), q["stop_word_share"].alias("stop_word_share"),
         q["duplicate_line_share"].alias("duplicate_line_share"),
         q["mean_word_length"].alias("mean_word_length"))

@@ -77,6 +77,18 @@ def test_quality_counts(spark, folder):
         assert row.base_failed == (len(words) < 20 or 100 * len(covered) > 30 * len(words))
 
 
+def test_stop_words_judge_only_languages_with_a_list(spark, tmp_path):
+    # a text made up for the test
+    text = ("Утром старый рыбак вышел к реке и увидел, что лёд уже растаял. Он долго стоял на берегу, "
+            "слушал птиц и думал о том, как быстро прошла эта длинная зима.")
+    languages = ["ru", "RU-ru", "en", "en-US", "", None]
+    docs = spark.createDataFrame([(i, text, lang) for i, lang in enumerate(languages)], "doc_id long, text string, lang string")
+    kept = quality.keep_good(spark, docs)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1]
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(r.doc_id for r in quality.document_quality(spark, str(tmp_path)).collect() if r.kept) == [0, 1]
+
+
 def test_near_duplicate_classes(spark, folder):
     sets = []
     for text in TEXTS:
