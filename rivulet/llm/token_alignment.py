@@ -16,7 +16,8 @@ import functools
 import json
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -33,12 +34,17 @@ from rivulet.plans.io import materialize
 
 BYTE_MODEL, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 MARK = "▁"
-# White space as the byte-level pattern has it; pieces begin at a space or line feed that follows other characters.
-OTHER_SPACE = "\t\x0b\x0c\r\x85\xa0  -     　"
+# White space as the byte-level pattern has it.  Texts are cut before a space or line feed that follows other characters, and
+# after a word of these letters where ASCII text of another kind follows.
+OTHER_SPACE = "\t\x0b\x0c\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPACE = f" \n{OTHER_SPACE}"
-PIECE = re.compile(f"[{SPACE}]*+[^{SPACE}]++(?:[{OTHER_SPACE}][{SPACE}]*+(?:[^{SPACE}]++|\\Z))*+|[{SPACE}]++")
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+PIECE = re.compile(f" ?[{LETTERS}]++(?=[\x00-@[-`{{-\x7f]|\\Z)|[{SPACE}]*+[^{SPACE}]++"
+                   f"(?:[{OTHER_SPACE}][{SPACE}]*+(?:[^{SPACE}]++|\\Z))*+|[{SPACE}]++")
+# What a piece of the second model may be for this to change nothing.
+WITHIN_CUTS = re.compile(f"\n|{MARK}*(?:[{LETTERS}]+|[^{LETTERS}{MARK}\n]+)|{MARK}+")
 # Pieces that a worker remembers before it starts anew, and the longest of them.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 LONGEST_REMEMBERED = 48
 DOCUMENTS_AT_ONCE = 500
 # A pair with at least this part of all links outside the fast path is frequent, so there are no more such pairs than that.
@@ -82,45 +88,49 @@ class Aligner:
         # a byte piece only stands for characters that have no piece of their own
         usable = [i for i in range(len(self.bytes_b))
                   if not (self.b.is_control(i) or self.b.is_unknown(i) or self.b.is_unused(i))]
+        if not all(self.b.is_byte(i) or WITHIN_CUTS.fullmatch(self.b.id_to_piece(i)) for i in usable):
+            raise ValueError("pieces of this model cross words or lines")
         by_bytes = {self.bytes_b[i]: i for i in sorted(usable, key=self.b.is_byte, reverse=True)}
-        self.same = np.array([by_bytes.get(text, -1) if text else -1 for text in self.bytes_a], np.int64)
+        self.same = [by_bytes.get(text, -1) if text else -1 for text in self.bytes_a]
+        self.name = [f",{i}" for i in range(max(len(self.bytes_a), len(self.bytes_b)))]
         self.known: dict[str, Aligned | None] = {}
 
-    def align(self, text: str, a: list[int], b: list[int]) -> Aligned | None:
+    def align(self, text: bytes, a: list[int], b: list[int]) -> Aligned | None:
         """Groups and links of one piece of text; None if the tokens of either side don't give its bytes."""
-        parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        if not b"".join(parts_a) == b"".join(parts_b) == text.encode():
+        bytes_a, bytes_b, name = self.bytes_a, self.bytes_b, self.name
+        if b"".join([bytes_a[i] for i in a]) != text or b"".join([bytes_b[i] for i in b]) != text:
             return None
-        groups, same, other = [], [], []
-        end_a = end_b = at_b = from_a = from_b = 0
-        for at_a, part in enumerate(parts_a, 1):
-            end_a += len(part)
-            while end_b < end_a:
-                end_b += len(parts_b[at_b])
-                at_b += 1
-            if end_a == end_b:
-                last_a, last_b = a[at_a - 1], b[at_b - 1]
-                groups.append(f"{','.join(map(str, a[from_a:at_a]))}|{','.join(map(str, b[from_b:at_b]))}")
+        groups, same, other = [], array("i"), array("q")
+        rest, ahead = iter(b), 0  # how many bytes the tokens of b are ahead
+        names_a = names_b = ""
+        for last_a in a:
+            ahead -= len(bytes_a[last_a])
+            names_a += name[last_a]
+            while ahead < 0:
+                last_b = next(rest)
+                ahead += len(bytes_b[last_b])
+                names_b += name[last_b]
+            if not ahead:
+                groups.append(f"{names_a[1:]}|{names_b[1:]}")
+                names_a = names_b = ""
                 if self.same[last_a] == last_b:
                     same.append(last_a)
                 else:
                     other.append(last_a * PAIR + last_b)
-                from_a, from_b = at_a, at_b
-        return Aligned(";".join(groups), np.array(same, np.int32).tobytes(), np.array(other, np.int64).tobytes(),
-                       len(a), len(b))
+        return Aligned(";".join(groups), same.tobytes(), other.tobytes(), len(a), len(b))
 
     def learn(self, pieces: list[str]) -> None:
         """Align pieces that are not known yet.
 
-        The second tokenizer puts a space before every text.  It takes the place of the piece's own, or is a token of
-        its own before a line feed.
+        The second tokenizer puts a space before every text.  It takes the place of the piece's own; other pieces are
+        encoded after a line feed, and both are tokens of their own.
         """
         all_a = self.a.encode_batch(pieces, add_special_tokens=False)
-        all_b = self.b.encode([piece.removeprefix(" ") for piece in pieces], num_threads=1)
+        all_b = self.b.encode([piece[1:] if piece[0] == " " else f"\n{piece}" for piece in pieces], num_threads=1)
         for piece, a, b in zip(pieces, all_a, all_b, strict=True):
             if piece == " ":
                 b = [self.b.piece_to_id(MARK)]
-            self.known[piece] = self.align(piece, a.ids, b if piece[0] == " " else b[1:])
+            self.known[piece] = self.align(piece.encode(), a.ids, b if piece[0] == " " else b[2:])
 
     def documents(self, texts: list[str]) -> list[list[Aligned] | None]:
         """The aligned pieces of each text with a space before it; None where the tokens don't give the text back."""
@@ -148,7 +158,15 @@ def read_models(byte_model: str | None, piece_model: str | None) -> tuple[str, b
         return definition.read(), model.read()
 
 
-def _lists(parts: list[bytes], kind: type) -> pa.ListArray:
+def joined(pieces: list[Aligned] | None) -> Aligned:
+    """A whole text from its pieces; without tokens if there are none."""
+    if not pieces:
+        return Aligned("", b"", b"", 0, 0)
+    groups, same, other, n_a, n_b = zip(*pieces, strict=True)
+    return Aligned(";".join(groups), b"".join(same), b"".join(other), sum(n_a), sum(n_b))
+
+
+def _lists(parts: Sequence[bytes], kind: type) -> pa.ListArray:
     """Lists of numbers from the bytes of each."""
     ends = np.cumsum([0, *map(len, parts)]) // np.dtype(kind).itemsize
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(parts), kind)))
@@ -171,14 +189,11 @@ def align_documents(docs: DataFrame, byte_model: str | None = None, piece_model:
         for batch in batches:
             for at in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
                 part = batch.slice(at, DOCUMENTS_AT_ONCE)
-                rows = [pieces or [] for pieces in both.documents(part.column("text").to_pylist())]
+                whole = [joined(pieces) for pieces in both.documents(part.column("text").to_pylist())]
+                groups, same, other, n_a, n_b = zip(*whole, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").cast(pa.int64()),
-                     pa.array([sum(piece.n_a for piece in pieces) for pieces in rows], pa.int64()),
-                     pa.array([sum(piece.n_b for piece in pieces) for pieces in rows], pa.int64()),
-                     pa.array([";".join([piece.groups for piece in pieces]) for pieces in rows], pa.string()),
-                     _lists([b"".join([piece.same for piece in pieces]) for pieces in rows], np.int32),
-                     _lists([b"".join([piece.other for piece in pieces]) for pieces in rows], np.int64)],
+                    [part.column("doc_id").cast(pa.int64()), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()),
+                     pa.array(groups, pa.string()), _lists(same, np.int32), _lists(other, np.int64)],
                     ["doc_id", "n_a", "n_b", "groups", "same", "other"])
 
     return docs.select("doc_id", "text").mapInArrow(
@@ -271,7 +286,7 @@ def align_and_score(docs: DataFrame, byte_model: str | None = None, piece_model:
     aligned = align_documents(docs, byte_model, piece_model).select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", digest.alias("groups_sha256"), "same", "other")
     return score_links(materialize(docs.sparkSession, aligned, "token_alignment", "documents"),
-                       aligner(definition, model).same)
+                       np.array(aligner(definition, model).same))
 
 
 def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
