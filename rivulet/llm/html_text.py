@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
-from os.path import commonprefix
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,7 +22,7 @@ from rivulet.llm.tables import read_table
 from rivulet.plans.io import materialize
 
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*+)>""",
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>""",
     re.DOTALL)
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 LETTERS = re.compile(r"[a-z]+")
@@ -46,13 +46,37 @@ ASIDE_WORDS = set("""ad ads advert advertisement banner breadcrumb breadcrumbs c
     disqus footer header login masthead menu modal nav navbar navigation newsletter notice notices pagination popup
     promo promoted related reply replies respond search share sharing sidebar social sponsor sponsored subscribe
     toolbar widget""".split())
+# Blocks and inline elements are left out only if their names say so plainly; in code, "comment" marks a comment of the code.
+SMALL_BLOCKS = BLOCKS - CONTAINERS - VOID - {"head"}
+ADVERT_WORDS = {"ad", "ads", "advert", "advertisement", "promo", "sponsored"}
+SMALL_ASIDE_WORDS = ADVERT_WORDS | {"comment", "comments", "cookie", "cookies", "newsletter"}
+INLINE = {"span", "small", "strong", "em", "b", "i", "ins", "label", "font"}
 # After these words the next one says what a layout has or lacks, as in "has-sidebar".
 STATE_WORDS = {"has", "hide", "no", "with", "without"}
 ARTICLE = re.compile(r"(?:^|/)(?:article|main)\b|\b(?:article|content|post|story|entry)\b")
 
 
+@dataclass(slots=True, eq=False)
+class Step:
+    """A container in the paths of a page; containers with the same path share it."""
+
+    name: str = ""
+    around: Step | None = None
+    inside: dict[str, Step] = field(default_factory=dict)
+
+    def enter(self, name: str) -> Step:
+        return self.inside.setdefault(name, Step(name, self))
+
+    def path(self) -> str:
+        steps, step = [], self
+        while step.around:
+            steps.append(step.name)
+            step = step.around
+        return "".join(f"/{name}" for name in reversed(steps))
+
+
 class Block(NamedTuple):
-    path: str
+    step: Step
     text: str
     plain: int  # characters outside links; 0 if they hold no word or the text is a copyright line
 
@@ -75,8 +99,8 @@ def _labels(rest: str) -> list[str]:
     return LETTERS.findall(" ".join("".join(found) for found in ATTRIBUTE.findall(rest)).lower()) if "=" in rest else []
 
 
-def _names_aside(labels: list[str]) -> bool:
-    return any(word in ASIDE_WORDS and before not in STATE_WORDS
+def _names_aside(labels: list[str], words: set[str] = ASIDE_WORDS) -> bool:
+    return any(word in words and before not in STATE_WORDS
                for before, word in zip(["", *labels], labels, strict=False))
 
 
@@ -102,101 +126,162 @@ def _mark_asides(boxes: list[Box]) -> None:
             box.doubtful and id(box) not in holders and box.held <= share * boxes[0].held)
 
 
-def read_blocks(page: str) -> list[Block]:
-    """Blocks of text outside menus, adverts and the like, each with the path of its container.
+class PageReader:
+    """Reads a page once from start to end and collects its blocks of text.
 
-    Unclosed elements end with the container around them.
+    Unclosed elements end with the container around them.  The work grows with the length of the page, however deep
+    its elements lie.
     """
-    blocks: list[tuple[Block, Box]] = []
-    boxes = [Box()]
-    stack: list[tuple[str, str, bool, Box]] = []  # tag, path, whether it is left out, innermost box
-    text: list[str] = []
-    plain, link, at = 0, 0, 0  # link: how many containers are open around the open link, and 1
-
-    def end_block() -> None:
-        nonlocal plain
-        words = " ".join(html.unescape("".join(text)).split()) if text else ""
+
+    def __init__(self):
+        self.blocks: list[tuple[Block, Box]] = []
+        self.boxes = [Box()]
+        self.root = Step()
+        # tag, path, whether it is left out, whether its path names an article, innermost box
+        self.stack: list[tuple[str, Step, bool, bool, Box]] = [("", self.root, False, False, self.boxes[0])]
+        self.open: Counter[str] = Counter()
+        self.text: list[str] = []
+        self.plain = 0
+        self.link = 0  # how many containers are open around the open link, and 1
+        self.muted, self.depth = "", 0  # a small element that is left out, and how many of its kind are open in it
+
+    def end_block(self) -> None:
+        words = " ".join(html.unescape("".join(self.text)).split()) if self.text else ""
         if words:
-            box = stack[-1][3] if stack else boxes[0]
+            _, step, _, _, box = self.stack[-1]
             if len(words) <= COPYRIGHT_LENGTH and COPYRIGHT.match(words):
-                plain = 0
-            blocks.append((Block(stack[-1][1] if stack else "", words, plain), box))
-            box.held += plain
-            box.own += plain
-        text.clear()
-        plain = 0
-
-    while at < len(page):
-        token = TOKEN.search(page, at)
-        piece = page[at:token.start() if token else len(page)]
-        if piece and not (stack and stack[-1][2]):
-            text.append(piece)
-            if not link and WORD.search(html.unescape(piece)):
-                plain += len(piece.strip())
-        if not token:
-            break
-        at = token.end()
-        tag = (token["tag"] or "").lower()
-        if tag in RAW and not token["close"]:
-            # a drawing can end in its own tag, and one without an end holds no text to skip
-            if tag != "svg" or not token["rest"].endswith("/"):
-                end = RAW_END[tag].search(page, at)
-                at = end.end() if end else at if tag == "svg" else len(page)
-        elif tag == "a":
-            link = len(stack) + 1 if not token["close"] and LINK.search(token["rest"]) else 0
-        elif tag == "br":
-            text.append(" ")
-        elif tag in BLOCKS or tag == "button":
-            end_block()
-            if token["close"]:
-                for depth in range(len(stack) - 1, -1, -1):
-                    if stack[depth][0] == tag:
-                        del stack[depth:]
-                        link = link if link <= depth + 1 else 0
-                        break
-            elif tag in CONTAINERS or tag in ASIDE_TAGS:
-                labels = _labels(token["rest"])
-                _, path, outside, box = stack[-1] if stack else ("", "", False, boxes[0])
-                step = ".".join([tag, *labels])
-                if not (outside := outside or tag in ASIDE_TAGS) and tag not in ("html", "body"):
-                    named = _names_aside(labels)
-                    element = tag in ("article", "main")
-                    doubtful = not element and (named or tag == "form" or tag == "header" and not ARTICLE.search(path))
-                    article = not named and (element or not box.named_aside and ARTICLE.search(step) is not None)
-                    if doubtful or article:
-                        box = Box(box, doubtful, named or box.named_aside, article)
-                        boxes.append(box)
-                stack.append((tag, f"{path}/{step}", outside, box))
-    end_block()
-    _mark_asides(boxes)
-    return [block for block, box in blocks if not box.aside]
-
-
-def best_path(blocks: list[Block]) -> tuple[str, float]:
-    """The innermost container that holds all text outside links, and how much that is.
+                self.plain = 0
+            self.blocks.append((Block(step, words, self.plain), box))
+            box.held += self.plain
+            box.own += self.plain
+        self.text.clear()
+        self.plain = 0
+
+    def read_text(self, piece: str) -> None:
+        if piece and not self.muted and not self.stack[-1][2]:
+            self.text.append(piece)
+            if not self.link and WORD.search(html.unescape(piece)):
+                self.plain += len(piece.strip())
+
+    def mute(self, tag: str, close: bool, rest: str) -> None:
+        """Start or end a small element that its name leaves out; a block also ends where the next one begins."""
+        if self.muted:
+            if tag == self.muted:
+                self.depth += -1 if close else 1
+            if not self.depth or tag in BLOCKS and (self.muted not in INLINE or close and tag in CONTAINERS):
+                self.muted = ""
+        if not self.muted and not close and (tag in SMALL_BLOCKS and _names_aside(_labels(rest), SMALL_ASIDE_WORDS)
+                                             or tag in INLINE and _names_aside(_labels(rest), ADVERT_WORDS)):
+            self.muted, self.depth = tag, 1
+
+    def close(self, tag: str) -> None:
+        while self.open[tag]:
+            closed = self.stack.pop()[0]
+            self.open[closed] -= 1
+            if closed == tag:
+                self.link = self.link if self.link <= len(self.stack) else 0
+                break
+
+    def enter(self, tag: str, rest: str) -> None:
+        labels = _labels(rest)
+        _, step, outside, in_article, box = self.stack[-1]
+        name = ".".join([tag, *labels])
+        if not (outside := outside or tag in ASIDE_TAGS) and tag not in ("html", "body"):
+            named = _names_aside(labels)
+            element = tag in ("article", "main")
+            doubtful = not element and (named or tag == "form" or tag == "header" and not in_article)
+            article = not named and (element or not box.named_aside and ARTICLE.search(name) is not None)
+            if doubtful or article:
+                box = Box(box, doubtful, named or box.named_aside, article)
+                self.boxes.append(box)
+        in_article = in_article or ARTICLE.search(f"/{name}") is not None
+        self.stack.append((tag, step.enter(name), outside, in_article, box))
+        self.open[tag] += 1
+
+    def read(self, page: str) -> list[Block]:
+        at, last_end, endless = 0, page.rfind(">"), set()
+        while at < len(page):
+            token = TOKEN.search(page, at) if at <= last_end else None
+            self.read_text(page[at:token.start() if token else len(page)])
+            if not token:
+                break
+            at = token.end()
+            tag, close, rest = (token["tag"] or "").lower(), bool(token["close"]), token["rest"] or ""
+            if tag in RAW and not close:
+                # a drawing can end in its own tag, and one without an end holds no text to skip
+                if tag != "svg" or not rest.endswith("/"):
+                    end = None if tag in endless else RAW_END[tag].search(page, at)
+                    if not end:
+                        endless.add(tag)
+                    at = end.end() if end else at if tag == "svg" else len(page)
+            elif tag == "a":
+                self.link = len(self.stack) if not close and LINK.search(rest) else 0
+            elif tag == "br":
+                self.text.append(" ")
+            elif tag in BLOCKS or tag == "button":
+                self.end_block()
+                self.mute(tag, close, rest)
+                if close:
+                    self.close(tag)
+                elif tag in CONTAINERS or tag in ASIDE_TAGS:
+                    self.enter(tag, rest)
+            elif tag in INLINE:
+                self.mute(tag, close, rest)
+        self.end_block()
+        _mark_asides(self.boxes)
+        return [block for block, box in self.blocks if not box.aside]
+
+
+def best_step(root: Step, blocks: list[Block]) -> Step:
+    """The innermost container that holds all text outside links.
 
     Lists of links and copyright lines around it are left out, unless an element that calls itself an article
     holds them too.  A page of nothing but links is taken whole.
     """
-    steps = commonprefix([b.path.split("/") for b in blocks if b.plain] or [b.path.split("/") for b in blocks])
-    named = [i for i, step in enumerate(steps) if ARTICLE.search(step)]
-    return "/".join(steps[:named[-1] + 1] if named else steps), float(sum(b.plain for b in blocks))
-
-
-def text_below(blocks: list[Block], path: str) -> str:
-    return " ".join(b.text for b in blocks if b.path == path or b.path.startswith(f"{path}/"))
+    steps = [root]
+    for step in steps:  # grows while it is read, outer steps first
+        steps.extend(step.inside.values())
+    held = Counter(id(block.step) for block in [b for b in blocks if b.plain] or blocks)
+    for step in reversed(steps[1:]):
+        held[id(step.around)] += held[id(step)]
+    step, everything, named = root, held[id(root)], None
+    while inner := [inner for inner in step.inside.values() if everything and held[id(inner)] == everything]:
+        step = inner[0]
+        if ARTICLE.search(step.name):
+            named = step
+    return named or step
+
+
+def text_below(root: Step, blocks: list[Block], path: str) -> str:
+    """The text of all blocks in the container with this path."""
+    step = root
+    for name in path.split("/")[1:]:
+        step = step.inside[name]
+    below, inner = {id(step)}, [step]
+    for step in inner:
+        inner.extend(step.inside.values())
+        below.add(id(step))
+    return " ".join(b.text for b in blocks if id(b.step) in below)
+
+
+def best_path(page: str) -> tuple[str, float]:
+    """The path of the page's best container, and how much text outside links the page has."""
+    reader = PageReader()
+    blocks = reader.read(page)
+    return best_step(reader.root, blocks).path(), float(sum(b.plain for b in blocks))
 
 
 def article_text(page: str, host_path: str | None) -> str:
     """The text below the host's path if that holds the page's own best path, else below the latter."""
-    blocks = read_blocks(page)
-    own = best_path(blocks)[0]
-    return text_below(blocks, host_path if host_path and f"{own}/".startswith(f"{host_path}/") else own)
+    reader = PageReader()
+    blocks = reader.read(page)
+    own = best_step(reader.root, blocks).path()
+    return text_below(reader.root, blocks, host_path if host_path and f"{own}/".startswith(f"{host_path}/") else own)
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        votes = [best_path(read_blocks(page or "")) for page in batch.column("html").to_pylist()]
+        votes = [best_path(page or "") for page in batch.column("html").to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array([v[0] for v in votes], pa.string()),
                                           pa.array([v[1] for v in votes], pa.float64())], ["host", "path", "score"])
 

@@ -20,8 +20,6 @@ from rivulet.session import run_folder
 
 SLOTS = 4096
 SHARDS = 16
-# Copies of a text stay in one slot unless together they hold more than this part of all bytes.
-HEAVY_PART = 64
 
 SLOT_MAP = T.StructType([T.StructField("virtual_slot", T.IntegerType()), T.StructField("shard", T.IntegerType())])
 
@@ -69,16 +67,16 @@ def store_map(spark: SparkSession, owner: dict[int, int], folder: str, version:
     return spark.read.schema(SLOT_MAP).parquet(path)
 
 
-def virtual_slots(rows: DataFrame, doc_id: Column, text_hash: Column, size: Column) -> DataFrame:
+def virtual_slots(rows: DataFrame, doc_id: Column, text_hash: Column, size: Column, shards: int = SHARDS) -> DataFrame:
     """``rows`` with the column ``virtual_slot``, 0 to SLOTS - 1.
 
-    Equal texts share a slot, and so a shard.  A text whose copies hold over 1/HEAVY_PART of all bytes
-    would unbalance the shards, so its copies hash by document; there are fewer than HEAVY_PART such texts.
+    Equal texts share a slot, and so a shard.  Only where the copies of a text are together larger than a whole shard
+    do they hash by document, as no shard can take them all; there are fewer than ``shards`` such texts.
     """
     named = rows.withColumn("_text", text_hash)
     copies = named.groupBy("_text").agg(F.sum(size).alias("_bytes"))
     total = rows.agg(F.sum(size)).first()[0] or 0
-    heavy = copies.where(F.col("_bytes") * HEAVY_PART > F.lit(total)).select("_text", F.lit(True).alias("_heavy"))
+    heavy = copies.where(F.col("_bytes") * shards > F.lit(total)).select("_text", F.lit(True).alias("_heavy"))
     key = F.when(F.col("_heavy"), F.xxhash64(doc_id, F.lit("slot"))).otherwise(F.xxhash64("_text"))
     return (named.join(F.broadcast(heavy), "_text", "left")
             .withColumn("virtual_slot", F.pmod(key, F.lit(SLOTS)).cast("int")).drop("_text", "_heavy"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,23 +21,37 @@ from pyspark.sql import DataFrame, SparkSession
 from rivulet.llm.tables import read_table
 
 RANKS = "byte_bpe_50k.tiktoken"
+# White space as the pattern has it.  The library can't match runs of many 100,000 characters, so long ones are cut out.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @functools.lru_cache(maxsize=2)
-def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The tokenizer of a rank file, and the number of bytes of each token."""
+def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, tiktoken.Encoding, np.ndarray]:
+    """The tokenizer of a rank file, one that takes a text as a single piece, and the number of bytes of each token."""
     pairs = [line.split() for line in ranks.splitlines() if line]
     table = {base64.b64decode(token): int(rank) for token, rank in pairs}
     sizes = np.zeros(max(table.values()) + 1, np.int64)
     sizes[list(table.values())] = [len(token) for token in table]
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={}), sizes
+    by_pattern, whole = (tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=table, special_tokens={})
+                         for pattern in (PATTERN, r"(?s:.+)"))
+    return by_pattern, whole, sizes
+
+
+def encode(text: str, ranks: bytes) -> list[int]:
+    """Token ids of a text.  A long run of white space is one piece, without its last character if a word follows."""
+    by_pattern, whole, _ = _encoding(ranks)
+    ids, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += by_pattern.encode_ordinary(text[at:run.start()]) + whole.encode_ordinary(text[run.start():end])
+        at = end
+    return ids + by_pattern.encode_ordinary(text[at:])
 
 
 def token_spans(text: str, ranks: bytes) -> tuple[np.ndarray, np.ndarray]:
     """First and last character of each token; a token inside a character has it as both."""
-    encoding, sizes = _encoding(ranks)
-    ends = np.cumsum(sizes[encoding.encode_ordinary(text)])
+    ends = np.cumsum(_encoding(ranks)[2][encode(text, ranks)])
     data = np.frombuffer(text.encode(), np.uint8)
     character = np.cumsum((data & 0xC0) != 0x80) - 1  # which character each byte belongs to
     return character[np.append(0, ends[:-1])[:len(ends)]], character[ends - 1]

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -249,3 +250,38 @@ def test_empty_tables(spark, folder):
                   exact_copies.document_copies, pieces.document_pieces, toxicity.document_toxicity, mixing.document_mix,
                   token_counts.document_token_counts, html_text.page_texts, sharding.document_shards):
         assert query(spark, os.path.join(folder, "none")).collect() == [], query
+
+
+def test_apostrophes_in_tags_and_small_asides():
+    # pages made up for the test
+    assert page_text("<article><p data-by=O'Brien>Two. It's here.</p></article>") == "Two. It's here."
+    assert page_text("<p data-by=O'Brien>Two. Its here.</p>") == "Two. Its here."
+    page = ("<article><h1>One.</h1><p class=advert>Buy<p>Two. <span class=ad>Buy <span>it</span></span> Three.</p>"
+            "<p id=comment-1>Me first!</p><pre>x <span class=comment># four</span></pre><ul><li class=ad>Buy<li>Five.</ul></article>")
+    assert page_text(page) == "One. Two. Three. x # four Five."
+
+
+def test_deep_pages_are_read():
+    for unclosed in ("<div>x ", "</section><div class=c>x ", "<a<", "<svg>x "):
+        assert len(page_text(unclosed * 30_000)) >= 30_000
+
+
+def test_equal_texts_share_a_shard(spark, tmp_path):
+    texts = [f"text {i} " * 9 for i in range(900)] + ["copied " * 10] * 45  # the copies hold 4% of all bytes
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sharding.document_shards(spark, str(tmp_path)).collect()
+    assert len({r.shard for r in rows if r.doc_id >= 900}) == 1
+    held = Counter()
+    for r in rows:
+        assert r["size"] == len(texts[r.doc_id]) + 1 and r.text_crc32 == zlib.crc32(texts[r.doc_id].encode())
+        held[r.shard] += r["size"]
+    assert max(held.values()) < 1.05 * min(held.values())
+
+
+def test_long_white_space_is_counted():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.RANKS), "rb") as file:
+        ranks = file.read()
+    library = token_counts._encoding(ranks)[0]
+    for text in ("a" + " " * 20_000 + "b", "a\n" + "\n" * 20_000, "\t" * 15_000 + " b " + " \n" * 9_000 + "\x1c" * 12_000):
+        assert token_counts.encode(text, ranks) == library.encode_ordinary(text)
+    assert token_counts.count_by_part(" " * 1_000_000, np.array([1_000_000]), ranks)[0] > 0
