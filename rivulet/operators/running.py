@@ -162,6 +162,18 @@ def expand_copies(df: DataFrame, positions: Sequence[str] = ()) -> DataFrame:
     return out.drop("_j", COPIES)
 
 
+def after_earlier(weighted: DataFrame, keys: Sequence[str], earlier: DataFrame, total: str) -> DataFrame:
+    """``weighted`` rows with one more row per key that stands for ``total`` rows before all of them.
+
+    ``weighted`` carries the columns of :func:`time_buckets` and COPIES.  A running sum of COPIES then goes on from the
+    totals of ``earlier``.  The added rows have ``_earlier`` true and nulls in other columns; drop them after the scan.
+    """
+    before_all = F.struct(F.lit(None).cast("bigint").alias("start"))
+    rows = earlier.select(*keys, F.col(total).alias(COPIES), F.lit(True).alias("_earlier"),
+                          key_struct(keys).alias("_k"), before_all.alias("_b"))
+    return weighted.unionByName(rows, allowMissingColumns=True)
+
+
 def running_count_of_copies(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                             bucket_col: str, name: str = "n",
                             bucket_ms: int = DEFAULT_BUCKET_MS,
