@@ -10,6 +10,7 @@ batches, never one row at a time:
 - :func:`aggregate_groups`: an accumulator (create, add, merge, result) whose
   partial results are built per input partition before the shuffle, so a hot
   key sends one accumulator per partition rather than all its rows;
+- :func:`aggregate_in_order`: the same for aggregates that depend on the order of rows;
 - :func:`process_windows` and :func:`cogroup_windows`: a function over all rows
   of a key and tumbling window (one input, or both sides of a co-group).
 
@@ -25,6 +26,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from itertools import groupby, islice
 
 import pandas as pd
 import pyarrow as pa
@@ -73,6 +75,10 @@ def reduce_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return df.groupBy(*keys).applyInArrow(run, df.schema)
 
 
+# Accumulators and result rows that a task sends on together.
+ROWS_AT_ONCE = 1000
+
+
 class Accumulator:
     """An incremental aggregate: ``create``, ``add`` a row, ``merge`` two, ``result``."""
 
@@ -121,6 +127,45 @@ def aggregate_groups(df: DataFrame, keys: Sequence[str], acc: Accumulator,
     return partials.groupBy(*key_list).applyInPandas(final, out_schema)
 
 
+def aggregate_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], part: Column, acc: Accumulator,
+                       result_schema: T.StructType) -> DataFrame:
+    """Aggregate the rows of each key in ``order`` with ``acc``, whose ``result`` gives any number of rows.
+
+    ``part`` is a number that rises along the order.  Rows are added part by part in separate tasks, which
+    hold a few accumulators at a time.  The accumulators of a key are then merged, earlier parts on the left, so ``merge`` must be
+    associative but need not commute.
+    """
+    key_list = list(keys)
+    key_fields = [df.schema[k] for k in key_list]
+    partial_schema = T.StructType([*key_fields, T.StructField("_part", T.LongType()), T.StructField("_acc", T.BinaryType())])
+    out_schema = T.StructType([*key_fields, *result_schema.fields])
+    partial_arrow, out_arrow = _arrow_schema(df, partial_schema), _arrow_schema(df, out_schema)
+
+    def groups(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[tuple[tuple, Iterator[dict]]]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        return groupby(rows, key=lambda row: tuple(row[name] for name in by))
+
+    def in_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(rows, ROWS_AT_ONCE)):
+            yield pa.RecordBatch.from_pylist(held, schema=schema)
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filled = ((key, reduce(acc.add, rows, acc.create())) for key, rows in groups(batches, [*key_list, "_part"]))
+        return in_batches((dict(zip(partial_schema.names, (*key, pickle.dumps(full)), strict=True))
+                           for key, full in filled), partial_arrow)
+
+    def final(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged = ((key, reduce(acc.merge, (pickle.loads(row["_acc"]) for row in rows)))
+                  for key, rows in groups(batches, key_list))
+        return in_batches(({**dict(zip(key_list, key, strict=True)), **row}
+                           for key, whole in merged for row in acc.result(whole)), out_arrow)
+
+    parts = df.withColumn("_part", part.cast("bigint"))
+    partials = (parts.repartition(*key_list, "_part").sortWithinPartitions(*key_list, "_part", *order)
+                .mapInArrow(partial, partial_schema))
+    return (partials.repartition(*key_list).sortWithinPartitions(*key_list, "_part").mapInArrow(final, out_schema))
+
+
 def _with_window(df: DataFrame, ms_col: str, size_ms: int) -> DataFrame:
     t = F.col(ms_col)
     start = t - F.pmod(t, F.lit(size_ms))

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.numbers import parse_long_strict
+from rivulet.operators.running import prefix_aggregate
 from rivulet.plans.io import write_split, write_table
-from rivulet.session import list_names, path_exists, run_folder
+from rivulet.session import run_folder
 from rivulet.sources.kafka import (
     decode_utf8,
     is_json_object,
@@ -26,6 +27,7 @@ from rivulet.sources.kafka import (
     select_topics,
 )
 from rivulet.sources.tables import read_table, stream_table
+from rivulet.streaming.keyed_table import KeyedTable
 from rivulet.streaming.runner import run_available_now
 from rivulet.streaming.sinks import latest_per_key, read_batches, read_output, write_batch
 
@@ -184,48 +186,63 @@ STATE_SCHEMA = ("table_name string, row_id bigint, user_name string, status stri
                 "amount double, ts_sec bigint, last_offset bigint, op string")
 
 
-def upsert_changes(records: DataFrame, snapshots: str, checkpoint: str) -> None:
-    """Merge the change records of a stream into the state snapshots below ``snapshots``.
+def state_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, STATE_SCHEMA, STATE_KEY)
 
-    Each micro-batch writes a new snapshot keyed by its batch id from the
-    previous snapshot, so a replayed batch rewrites the same snapshot and no
-    change is applied twice; a restart continues from the checkpointed offsets.
+
+def upsert_changes(records: DataFrame, state: str, checkpoint: str) -> None:
+    """Merge the change records of a stream into the keyed table at ``state``.
+
+    A micro-batch rewrites only the parts of the table that its rows fall into.  A replayed batch starts from the
+    state before it, so no change is applied twice; a restart continues from the checkpointed offsets.
     """
-    spark = records.sparkSession
-    empty = spark.createDataFrame([], STATE_SCHEMA)
+    table = state_table(records.sparkSession, state)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = _latest_snapshot(spark, snapshots, below=batch_id)
-        state = spark.read.parquet(previous) if previous else empty
         valid = _change_fields(once_per_message(batch)).where(F.col("reason").isNull())
-        write_batch(merge_changes(state, valid), snapshots, batch_id)
+        table.update(valid, batch_id, merge_changes)
 
     run_available_now(select_topics(records, topics=[CHANGE_TOPIC]), checkpoint, foreach_batch=merge)
 
 
-def current_state(spark: SparkSession, snapshots: str) -> DataFrame:
-    """Rows of the newest committed state snapshot that are not deleted (none before the first micro-batch)."""
-    final = _latest_snapshot(spark, snapshots, below=None)
-    state = spark.read.parquet(final) if final else spark.createDataFrame([], STATE_SCHEMA)
-    return state.where(F.col("op") != "delete").select(*STATE_COLUMNS)
+def current_state(spark: SparkSession, state: str) -> DataFrame:
+    """Rows of the current state that are not deleted (none before the first micro-batch)."""
+    return state_table(spark, state).read().where(F.col("op") != "delete").select(*STATE_COLUMNS)
 
 
 def kafka_change_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The change stream merged into a current-state table, one snapshot per micro-batch."""
+    """The change stream merged into a current-state table."""
     folder = run_folder(spark, "kafka_change_upsert")
-    snapshots = os.path.join(folder, "state")
-    upsert_changes(stream_table(spark, base_dir, "kafka_records"), snapshots,
-                   os.path.join(folder, "checkpoint"))
-    return current_state(spark, snapshots)
+    state = os.path.join(folder, "state")
+    upsert_changes(stream_table(spark, base_dir, "kafka_records"), state, os.path.join(folder, "checkpoint"))
+    return current_state(spark, state)
+
+
+# Offsets of a partition that are looked through together for the next change of a row.
+OFFSETS_AT_ONCE = 10_000
+
 
+def change_periods(changes: DataFrame) -> DataFrame:
+    """From when to when each status and amount of a source row held; ``valid_to`` is null where it still does.
 
-def _latest_snapshot(spark: SparkSession, snapshots: str, below: int | None) -> str | None:
-    """Path of the newest committed snapshot (with a batch id below ``below``)."""
-    ids = [int(name.split("=", 1)[1]) for name in list_names(spark, snapshots)
-           if name.startswith("batch_id=")
-           and path_exists(spark, os.path.join(snapshots, name, "_SUCCESS"))]
-    ids = [i for i in ids if below is None or i < below]
-    return os.path.join(snapshots, f"batch_id={max(ids)}") if ids else None
+    Every change but a delete opens a period that the row's next change closes.  The changes are scanned backwards, so
+    the next change is the smallest of those seen before.  That scan is split by ranges of offsets and carries the next change over
+    from later ranges; a row with most of all changes is spread over many tasks.
+    """
+    ordered = changes.select(
+        *CHANGE_COLUMNS, (-F.col("offset")).alias("_offset_back"), (-F.col("partition")).alias("_partition_back"))
+    following = {"_next": ("min", F.struct("offset", "partition", "ts_sec"))}
+    scanned = prefix_aggregate(ordered, STATE_KEY, ["_offset_back", "_partition_back"], "_offset_back", following,
+                               inclusive=False, bucket_ms=OFFSETS_AT_ONCE)
+    return scanned.where(F.col("op") != "delete").select(
+        "partition", "offset", "table_name", "row_id", "status", "amount", F.col("ts_sec").alias("valid_from"),
+        F.col("_next.ts_sec").alias("valid_to"))
+
+
+def change_history_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The history of every source row as periods, from the change records."""
+    # written first, as the scan reads its input in two branches and parsing is the larger part of the work
+    return change_periods(kafka_change_records_parse(spark, base_dir))
 
 
 # --- app-log page views --------------------------------------------------------------------
@@ -339,3 +356,8 @@ l AS (SELECT table_name, row_id,
 SELECT table_name, row_id, b.user_name, b.status, b.amount, b.ts_sec, b.last_offset
 FROM l WHERE b.op <> 'delete'
 """
+
+CHANGE_HISTORY_PERIODS_SQL = _CHANGES_SQL + """,
+n AS (SELECT *, lead(ts_sec) OVER (PARTITION BY table_name, row_id ORDER BY "offset", partition) AS valid_to FROM c)
+SELECT partition, "offset", table_name, row_id, status, amount, ts_sec AS valid_from, valid_to FROM n WHERE op <> 'delete'
+"""
