@@ -110,3 +110,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [st.getPath().getName() for st in fs.listStatus(hpath)]
+
+
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the data files directly below ``path``."""
+    return [name for name in list_names(spark, path) if not name.startswith(("_", "."))]
+
+
+def set_file_time(spark: SparkSession, path: str, time_ms: int) -> None:
+    """Set the time at which the file at ``path`` counts as written."""
+    fs, hpath = _filesystem(spark, path)
+    fs.setTimes(hpath, time_ms, -1)
