@@ -12,7 +12,8 @@ A document is the set of its word shingles.  Equal sets are one set from the sta
    that are not connected yet, and stops at those that connect them.  So a group of n copies
    gives about n links, and none is missed that would join two classes.
 
-Large groups are cut into chunks: pairs of chunks are separate tasks, and no task holds a whole group.
+Large groups are cut into chunks: pairs of chunks are separate tasks, and no task holds a whole group.  Chunks of one
+component are not paired.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ CHUNK = 1024
 # Bitmaps have at least four bits per shingle; sets of up to SMALLEST << class shingles are in a class.
 SMALLEST, CLASSES = 64, 10
 TEXTS_AT_ONCE = 256
+# The documents of one class are joined with its id in this many places.
+SPREAD = 8
 
 _FACTORS = constants(BANDS * ROWS, 4)
 _BAND = constants(BANDS, 5)
@@ -194,31 +197,64 @@ def _memberships(sets: DataFrame, bands: int, *more: str) -> DataFrame:
             .withColumn("key", F.xxhash64("key", "cell_class")))
 
 
-def _cells(sets: DataFrame, roots: DataFrame | None, bands: int, across_chunks: bool) -> DataFrame:
-    """Rows of the sets that share a key with a set of another component, sorted by cell for the trees.
-
-    A cell is a chunk of a key's group, or with ``across_chunks`` also each pair of its chunks.
-    """
+def _labelled_members(sets: DataFrame, roots: DataFrame | None, bands: int) -> DataFrame:
+    """A row for each key of each set, with the component that the set is in so far as ``label``."""
     labelled = sets.select("set_id", "n_shingles", "size_class", "keys")
     if roots is None:
         labelled = labelled.withColumn("label", F.col("set_id"))
     else:
         labelled = (labelled.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
                     .withColumn("label", F.coalesce("root", "set_id")))
-    members = _memberships(labelled, bands, "label")
+    return _memberships(labelled, bands, "label")
+
+
+def _chunks(rows: Column) -> Column:
+    return F.ceil(rows / CHUNK).cast("long")
+
+
+def _cells_by_chunk(members: DataFrame) -> DataFrame:
+    """Each key's group in cells of about CHUNK sets, where any two components meet in it."""
     groups = (members.groupBy("key")
               .agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("n"))
-              .where("low <> high")
-              .select("key", F.ceil(F.col("n") / CHUNK).cast("long").alias("chunks")))
-    chunks = F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)
+              .where("low <> high").select("key", _chunks(F.col("n")).alias("chunks")))
+    chunk = F.pmod(F.xxhash64("set_id", "key"), F.col("chunks"))
+    return members.join(groups, "key").select(
+        "set_id", "label", "cell_class", "n_shingles", F.xxhash64("key", chunk).alias("cell"), F.lit(0).alias("side"),
+        F.lit(False).alias("two_sided"))
+
+
+def _cells_of_all_pairs(members: DataFrame) -> DataFrame:
+    """Cells in which every two sets of a key's group meet that are of different components.
+
+    A component with many sets in a group has chunks of its own, which don't meet each other; all others share chunks.
+    So a group of n sets of one component and a few others gives about n rows, not all pairs of chunks.
+    """
+    counts = members.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n"))
+    large = F.col("n") >= CHUNK // 2
+    groups = (counts.groupBy("key")
+              .agg(F.min("label").alias("low"), F.max("label").alias("high"),
+                   _chunks(F.coalesce(F.sum(F.when(~large, F.col("n"))), F.lit(0))).alias("chunks"),
+                   F.collect_list(F.when(large, F.struct("label", _chunks(F.col("n")).alias("chunks")))).alias("large"))
+              .where("low <> high").drop("low", "high"))
+    shared = F.when(F.col("chunks") > 0, F.array(F.struct(F.lit(None).cast("long").alias("label"), F.col("chunks"))))
     placed = (members.join(groups, "key")
-              .withColumn("chunk", F.pmod(F.xxhash64("set_id", "key"), F.col("chunks")))
-              .withColumn("other", F.explode(chunks) if across_chunks else F.col("chunk")))
-    cells = placed.select(
+              .withColumn("own", F.filter("large", lambda part: part["label"] == F.col("label")))
+              .withColumn("alone", F.size("own") > 0)
+              .withColumn("chunk", F.pmod(F.xxhash64("set_id", "key"),
+                                          F.when(F.col("alone"), F.get("own", F.lit(0))["chunks"]).otherwise(F.col("chunks"))))
+              .withColumn("here", F.xxhash64(F.when(F.col("alone"), F.col("label")), "chunk"))
+              .withColumn("other", F.explode(F.concat(F.filter("large", lambda part: part["label"] != F.col("label")),
+                                                      F.coalesce(shared, F.array().cast("array<struct<label:long,chunks:long>>")))))
+              .withColumn("place", F.explode(F.sequence(F.lit(0).cast("long"), F.col("other.chunks") - 1)))
+              .withColumn("there", F.xxhash64("other.label", "place")))
+    return placed.select(
         "set_id", "label", "cell_class", "n_shingles",
-        F.xxhash64("key", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("cell"),
-        (F.col("chunk") > F.col("other")).cast("int").alias("side"),
-        (F.col("chunk") != F.col("other")).alias("two_sided"))
+        F.xxhash64("key", F.least("here", "there"), F.greatest("here", "there")).alias("cell"),
+        (F.col("here") > F.col("there")).cast("int").alias("side"), (F.col("here") != F.col("there")).alias("two_sided"))
+
+
+def _with_bitmaps(cells: DataFrame, sets: DataFrame) -> DataFrame:
+    """The cells' rows sorted for the trees."""
     return _by_cell(cells.join(sets.select("set_id", "bitmap"), "set_id"))
 
 
@@ -228,7 +264,8 @@ def _by_cell(rows: DataFrame) -> DataFrame:
 
 def _links_to_best(sets: DataFrame, roots: DataFrame | None, bands: int) -> DataFrame:
     """Links (a, b) between sets and their likeliest partners."""
-    pairs = _cells(sets, roots, bands, False).mapInArrow(_best_partners, "a long, b long").distinct()
+    pairs = _with_bitmaps(_cells_by_chunk(_labelled_members(sets, roots, bands)), sets).mapInArrow(
+        _best_partners, "a long, b long").distinct()
     hashes = sets.select("set_id", "hashes")
     both = pairs.join(hashes.toDF("a", "hashes_a"), "a").join(hashes.toDF("b", "hashes_b"), "b")
     return both.select("a", "b", "hashes_a", "hashes_b").mapInArrow(_verify, "a long, b long")
@@ -236,7 +273,7 @@ def _links_to_best(sets: DataFrame, roots: DataFrame | None, bands: int) -> Data
 
 def _remaining_links(sets: DataFrame, roots: DataFrame) -> DataFrame:
     """Links that connect components wherever any two of their sets are similar enough."""
-    cells = _cells(sets, roots, BANDS, True)
+    cells = _with_bitmaps(_cells_of_all_pairs(_labelled_members(sets, roots, BANDS)), sets)
     left = cells.mapInArrow(_with_partners, cells.schema)
     return _by_cell(left.join(sets.select("set_id", "hashes"), "set_id")).mapInArrow(_links, "a long, b long")
 
@@ -271,8 +308,10 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     rooted = (sketches.select("doc_id", "n_shingles", "set_id")
               .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("root", F.coalesce("root", "set_id")))
-    smallest = rooted.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("smallest"))
-    return (rooted.join(smallest, "root", "left")
+    smallest = rooted.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("smallest")).withColumn(
+        "salt", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return (rooted.withColumn("salt", F.pmod(F.xxhash64("doc_id", F.lit("class")), F.lit(SPREAD)).cast("int"))
+            .join(smallest, ["root", "salt"], "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("smallest"))
                     .otherwise(F.col("doc_id")).alias("component_id")))
 
