@@ -1,4 +1,4 @@
-"""How busy users are: a limit on their clicks, and how many are active at the same moment."""
+"""How busy users and pages are: a limit on clicks, users active at the same moment, sudden traffic, and returning users."""
 
 from __future__ import annotations
 
@@ -99,3 +99,61 @@ c AS (SELECT ms, ms - ms % 3600000 AS hour_start,
 SELECT hour_start, max(n) AS peak_users, min(ms) FILTER (WHERE n = top) AS peak_ms
 FROM (SELECT *, max(n) OVER (PARTITION BY hour_start) AS top FROM c) GROUP BY hour_start
 """
+
+
+# --- traffic and retention -----------------------------------------------------------------------------------------------
+
+MINUTE_MS = 60_000
+BASELINE_MINUTES = 60
+
+
+def page_traffic_alerts(spark: SparkSession, base_dir: str, least: int = 5) -> DataFrame:
+    """Minutes in which a page has far more clicks than in the hour before: above its mean by three standard deviations.
+
+    Clicks are counted by page and minute first, so a page has one row per minute however many clicks it gets.  Minutes
+    without clicks have no row and add nothing to the sums.
+    """
+    clicks = read_table(spark, base_dir, "click_log").where("url IS NOT NULL AND event_ms > 0").dropDuplicates(["click_id"])
+    minutes = clicks.groupBy("url", bucket_start("event_ms", MINUTE_MS).alias("minute_start")).agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("url").orderBy("minute_start").rangeBetween(-BASELINE_MINUTES * MINUTE_MS, -1)
+    # whole numbers wide enough for the squares of any count
+    n = F.col("n").cast("decimal(18,0)")
+    judged = minutes.select("url", "minute_start", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n_before"),
+                            F.coalesce(F.sum(n * n).over(before), F.lit(0)).cast("decimal(36,0)").alias("squares"))
+    above = (BASELINE_MINUTES * F.col("n") - F.col("n_before")).cast("decimal(18,0)")
+    earlier = F.col("n_before").cast("decimal(18,0)")
+    return judged.where((F.col("n") >= least) & (above > 0)
+                        & (above * above > 9 * (BASELINE_MINUTES * F.col("squares") - earlier * earlier))).drop("squares")
+
+
+PAGE_TRAFFIC_ALERTS_SQL = """
+WITH c AS (SELECT DISTINCT ON (click_id) * FROM click_log WHERE url IS NOT NULL AND event_ms > 0),
+m AS (SELECT url, event_ms - event_ms % 60000 AS minute_start, count(*) AS n FROM c GROUP BY ALL),
+b AS (SELECT *, coalesce(sum(n) OVER w, 0) AS s, coalesce(sum(n * n) OVER w, 0) AS q FROM m
+      WINDOW w AS (PARTITION BY url ORDER BY minute_start RANGE BETWEEN 3600000 PRECEDING AND 1 PRECEDING))
+SELECT url, minute_start, n, CAST(s AS BIGINT) AS n_before FROM b
+WHERE n >= 5 AND 60 * n > s AND (60 * n - s) * (60 * n - s) > 9 * (60 * q - s * s)
+"""
+
+
+def user_retention_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Of the users first seen on a day, how many click on each later day, and their share of all of them."""
+    clicks = read_table(spark, base_dir, "click_log").where("user_name IS NOT NULL AND event_ms > 0")
+    # the UTC day, whatever the session's time zone
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.expr("event_ms div 86400000").cast("int"))
+    # a user has at most as many days as the clicks span
+    users = clicks.groupBy("user_name").agg(F.collect_set(day).alias("days"))
+    active = users.select(F.array_min("days").alias("cohort_day"), F.explode("days").alias("day"))
+    counts = active.groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("days_after")).agg(
+        F.count(F.lit(1)).alias("n_users"))
+    everyone = F.max("n_users").over(Window.partitionBy("cohort_day"))  # all are there on the first day
+    return counts.select("cohort_day", "days_after", "n_users", (F.col("n_users") / everyone).alias("share"))
+
+
+USER_RETENTION_COHORTS_SQL = """
+WITH d AS (SELECT DISTINCT user_name, CAST(make_timestamp(event_ms * 1000) AS DATE) AS day
+           FROM click_log WHERE user_name IS NOT NULL AND event_ms > 0),
+f AS (SELECT *, min(day) OVER (PARTITION BY user_name) AS cohort_day FROM d),
+n AS (SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS days_after, count(*) AS n_users FROM f GROUP BY ALL)
+SELECT *, n_users / max(n_users) OVER (PARTITION BY cohort_day) AS share FROM n
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.numbers import parse_long_strict
@@ -245,6 +245,40 @@ def change_history_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     return change_periods(kafka_change_records_parse(spark, base_dir))
 
 
+def backlog_by_hour(changes: DataFrame) -> DataFrame:
+    """How many source rows stood in each status at the end of each hour with a change, and the sum of their amounts.
+
+    A row's state comes from its change with the largest offset among those timed before the end of the hour.  Its
+    changes are first reduced to one per hour.  Where the state changes, the old status loses the row and the new one gains it;
+    the gains and losses of all rows, added up by hour, give the backlog.
+    """
+    hours_of_row = changes.groupBy("row_id", (F.col("ts_sec") - F.pmod("ts_sec", F.lit(3600))).alias("hour_start")).agg(
+        F.max(F.struct("offset", "partition", (F.col("op") != "delete").alias("exists"), "status",
+                       F.coalesce("amount", F.lit(0.0)).cast("decimal(28,8)").alias("amount"))).alias("last"))
+    so_far = Window.partitionBy("row_id").orderBy("hour_start")
+    states = hours_of_row.select("row_id", "hour_start", F.max("last").over(so_far).alias("state"))
+    moves = states.select("hour_start", "state", F.lag("state").over(so_far).alias("old"))
+    sides = F.array(F.struct(F.lit(1).alias("by"), F.col("state").alias("of")), F.struct(F.lit(-1).alias("by"), F.col("old").alias("of")))
+    changed = moves.select("hour_start", F.explode(sides).alias("side")).where("side.of.exists").groupBy(
+        "hour_start", F.col("side.of.status").alias("status")).agg(
+        F.sum("side.by").alias("n"), F.sum(F.col("side.by") * F.col("side.of.amount")).alias("amount"))
+    # from here on there is a row for each hour and status at most
+    hours = states.select("hour_start").distinct().withColumn("number", F.row_number().over(Window.orderBy("hour_start")))
+    by_status = Window.partitionBy("status").orderBy("number")
+    held = changed.join(hours, "hour_start").select(
+        "status", "number", F.sum("n").over(by_status).alias("n_orders"), F.sum("amount").over(by_status).alias("amount"),
+        F.lead("number").over(by_status).alias("until")).where("n_orders > 0")
+    last = hours.agg(F.max("number").alias("last"))
+    lasting = held.join(F.broadcast(last), F.lit(True)).withColumn(
+        "number", F.explode(F.sequence("number", F.coalesce(F.col("until") - 1, "last"))))
+    return lasting.join(hours, "number").select("hour_start", "status", "n_orders", F.col("amount").cast("double").alias("amount"))
+
+
+def order_backlog_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders in each status, and their value, at the end of each hour, rebuilt from the change records."""
+    return backlog_by_hour(kafka_change_records_parse(spark, base_dir).where("table_name = 'order_info'"))
+
+
 # --- app-log page views --------------------------------------------------------------------
 
 def _page_view_fields(records: DataFrame) -> DataFrame:
@@ -361,3 +395,12 @@ CHANGE_HISTORY_PERIODS_SQL = _CHANGES_SQL + """,
 n AS (SELECT *, lead(ts_sec) OVER (PARTITION BY table_name, row_id ORDER BY "offset", partition) AS valid_to FROM c)
 SELECT partition, "offset", table_name, row_id, status, amount, ts_sec AS valid_from, valid_to FROM n WHERE op <> 'delete'
 """
+
+ORDER_BACKLOG_BY_HOUR_SQL = _CHANGES_SQL + """,
+o AS (SELECT *, ts_sec - ts_sec % 3600 AS hour_start FROM c WHERE table_name = 'order_info'),
+h AS (SELECT DISTINCT hour_start FROM o),
+s AS (SELECT h.hour_start, row_id, arg_max({'op': op, 'status': status, 'amount': amount}, ("offset", partition)) AS b
+      FROM h JOIN o ON o.hour_start <= h.hour_start GROUP BY h.hour_start, row_id)
+SELECT hour_start, b.status AS status, count(*) AS n_orders, sum(coalesce(b.amount, 0)) AS amount
+FROM s WHERE b.op <> 'delete' GROUP BY ALL
+"""

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import types as T
 
 from rivulet.operators.udfs import Accumulator
-from rivulet.plans import click_activity, click_paths, kafka
+from rivulet.plans import click_activity, click_paths, kafka, revenue
 from rivulet.sources.tables import SCHEMAS, read_table
 from tests.oracle import assert_same, duck
 
@@ -27,10 +27,14 @@ def clicks_by_user(spark, folder, order, *needed):
     return {user: sorted(rows, key=lambda r: (r[order], r.click_id)) for user, rows in users.items()}
 
 
-def test_peak_and_history_equal_sql(spark, folder):
+def test_jobs_equal_sql(spark, folder):
     con = duck(folder)
     assert_same(click_activity.peak_active_users(spark, folder), con, click_activity.PEAK_ACTIVE_USERS_SQL)
     assert_same(kafka.change_history_periods(spark, folder), con, kafka.CHANGE_HISTORY_PERIODS_SQL)
+    assert_same(kafka.order_backlog_by_hour(spark, folder), con, kafka.ORDER_BACKLOG_BY_HOUR_SQL)
+    assert_same(click_activity.page_traffic_alerts(spark, folder), con, click_activity.PAGE_TRAFFIC_ALERTS_SQL)
+    assert_same(click_activity.user_retention_cohorts(spark, folder), con, click_activity.USER_RETENTION_COHORTS_SQL)
+    assert_same(revenue.hourly_revenue_revisions(spark, folder), con, revenue.HOURLY_REVENUE_REVISIONS_SQL)
 
 
 def test_peak_in_hours_without_a_click(spark):
