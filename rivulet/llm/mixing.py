@@ -148,14 +148,22 @@ def mix_sources(docs: DataFrame) -> DataFrame:
 def apply_mix(spark: SparkSession, docs: DataFrame, folder: str | None = None) -> DataFrame:
     """The mixed documents: each row of ``docs`` as often as the mix takes it, with the columns unchanged.
 
-    Rows are found again by a hash of id and text, so they should be distinct in the two, as after the removal
-    of exact copies.
+    Rows are found again by a hash of all columns.  Equal rows share what the mix takes of them together.
     """
-    key = F.xxhash64("doc_id", "text", F.lit("row"))
-    mixed = mix_sources(docs.select("doc_id", "source", "text", key.alias("row_key"))).where("taken > 0")
-    times = mixed.select("row_key", F.sequence(F.lit(1), (F.col("taken") / F.col("size")).cast("int")).alias("times"))
+    key = F.xxhash64(*docs.columns, F.lit("row"))
+    taken = F.when(F.col("size") > 0, F.expr("taken div size")).otherwise(F.lit(0))
+    shares = (mix_sources(docs.select("doc_id", "source", "text", key.alias("row_key"))).groupBy("row_key")
+              .agg(F.sum(taken).alias("times"), F.count(F.lit(1)).alias("rows")).where("times > 0"))
+    shares = materialize(spark, shares.selectExpr("row_key", "times div rows AS each", "times % rows AS more"), "source_mix", "shares")
     rows = docs.select(F.struct("*").alias("row"), key.alias("row_key"))
-    return rows.join(times, "row_key").select("row", F.explode("times")).select("row.*")
+
+    def repeated(found: DataFrame, times: str) -> DataFrame:
+        return found.select("row", F.explode(F.sequence(F.lit(1), F.col(times).cast("int")))).select("row.*")
+
+    evenly = repeated(rows.join(shares.where("each > 0"), "row_key"), "each")
+    # only equal rows that can't share evenly have more
+    uneven = rows.join(shares.where("more > 0"), "row_key").groupBy("row_key", "more").agg(F.any_value("row").alias("row"))
+    return evenly.unionByName(repeated(uneven, "more"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
