@@ -18,6 +18,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -44,9 +45,11 @@ PIECE = re.compile(f" ?[{LETTERS}]++(?=[\x00-@[-`{{-\x7f]|\\Z)|[{SPACE}]*+[^{SPA
 # What a piece of the second model may be for this to change nothing.
 WITHIN_CUTS = re.compile(f"\n|{MARK}*(?:[{LETTERS}]+|[^{LETTERS}{MARK}\n]+)|{MARK}+")
 # Pieces that a worker remembers before it starts anew, and the longest of them.
-REMEMBERED = 300_000
+REMEMBERED = 250_000
 LONGEST_REMEMBERED = 48
-DOCUMENTS_AT_ONCE = 500
+DOCUMENTS_AT_ONCE = 100
+# Pieces encoded together; the library's answers take far more memory than the ids in them.
+PIECES_AT_ONCE = 2000
 # A pair with at least this part of all links outside the fast path is frequent, so there are no more such pairs than that.
 FREQUENT_PART = 1 << 18
 # An id pair (a, b) as one number is a * PAIR + b.
@@ -138,7 +141,9 @@ class Aligner:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = {piece for pieces in split for piece in pieces if piece not in self.known}
-        self.learn(list(new))
+        unknown = iter(new)
+        while pieces := list(islice(unknown, PIECES_AT_ONCE)):
+            self.learn(pieces)
         found = [list(map(self.known.__getitem__, pieces)) for pieces in split]
         for piece in new:
             if len(piece) > LONGEST_REMEMBERED:
