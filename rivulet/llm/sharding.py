@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from rivulet.llm.numbering import number_rows
 from rivulet.llm.tables import read_table
@@ -21,7 +21,7 @@ from rivulet.session import run_folder
 SLOTS = 4096
 SHARDS = 16
 
-SLOT_MAP = T.StructType([T.StructField("virtual_slot", T.IntegerType()), T.StructField("shard", T.IntegerType())])
+SLOT_MAP = StructType([StructField("virtual_slot", IntegerType()), StructField("shard", IntegerType())])
 
 
 def assign_slots(weights: dict[int, int], shards: int) -> dict[int, int]:
@@ -60,6 +60,12 @@ def rebalance(owner: dict[int, int], weights: dict[int, int], shards: int) -> di
         loads[light] += weights[slot]
 
 
+def slot_bytes(slotted: DataFrame) -> dict[int, int]:
+    """Bytes of each slot in ``slotted`` (virtual_slot, size); at most SLOTS numbers."""
+    sizes = slotted.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"))
+    return {row.virtual_slot: row.bytes for row in sizes.collect()}
+
+
 def store_map(spark: SparkSession, owner: dict[int, int], folder: str, version: int) -> DataFrame:
     """Write version ``version`` of a slot map below ``folder`` and return it as a table."""
     path = os.path.join(folder, f"version={version}")
@@ -67,6 +73,27 @@ def store_map(spark: SparkSession, owner: dict[int, int], folder: str, version:
     return spark.read.schema(SLOT_MAP).parquet(path)
 
 
+def latest_map(spark: SparkSession, folder: str) -> tuple[int, dict[int, int]]:
+    """The number of the latest version below ``folder``, and its map."""
+    stored = spark.read.schema(StructType([*SLOT_MAP, StructField("version", IntegerType())])).parquet(folder)
+    version = stored.agg(F.max("version")).first()[0]
+    return version, {row.virtual_slot: row.shard for row in stored.where(F.col("version") == version).collect()}
+
+
+def edit_map(slotted: DataFrame, folder: str, shards: int = SHARDS) -> DataFrame:
+    """Write and return the next version of the map below ``folder``, made even for the rows of ``slotted``.
+
+    Slots that held nothing before are dealt over the shards first.  ``shards`` may be more than before, not fewer.
+    """
+    spark = slotted.sparkSession
+    version, owner = latest_map(spark, folder)
+    if shards <= max(owner.values(), default=-1):
+        raise ValueError(f"the map already uses more than {shards} shards")
+    weights = slot_bytes(slotted)
+    owner = {slot: slot % shards for slot in weights} | owner
+    return store_map(spark, rebalance(owner, weights, shards), folder, version + 1)
+
+
 def virtual_slots(rows: DataFrame, doc_id: Column, text_hash: Column, size: Column, shards: int = SHARDS) -> DataFrame:
     """``rows`` with the column ``virtual_slot``, 0 to SLOTS - 1.
 
@@ -93,9 +120,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     sized = docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
                         F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), F.xxhash64(text).alias("text_hash"))
     slotted = virtual_slots(sized, F.col("doc_id"), F.col("text_hash"), F.col("size")).drop("text_hash")
-    weights = {r.virtual_slot: r.bytes for r in
-               slotted.groupBy("virtual_slot").agg(F.sum("size").alias("bytes")).collect()}
-    slot_map = store_map(spark, assign_slots(weights, SHARDS), run_folder(spark, "shards"), 1)
+    slot_map = store_map(spark, assign_slots(slot_bytes(slotted), SHARDS), run_folder(spark, "shards"), 1)
     sharded = slotted.join(F.broadcast(slot_map), "virtual_slot")
     order = F.xxhash64("doc_id", "text_crc32", F.lit("place"))
     return number_rows(sharded, ["shard"], order, "slot").select(
