@@ -28,7 +28,7 @@ MARK = "▁"
 # No piece joins these letters with other characters, so words are cut there and fewer of them are distinct.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 # Words that a worker remembers; beyond that it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 LONGEST_REMEMBERED = 48
 DOCUMENTS_AT_ONCE = 500
 # Up to this length only the prefixes that a word needs are looked at, by recursion; beyond it all are, in order.
@@ -174,6 +174,9 @@ def encode_documents(docs: DataFrame, model_file: str | None = None) -> DataFram
                     [part.column("doc_id").cast(pa.int64()), pc.list_value_length(ids).cast(pa.int64()), ids,
                      pa.array(same, pa.bool_())],
                     ["doc_id", "n_tokens", "token_ids", "round_trip"])
+        # a worker that waits for other tasks keeps no more than the model
+        pieces.known.clear()
+        pieces.follows.clear()
 
     return docs.select("doc_id", "text").mapInArrow(
         encode, "doc_id long, n_tokens long, token_ids array<int>, round_trip boolean")

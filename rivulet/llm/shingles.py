@@ -9,7 +9,7 @@ import numpy as np
 MIX_1, MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 STEP = 0x9E3779B97F4A7C15
 # Bytes hashed at once; longer inputs are cut at white space.
-BLOCK = 1 << 21
+BLOCK = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:
