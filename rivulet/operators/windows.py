@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -81,13 +81,31 @@ def window_counts(df: DataFrame, keys: Sequence[str], ms_col: str, size_ms: int,
     """
     if slide_ms and size_ms % slide_ms == 0 and not df.isStreaming:
         slides = window_counts(df, keys, ms_col, slide_ms, offset_ms=offset_ms, count_name="_n")
-        timed = with_event_time(slides, "window_start", "_time").drop("window_start", "window_end")
-        return window_aggregate(timed, keys, "_time", size_ms, [F.sum("_n").alias(count_name)], slide_ms, offset_ms)
+        return _add_up_slides(slides, keys, size_ms, slide_ms, count_name)
     timed = with_event_time(df, ms_col, "_time", watermark_ms)
     return window_aggregate(timed, keys, "_time", size_ms,
                             [F.count(F.lit(1)).alias(count_name)], slide_ms, offset_ms)
 
 
+def _add_up_slides(slides: DataFrame, keys: Sequence[str], size_ms: int, slide_ms: int, count_name: str) -> DataFrame:
+    """Counts of the sliding windows from those of their slides (keys, window_start, _n).
+
+    The slides of a key are read in order of time.  Each gives the windows that it is the first to fill, with the
+    counts of the slides after it that they reach.  So a task sorts slides, a few for each window's size, and never
+    holds a table of all its windows.
+    """
+    in_time = Window.partitionBy(*keys).orderBy("window_start")
+    reached = F.collect_list(F.struct("window_start", "_n")).over(in_time.rangeBetween(0, size_ms - slide_ms))
+    before = F.lag("window_start").over(in_time)
+    first = F.greatest(F.col("window_start") - size_ms, before) + slide_ms
+    windows = slides.select(*keys, "window_start", reached.alias("_reached"), first.alias("_first")).select(
+        *keys, "_reached", F.explode(F.sequence("_first", "window_start", F.lit(slide_ms).cast("bigint"))).alias("window_start"))
+    end = F.col("window_start") + size_ms
+    n = F.aggregate("_reached", F.lit(0).cast("bigint"),
+                    lambda total, slide: total + F.when(slide["window_start"] < end, slide["_n"]).otherwise(0))
+    return windows.select(*keys, "window_start", end.alias("window_end"), n.alias(count_name))
+
+
 def global_window_counts(df: DataFrame, keys: Sequence[str], count_name: str = "n") -> DataFrame:
     """One endless window per key: the rows of each key, emitted when the input ends."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
