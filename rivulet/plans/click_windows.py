@@ -228,7 +228,8 @@ def session_window_dynamic_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     url = F.col("url")
     long_gap = url.startswith(LONG_GAP_PREFIXES[0]) | url.startswith(LONG_GAP_PREFIXES[1])
     gap = F.when(long_gap, F.lit(LONG_GAP_MS)).otherwise(F.lit(SHORT_GAP_MS)).cast("bigint")
-    return session_counts(_clicks(spark, base_dir), USER, "event_ms", gap, tiebreak=["click_id"])
+    return session_counts(_clicks(spark, base_dir), USER, "event_ms", gap, tiebreak=["click_id"],
+                          least_gap=SHORT_GAP_MS)
 
 
 SESSION_WINDOW_DYNAMIC_GAP_SQL = """
