@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.events import shown
 from rivulet.operators.joins import cogroup_ids, interval_join, latest_before, window_join
-from rivulet.operators.sessions import assign_sessions
+from rivulet.operators.sessions import merge_sessions
 from rivulet.operators.transforms import connect, union_all
 from rivulet.operators.windows import with_event_time
 from rivulet.plans.io import materialize
@@ -381,12 +381,14 @@ def user_session_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     run and read by both later steps.
     """
     clicks = _clicks(spark, base_dir).where(F.col("user_name").isNotNull() & F.col("event_ms").isNotNull())
-    sessions = materialize(spark, assign_sessions(
-        clicks, ["user_name"], "event_ms", FUNNEL_GAP_MS, ["click_id"]).groupBy(
-        "user_name", "session_start").agg(
-        F.max("event_ms").alias("last_ms"),
-        F.max(F.coalesce(F.col("url").startswith(CART_PREFIX), F.lit(False))).alias("cart"),
-        F.max(F.coalesce(F.col("url").startswith(CHECKOUT_PREFIX), F.lit(False))).alias("checkout")),
+    visits = clicks.select(
+        "user_name", F.col("event_ms").alias("session_start"), (F.col("event_ms") + FUNNEL_GAP_MS).alias("_until"),
+        F.col("event_ms").alias("last_ms"),
+        F.coalesce(F.col("url").startswith(CART_PREFIX), F.lit(False)).alias("cart"),
+        F.coalesce(F.col("url").startswith(CHECKOUT_PREFIX), F.lit(False)).alias("checkout"))
+    sessions = materialize(spark, merge_sessions(
+        visits, ["user_name"], "session_start", "_until",
+        [F.max(c).alias(c) for c in ("last_ms", "cart", "checkout")], least_ms=FUNNEL_GAP_MS).drop("_until"),
         "user_session_funnel", "sessions")
     purchases = (_purchases(spark, base_dir).where(F.col("user_name").isNotNull())
                  .select("user_name", "event_ms"))
