@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.operators.running import prefix_aggregate
-from rivulet.operators.sessions import assign_sessions
+from rivulet.operators.sessions import in_sessions
 from rivulet.operators.udfs import Accumulator, aggregate_in_order
 from rivulet.plans.io import materialize
 from rivulet.sources.tables import read_table
@@ -18,9 +18,8 @@ EVENT_ORDER = ["event_ms", "click_id"]
 
 
 def _complete_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clicks with a user, a page and a time, each id once."""
-    clicks = read_table(spark, base_dir, "click_log").select("click_id", "user_name", "url", "event_ms")
-    return clicks.dropna().dropDuplicates(["click_id"])
+    """Clicks with a user, a page and a time; redelivered ones are repeated."""
+    return read_table(spark, base_dir, "click_log").select("click_id", "user_name", "url", "event_ms").dropna()
 
 
 # --- rank of pages -------------------------------------------------------------------------------------------------------
@@ -84,7 +83,7 @@ def rank_pages(pages: DataFrame, links: DataFrame, damping: float = 0.85, tolera
 
 def page_navigation_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pages by how much browsing flows to them."""
-    clicks = materialize(spark, _complete_clicks(spark, base_dir), "page_rank", "clicks")
+    clicks = materialize(spark, _complete_clicks(spark, base_dir).dropDuplicates(["click_id"]), "page_rank", "clicks")
     return rank_pages(clicks.select("url").distinct(), page_links(clicks))
 
 
@@ -142,11 +141,13 @@ def paths_in_visits(clicks: DataFrame, paths: Accumulator, result: T.StructType,
 
     A visit ends after ``idle_ms`` without a click.  ``clicks`` has user_name, event_ms, click_id and url; rows reach the
     aggregate with these, the visit's start and ``page``, the url up to its query; with ``pages``, only rows of those.
-    Long visits are aggregated in parts.
+    Long visits are aggregated in parts.  Each click id counts once; a repeated click changes no visit, so only the rows
+    that reach the aggregate are compared.
     """
-    visits = assign_sessions(clicks, ["user_name"], "event_ms", idle_ms, ["click_id"]).drop("_end").withColumn(
-        "page", F.substring_index("url", "?", 1))
-    visits = visits.where(F.col("page").isin(list(pages))) if pages else visits
+    wanted = clicks.withColumn("page", F.substring_index("url", "?", 1))
+    wanted = wanted.where(F.col("page").isin(list(pages))) if pages else wanted
+    visits = in_sessions(wanted.dropDuplicates(["click_id"]), clicks.where(F.col("event_ms").isNotNull()), ["user_name"],
+                         "event_ms", idle_ms)
     return aggregate_in_order(visits, ["user_name", "session_start"], EVENT_ORDER, F.floor(F.col("event_ms") / part_ms),
                               paths, result)
 
