@@ -10,6 +10,9 @@ time bucket of the ordering column:
    buckets, the combined value of all earlier buckets of the key;
 3. the two are joined on (key, bucket) and combined.
 
+Steps 1 and 2 read one shuffle of the rows.  It is sorted by a hash of key and bucket first,
+as Spark compares whole numbers much faster than keys of text.
+
 Step 2 has one row per key and bucket, so its size is bounded by the time span
 over the bucket width, not by the data.  Counts and sums add, maxima and minima
 take the larger or smaller value; all are associative, so the result equals the
@@ -32,7 +35,7 @@ from pyspark.sql.group import GroupedData
 
 from rivulet.operators.transforms import count_up
 
-DEFAULT_BUCKET_MS = 10_000
+DEFAULT_BUCKET_MS = 600_000
 # Column with the number of copies that a collapsed row stands for.
 COPIES = "_copies"
 
@@ -69,10 +72,11 @@ def _carry(totals: DataFrame, kinds: Mapping[str, str], span_ms: int | None) ->
     With ``span_ms`` the buckets of one span are combined first, then the spans.
     """
     def earlier(df: DataFrame, part: list[str], order: str, prefix: str) -> DataFrame:
-        window = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        df = df.withColumn("_p", F.xxhash64(*part))
+        window = Window.partitionBy("_p", *part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         for name, kind in kinds.items():
             df = df.withColumn(f"{prefix}_{name}", _CARRY[kind](f"_tot_{name}").over(window))
-        return df.drop(*[f"_tot_{name}" for name in kinds])
+        return df.drop("_p", *[f"_tot_{name}" for name in kinds])
 
     if span_ms is None:
         return earlier(totals, ["_k"], "_b", "_bef")
@@ -108,24 +112,39 @@ def prefix_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
             raise ValueError(f"unsupported running aggregate: {kind}")
 
     staged = df if {"_k", "_b"} <= set(df.columns) else time_buckets(df, keys, bucket_col, bucket_ms)
+    place = ["_h", "_k", "_b"]
+    hashed = F.xxhash64("_k", "_b")
+    staged = staged.repartition(hashed, "_k", "_b").withColumn("_h", hashed)
+    every_column = _reference(staged)
     for name, (_, expr) in specs.items():
         staged = staged.withColumn(f"_in_{name}", expr)
 
-    local_frame = (Window.partitionBy("_k", "_b").orderBy(*order)
+    local_frame = (Window.partitionBy(*place).orderBy(*order)
                    .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
     local = staged
     for name, (kind, _) in specs.items():
         local = local.withColumn(f"_loc_{name}", _LOCAL[kind](f"_in_{name}").over(local_frame))
 
-    totals = with_rows_counted(staged.groupBy("_k", "_b"), staged, [
+    totals = staged.groupBy(*place).agg(every_column.alias("_any"), *[
         _LOCAL[kind](f"_in_{name}").alias(f"_tot_{name}") for name, (kind, _) in specs.items()])
+    totals = totals.where(F.col("_any").isNotNull()).drop("_any")
     carry = _carry(totals, {name: kind for name, (kind, _) in specs.items()},
                    carry_span and carry_span * bucket_ms)
 
-    joined = local.join(carry, ["_k", "_b"], "left")
+    joined = local.join(carry, place, "left")
     for name, (kind, _) in specs.items():
         joined = joined.withColumn(name, _combine(kind, F.col(f"_bef_{name}"), F.col(f"_loc_{name}")))
-    return joined.drop("_k", "_b", *[f"_{p}_{n}" for n in specs for p in ("in", "loc", "bef")])
+    return joined.drop(*place, *[f"_{p}_{n}" for n in specs for p in ("in", "loc", "bef")])
+
+
+def _reference(rows: DataFrame) -> Column:
+    """An aggregate, never null, that needs every column of ``rows``.
+
+    Spark leaves unused columns out of a branch, and would then shuffle the rows once more for it
+    instead of sharing the shuffle of the other branch.
+    """
+    hashed = [f.name for f in rows.schema if not any(t in f.dataType.simpleString() for t in ("map<", "variant"))]
+    return F.max(F.xxhash64(*hashed))
 
 
 def with_rows_counted(grouped: GroupedData, rows: DataFrame, aggs: Sequence[Column]) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from rivulet.operators.joins import latest_before
 from rivulet.operators.sessions import in_sessions, merge_sessions, session_counts
 from rivulet.operators.windows import window_counts
 
@@ -53,3 +54,17 @@ def test_sliding_windows_add_up_slides_without_grouping_windows(spark):
             want[r.k, start, start + 50] = want.get((r.k, start, start + 50), 0) + 1
     rows = got.collect()
     assert len(rows) == len(want) and {(r.k, r.window_start, r.window_end): r.n for r in rows} == want
+
+
+def row_shuffles(df):
+    """Shuffles written by a finished query, without those that another branch reads again."""
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return [line for line in final.splitlines() if "- Exchange hashpartitioning" in line]
+
+
+def test_running_scan_shares_one_shuffle_of_the_rows(spark):
+    """One shuffle unites copies, one serves both the scan and the totals of its buckets, one carries the totals on."""
+    df = clicks(spark).where("t IS NOT NULL")
+    latest = latest_before(df, df.select("k", "t", F.col("id").alias("other")), ["k"], "t", F.struct("t", "other"))
+    assert len(row_shuffles(latest)) == 3
