@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from rivulet.operators.joins import latest_before
+from rivulet.operators.running import running_count_of_copies
 from rivulet.operators.sessions import in_sessions, merge_sessions, session_counts
 from rivulet.operators.windows import window_counts
 
@@ -66,5 +67,6 @@ def row_shuffles(df):
 def test_running_scan_shares_one_shuffle_of_the_rows(spark):
     """One shuffle unites copies, one serves both the scan and the totals of its buckets, one carries the totals on."""
     df = clicks(spark).where("t IS NOT NULL")
+    assert len(row_shuffles(running_count_of_copies(df, ["k"], ["t", "id"], "t", maxima=["id"]))) == 3
     latest = latest_before(df, df.select("k", "t", F.col("id").alias("other")), ["k"], "t", F.struct("t", "other"))
     assert len(row_shuffles(latest)) == 3
