@@ -123,22 +123,26 @@ def latest_before(probes: DataFrame, candidates: DataFrame, keys: Sequence[str],
     count as earlier, unless ``probe_first``.  Adds ``latest`` to the probes
     (null when there is none, or when the probe has no time).
     """
-    probe_type = T.StructType(probes.schema.fields)
+    # the time is a column of both sides already
+    others = [c for c in probes.columns if c != ms_col]
+    probe_type = T.StructType([probes.schema[c] for c in others])
+    is_probe = 0 if probe_first else 1
     value_type = candidates.select(value.alias("_v")).schema["_v"].dataType
     cand = candidates.where(F.col(ms_col).isNotNull()).select(
-        *keys, F.col(ms_col).alias("_t"), F.lit(1 if probe_first else 0).alias("_o"),
+        *keys, F.col(ms_col).alias("_t"), F.lit(1 - is_probe).alias("_o"),
         value.alias("_v"), F.lit(None).cast(probe_type).alias("_probe"))
     prob = probes.where(F.col(ms_col).isNotNull()).select(
-        *keys, F.col(ms_col).alias("_t"), F.lit(0 if probe_first else 1).alias("_o"),
+        *keys, F.col(ms_col).alias("_t"), F.lit(is_probe).alias("_o"),
         F.lit(None).cast(value_type).alias("_v"),
-        F.struct(*[F.col(c) for c in probes.columns]).alias("_probe"))
+        F.struct(*[F.col(c) for c in others]).alias("_probe"))
     both = time_buckets(cand.unionByName(prob), keys, "_t", bucket_ms)
     # Copies never change a maximum: scan each group of equal rows once, then restore
     # one output row per probe row.
-    collapsed = collapse_copies(both, [*keys, "_t", "_o", "_v", "_probe"])
+    collapsed = collapse_copies(both, ["_t", "_o", "_v", "_probe"])
     scanned = prefix_aggregate(collapsed, keys, [F.col("_t"), F.col("_o")], "_t",
                                {"latest": ("max", F.col("_v"))}, bucket_ms=bucket_ms)
-    found = expand_copies(scanned.where(F.col("_probe").isNotNull())).select(
-        "_probe.*", "latest")
+    found = expand_copies(scanned.where(F.col("_o") == is_probe)).select(
+        *[F.col("_t").alias(c) if c == ms_col else F.col(f"_probe.{c}") for c in probes.columns],
+        "latest")
     untimed = probes.where(F.col(ms_col).isNull()).withColumn("latest", F.lit(None).cast(value_type))
     return found.unionByName(untimed)
