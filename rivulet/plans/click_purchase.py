@@ -322,26 +322,30 @@ FROM t GROUP BY user_name, h
 """
 
 
-def click_conversion_by_page(spark: SparkSession, base_dir: str) -> DataFrame:
+def click_conversion_by_page(spark: SparkSession, base_dir: str, lookback_ms: int = 600_000) -> DataFrame:
     """Per page: clicks, purchases whose last click within ten minutes was on it, and their amount.
 
     Clicks and purchases count once per id.  A purchase is credited to the page
     of the same user's latest click in the ten minutes up to it (as in
     :func:`purchase_last_click_attribution`); pages are exact url strings and
     clicks without a url are left out.  ``conversion`` is purchases over clicks.
+    The latest click is looked up by its id alone, so the scan over both inputs
+    carries no pages; the purchases then join the clicks, once per id, to find theirs.
     """
-    credited = purchase_last_click_attribution(spark, base_dir).where(F.col("click_url").isNotNull())
-    amounts = _purchases(spark, base_dir).dropDuplicates(["purchase_id"]).select("purchase_id", "amount_cents")
-    per_page = credited.join(amounts, "purchase_id").groupBy(F.col("click_url").alias("url")).agg(
-        F.count(F.lit(1)).alias("n_purchases"),
-        F.coalesce(F.sum("amount_cents"), F.lit(0)).cast("bigint").alias("amount_cents"))
-    clicks = (_clicks(spark, base_dir).dropDuplicates(["click_id"]).where(F.col("url").isNotNull())
-              .groupBy("url").agg(F.count(F.lit(1)).alias("n_clicks")))
-    out = clicks.join(per_page, "url", "left")
-    return out.select("url", "n_clicks",
-                      F.coalesce("n_purchases", F.lit(0)).alias("n_purchases"),
-                      F.coalesce("amount_cents", F.lit(0)).cast("bigint").alias("amount_cents"),
-                      (F.coalesce("n_purchases", F.lit(0)) / F.col("n_clicks")).alias("conversion"))
+    clicks = _clicks(spark, base_dir)
+    purchases = _purchases(spark, base_dir).where(F.col("user_name").isNotNull())
+    found = latest_before(purchases.select("purchase_id", "user_name", "event_ms", "amount_cents"),
+                          clicks.where(F.col("user_name").isNotNull()).select("user_name", "event_ms", "click_id"),
+                          ["user_name"], "event_ms", F.struct(F.col("event_ms").alias("t"), F.col("click_id").alias("id")))
+    credited = (found.where(F.col("event_ms") - F.col("latest.t") <= F.lit(lookback_ms)).dropDuplicates(["purchase_id"])
+                .groupBy(F.col("latest.id").alias("click_id"))
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("amount_cents").alias("amount")))
+    once = clicks.dropDuplicates(["click_id"]).where(F.col("url").isNotNull()).select("click_id", "url")
+    out = once.join(credited, "click_id", "left").groupBy("url").agg(
+        F.count(F.lit(1)).alias("n_clicks"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_purchases"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("bigint").alias("amount_cents"))
+    return out.withColumn("conversion", F.col("n_purchases") / F.col("n_clicks"))
 
 
 CLICK_CONVERSION_BY_PAGE_SQL = """

@@ -8,6 +8,8 @@ from rivulet.operators.joins import latest_before
 from rivulet.operators.running import running_count_of_copies
 from rivulet.operators.sessions import in_sessions, merge_sessions, session_counts
 from rivulet.operators.windows import window_counts
+from rivulet.plans.click_purchase import click_conversion_by_page
+from rivulet.sources.tables import CLICK_LOG, PURCHASE_LOG
 
 
 def plan(df):
@@ -70,3 +72,17 @@ def test_running_scan_shares_one_shuffle_of_the_rows(spark):
     assert len(row_shuffles(running_count_of_copies(df, ["k"], ["t", "id"], "t", maxima=["id"]))) == 3
     latest = latest_before(df, df.select("k", "t", F.col("id").alias("other")), ["k"], "t", F.struct("t", "other"))
     assert len(row_shuffles(latest)) == 3
+
+
+def test_pages_stay_out_of_the_lookup_of_last_clicks(spark, tmp_path):
+    """The clicks and purchases are made up for the test; some come twice, some lack a user, a page or a time."""
+    seen = [(1, "a", "/x", 1000, 0), (1, "a", "/x", 1000, 0), (2, "a", "/y", 2000, 0), (3, "b", None, 1000, 0),
+            (4, None, "/x", 1000, 0), (5, "c", "/y", None, 0), (6, "d", "/x", 0, 0)]
+    bought = [(1, "a", "/p", 1500, 0, 10, "EUR"), (1, "a", "/p", 1500, 0, 10, "EUR"), (2, "a", "/p", 1999, 0, None, "EUR"),
+              (3, "a", "/p", 602_000, 0, 7, "EUR"), (4, "b", "/p", 1000, 0, 5, "EUR"), (5, None, "/p", 1000, 0, 5, "EUR"),
+              (6, "d", "/p", 600_001, 0, 5, "EUR")]
+    spark.createDataFrame(seen, CLICK_LOG).write.parquet(str(tmp_path / "click_log.parquet"))
+    spark.createDataFrame(bought, PURCHASE_LOG).write.parquet(str(tmp_path / "purchase_log.parquet"))
+    pages = click_conversion_by_page(spark, str(tmp_path))
+    assert {tuple(r) for r in pages.collect()} == {("/x", 3, 2, 10, 2 / 3), ("/y", 2, 1, 7, 0.5)}
+    assert "url, url#" not in plan(pages)
