@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rivulet.operators.running import prefix_aggregate
+from rivulet.operators.running import prefix_aggregate, time_buckets
 from rivulet.operators.sessions import in_sessions
 from rivulet.operators.udfs import Accumulator, aggregate_in_order
 from rivulet.plans.io import materialize
@@ -31,7 +31,9 @@ SPREAD = 8
 def page_links(clicks: DataFrame, most_ms: int = 1_800_000) -> DataFrame:
     """(source, target, n): how often users went from one page to another within ``most_ms``."""
     before = {"_before": ("max", F.struct(*EVENT_ORDER, "url"))}
-    steps = prefix_aggregate(clicks, ["user_name"], EVENT_ORDER, "event_ms", before, inclusive=False)
+    # a link does not name its user; with that column the scan and its totals would each shuffle all clicks
+    bucketed = time_buckets(clicks, ["user_name"], "event_ms").select("_k", "_b", *EVENT_ORDER, "url")
+    steps = prefix_aggregate(bucketed, ["user_name"], EVENT_ORDER, "event_ms", before, inclusive=False)
     near = (F.col("event_ms") - F.col("_before.event_ms") <= most_ms) & (F.col("_before.url") != F.col("url"))
     return steps.where(near).groupBy(F.col("_before.url").alias("source"), F.col("url").alias("target")).agg(
         F.count(F.lit(1)).alias("n"))
@@ -82,9 +84,13 @@ def rank_pages(pages: DataFrame, links: DataFrame, damping: float = 0.85, tolera
 
 
 def page_navigation_rank(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pages by how much browsing flows to them."""
-    clicks = materialize(spark, _complete_clicks(spark, base_dir).dropDuplicates(["click_id"]), "page_rank", "clicks")
-    return rank_pages(clicks.select("url").distinct(), page_links(clicks))
+    """Pages by how much browsing flows to them.
+
+    Redelivered clicks are equal in every column.  Compared as whole rows, they are removed in a way that lets
+    both branches of the scan for links read one shuffle.
+    """
+    clicks = _complete_clicks(spark, base_dir)
+    return rank_pages(clicks.select("url").distinct(), page_links(clicks.distinct()))
 
 
 # --- paths by pattern ----------------------------------------------------------------------------------------------------

@@ -8,6 +8,7 @@ from rivulet.operators.joins import latest_before
 from rivulet.operators.running import running_count_of_copies
 from rivulet.operators.sessions import in_sessions, merge_sessions, session_counts
 from rivulet.operators.windows import window_counts
+from rivulet.plans.click_paths import page_links
 from rivulet.plans.click_purchase import click_conversion_by_page
 from rivulet.sources.tables import CLICK_LOG, PURCHASE_LOG
 
@@ -74,6 +75,14 @@ def test_running_scan_shares_one_shuffle_of_the_rows(spark):
     assert len(row_shuffles(latest)) == 3
 
 
+def test_page_links_shuffle_the_clicks_once(spark):
+    """One shuffle unites copies, one serves the scan and its totals, one carries the totals on, one counts the links."""
+    df = clicks(spark).where("k IS NOT NULL AND t IS NOT NULL").select(
+        F.col("id").alias("click_id"), F.col("k").alias("user_name"), F.concat(F.lit("/p"), F.col("id") % 7).alias("url"),
+        F.col("t").alias("event_ms"))
+    assert len(row_shuffles(page_links(df.distinct()))) == 4
+
+
 def test_pages_stay_out_of_the_lookup_of_last_clicks(spark, tmp_path):
     """The clicks and purchases are made up for the test; some come twice, some lack a user, a page or a time."""
     seen = [(1, "a", "/x", 1000, 0), (1, "a", "/x", 1000, 0), (2, "a", "/y", 2000, 0), (3, "b", None, 1000, 0),
