@@ -1,7 +1,8 @@
 """Time-bounded joins of two inputs: window joins, interval joins, co-groups, as-of lookups.
 
 None of them compares all rows of a key with each other.  A window join adds
-the window to the equi-join key.  An interval join buckets the right side by
+the window to the equi-join key, and leaves out left rows that cannot have a
+partner before it shuffles them.  An interval join buckets the right side by
 time and sends each left row only to the (at most two) buckets its interval
 reaches, so a hot key is split by time and the range test runs only on rows
 that are already close.  The latest-before lookup is a running maximum over the
@@ -28,13 +29,39 @@ from rivulet.operators.running import (
 )
 from rivulet.operators.windows import window_column
 
+# Bits that mark which values one side of a join has: at most 32 MB, however many rows there are.
+MARK_BITS = 1 << 28
+# Types whose equal values always have the same hash.
+HASHED_ALIKE = ("string", "int", "bigint")
+
+
+def with_likely_partner(rows: DataFrame, others: DataFrame, on: Sequence[str], others_on: Sequence[str]) -> DataFrame:
+    """``rows`` without nearly all of those whose ``on`` no row of ``others`` has in ``others_on``.
+
+    The hash of each value tuple of ``others`` sets one of MARK_BITS bits.  A row whose bit is not set has no partner
+    and is left out where it is read.  A few others stay by chance, so a join has to follow.
+    """
+    def place(cols: Sequence[str]) -> Column:
+        return F.pmod(F.xxhash64(*cols), F.lit(MARK_BITS))
+
+    # 64 bits are a number, and 16 numbers an array
+    bit, word = F.col("_place").bitwiseAND(63).cast("int"), F.shiftright("_place", 6).bitwiseAND(15).cast("int")
+    part = F.shiftright("_place", 10).alias("_part")
+    one_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    marks = others.select(place(others_on).alias("_place")).groupBy(part).agg(
+        F.array(*[F.coalesce(F.bit_or(F.when(word == i, one_bit)), F.lit(0)) for i in range(16)]).alias("_marks"))
+    placed = rows.withColumn("_place", place(on)).withColumn("_part", part)
+    return placed.join(F.broadcast(marks), "_part").where(F.getbit(F.col("_marks")[word], bit) == 1).drop(
+        "_place", "_part", "_marks")
+
 
 def window_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                 left_ms: str, right_ms: str, size_ms: int, event_time: str | None = None) -> DataFrame:
     """Inner join of rows with equal keys whose times fall in the same tumbling window.
 
     Returns both inputs' columns (aliased ``l`` and ``r``) plus ``window_start``.
-    Null keys and null times never pair.
+    Null keys and null times never pair.  On tables, give the larger input as ``left``:
+    its rows without a partner are mostly left out before the shuffle.
     """
     if size_ms <= 0:
         raise ValueError("window size must be positive")
@@ -43,7 +70,13 @@ def window_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
         # only Spark's own window column carries the watermark on to the stored rows
         return window_column(event_time, size_ms) if event_time else F.col(ms) - F.pmod(F.col(ms), F.lit(size_ms))
 
-    lw, rw = left.withColumn("_w", window(left_ms)).alias("l"), right.withColumn("_w", window(right_ms)).alias("r")
+    lw, rw = left.withColumn("_w", window(left_ms)), right.withColumn("_w", window(right_ms))
+    on, right_on = [left_key, "_w"], [right_key, "_w"]
+    types = [df.select(*cols).dtypes for df, cols in ((lw, on), (rw, right_on))]
+    alike = all(a == b and a in HASHED_ALIKE for (_, a), (_, b) in zip(*types))
+    if alike and not (left.isStreaming or right.isStreaming):
+        lw = with_likely_partner(lw, rw, on, right_on)
+    lw, rw = lw.alias("l"), rw.alias("r")
     cond = (F.col(f"l.{left_key}") == F.col(f"r.{right_key}")) & (F.col("l._w") == F.col("r._w"))
     start = F.unix_millis(F.col("l._w.start")) if event_time else F.col("l._w")
     return lw.join(rw, cond, "inner").withColumn("window_start", start)

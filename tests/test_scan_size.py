@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from rivulet.operators.joins import latest_before
+from rivulet.operators.joins import latest_before, window_join, with_likely_partner
 from rivulet.operators.running import running_count_of_copies
 from rivulet.operators.sessions import in_sessions, merge_sessions, session_counts
 from rivulet.operators.windows import window_counts
@@ -95,3 +95,19 @@ def test_pages_stay_out_of_the_lookup_of_last_clicks(spark, tmp_path):
     pages = click_conversion_by_page(spark, str(tmp_path))
     assert {tuple(r) for r in pages.collect()} == {("/x", 3, 2, 10, 2 / 3), ("/y", 2, 1, 7, 0.5)}
     assert "url, url#" not in plan(pages)
+
+
+def test_rows_without_partner_stay_out_of_the_window_join(spark):
+    left = clicks(spark)
+    right = spark.createDataFrame([("hot", 35, 1), ("hot", 35, 1), ("a", -3, 2), ("", 700, 3), (None, 35, 4), ("b", 35, 5), ("a", None, 6)],
+                                  "k string, t bigint, id bigint")
+    seen, bought = left.collect(), right.collect()
+    want = sorted((a.id, b.id) for a in seen for b in bought
+                  if None not in (a.k, a.t, b.t) and a.k == b.k and a.t // 100 == b.t // 100)
+    for other in (right, right.withColumn("t", F.col("t").cast("int"))):
+        pairs = window_join(left, other, "k", "k", "t", "t", 100)
+        assert sorted(map(tuple, pairs.select("l.id", "r.id").collect())) == want
+    assert "_marks" in plan(window_join(left, right, "k", "k", "t", "t", 100))
+    few, many = spark.range(0, 100_000, 1000), spark.range(100_000)
+    kept = {r.id for r in with_likely_partner(many, few, ["id"], ["id"]).collect()}
+    assert {r.id for r in few.collect()} <= kept and len(kept) < 110
